@@ -122,7 +122,7 @@ def filter_label(df: DataFrame, click_col: str = "click") -> DataFrame:
     )
 
 
-def complete_features(df: DataFrame) -> Column:
+def complete_features() -> Column:
     """True when all numerics and both time features are non-null."""
     cond = F.lit(True)
     for c in NUMERIC_COLS + TIME_FEATURE_COLS:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickwise.operators.dedupe import latest_per_key
 from clickwise.operators.ranking import consecutive_rank
@@ -17,6 +18,19 @@ LEADERBOARD_SETTINGS = ["hash_bins", "regParam", "elasticNetParam", "maxIter", "
 LEADERBOARD_COLS = ["run_id", "name", "val_auc", *LEADERBOARD_SETTINGS, "created_at"]
 DEFAULT_TAG = "ctr_sweep"
 
+LEADERBOARD_SCHEMA = T.StructType([
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("val_auc", T.DoubleType()),
+    T.StructField("hash_bins", T.IntegerType()),
+    T.StructField("regParam", T.DoubleType()),
+    T.StructField("elasticNetParam", T.DoubleType()),
+    T.StructField("maxIter", T.IntegerType()),
+    T.StructField("sample_fraction", T.DoubleType()),
+    T.StructField("created_at", T.TimestampNTZType()),
+])
+
 
 def clean_auc(c: Column) -> Column:
     """val_auc with NaN turned into null, so it sorts and averages as absent."""

@@ -1,0 +1,86 @@
+"""Merging batches of arriving impressions into a staged table keyed by id.
+
+A later delivery of an id replaces the stored row; an earlier or equal one
+changes nothing; an unseen id is inserted. Within a batch the latest row of
+each id applies.
+
+Storage: every merge writes a new version folder of the table
+(``v=<n>``) and then records the batch in a ledger folder
+(``_ledger/batch=<id>``, holding the version it produced). The current
+table is the version named by the newest ledger entry, so:
+
+- re-merging a batch already in the ledger is a no-op;
+- a crash before the ledger entry leaves the previous version current, and
+  re-running the merge rewrites the unfinished version from scratch;
+- readers never see a half-written version.
+
+The merge itself is one shuffle on id: the stored rows and the batch are
+unioned and the best row per id kept with ``row_number() = 1``, which Spark
+evaluates partially before the shuffle (``WindowGroupLimit``).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clickwise.operators.dedupe import latest_per_key
+from clickwise.sources.runlog import batch_committed, batch_path, committed_batches
+
+_LEDGER_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("version", T.IntegerType()),
+])
+
+
+def _ledger(target_path: str) -> str:
+    return f"{target_path.rstrip('/')}/_ledger"
+
+
+def _version_path(target_path: str, version: int) -> str:
+    return f"{target_path.rstrip('/')}/v={version}"
+
+
+def current_version(spark: SparkSession, target_path: str) -> int | None:
+    """Version produced by the newest merged batch, None for an empty table."""
+    ledger = _ledger(target_path)
+    batches = committed_batches(spark, ledger)
+    if not batches:
+        return None
+    versions = spark.read.schema(_LEDGER_SCHEMA).parquet(*[batch_path(ledger, b) for b in batches])
+    return versions.agg(F.max("version")).first()[0]
+
+
+def read_target(spark: SparkSession, target_path: str, schema: T.StructType) -> DataFrame:
+    v = current_version(spark, target_path)
+    if v is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_version_path(target_path, v))
+
+
+def merge_batch(
+    spark: SparkSession,
+    target_path: str,
+    batch: DataFrame,
+    batch_id: str,
+    key: str = "id",
+    ts: str = "ingest_ts",
+) -> bool:
+    """Merge one batch into the target; returns False when the batch was merged before."""
+    ledger = _ledger(target_path)
+    if batch_committed(spark, ledger, batch_id):
+        return False
+    schema = batch.schema
+    v = current_version(spark, target_path)
+    stored = read_target(spark, target_path, schema).withColumn("_src", F.lit(0))
+    incoming = batch.withColumn("_src", F.lit(1))
+    merged = latest_per_key(
+        stored.unionByName(incoming), key, ts, tiebreak=[F.col("_src").asc()]
+    ).drop("_src")
+    new_version = 0 if v is None else v + 1
+    merged.write.mode("overwrite").parquet(_version_path(target_path, new_version))
+    spark.createDataFrame([(str(batch_id), new_version)], _LEDGER_SCHEMA).write.mode("overwrite").parquet(
+        batch_path(ledger, str(batch_id))
+    )
+    return True

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -62,12 +63,31 @@ def utc_stamp() -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame to the shared checkpoint folder.
+    """Materialise a DataFrame to the shared checkpoint folder, keeping its partitions.
 
-    Reliable checkpoints survive executor loss, unlike cached blocks.
+    The rows are cached first so the checkpoint write does not recompute the
+    plan; the reliable checkpoint then survives executor loss, and the cache
+    is released. Partition contents and in-partition order are preserved,
+    which positional logic (such as consecutive ranks) relies on.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared workspace and read it back.
+
+    Used to cut lineage before a table is read many times (model fitting,
+    several counts): one pass computes it, later passes read columnar files
+    with column pruning, and the files survive executor loss.
+    """
+    path = new_run_folder(df.sparkSession, f"stage/{label}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:
