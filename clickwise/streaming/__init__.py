@@ -1,0 +1,7 @@
+"""Streaming jobs over landing impression files."""
+
+from pyspark import cloudpickle
+
+from clickwise.streaming import state_fns
+
+cloudpickle.register_pickle_by_value(state_fns)

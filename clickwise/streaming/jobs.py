@@ -21,19 +21,17 @@ which is how these jobs are scheduled as periodic incremental runs; pass
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickwise.functions import parse_hour_stamp
 from clickwise.plans.model import score_impressions
-from clickwise.sources.runlog import append_batch, batch_path, committed_batches, read_batches
+from clickwise.sources.runlog import batch_path, committed_batches, read_batches
 from clickwise.spec import IMPRESSION_SCHEMA, UNSCORED_SCHEMA
+from clickwise.streaming import state_fns
 
 LATE_AFTER = "3 hours"
 
@@ -162,15 +160,6 @@ def read_latest_batch(spark: SparkSession, out_path: str, schema: T.StructType)
 _PASSED_STATE = T.StructType([T.StructField("passed", T.BooleanType())])
 
 
-def _first_arrival(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    first = rows.sort_values("ingest_ts", kind="stable").head(1)
-    state.update((True,))
-    yield first
-
-
 def dedupe_first_arrival(
     spark: SparkSession, landing_glob: str, out_path: str, checkpoint: str,
     files_per_batch: int = 1, trigger_seconds: int | None = None,
@@ -183,7 +172,7 @@ def dedupe_first_arrival(
     """
     stream = read_landing(spark, landing_glob, IMPRESSION_SCHEMA, files_per_batch)
     passed = stream.groupBy("id").applyInPandasWithState(
-        _first_arrival, IMPRESSION_SCHEMA, _PASSED_STATE, "append", GroupStateTimeout.NoTimeout
+        state_fns.first_arrival, IMPRESSION_SCHEMA, _PASSED_STATE, "append", GroupStateTimeout.NoTimeout
     )
     return run_available(passed.writeStream.format("parquet").option("path", out_path), checkpoint, trigger_seconds)
 
@@ -209,20 +198,6 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def _count_once(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    late = rows[~rows["on_time"]]
-    out = [pd.DataFrame({"event_hour": late["event_hour"], "kind": "late", "click": late["click"]})]
-    on_time = rows[rows["on_time"]]
-    if not on_time.empty and not state.exists:
-        first = on_time.sort_values("ingest_ts", kind="stable").head(1)
-        out.append(pd.DataFrame({"event_hour": first["event_hour"], "kind": "count", "click": first["click"]}))
-        state.update((True,))
-    result = pd.concat(out, ignore_index=True)
-    if not result.empty:
-        yield result
-
-
 def hourly_ctr_late_cutoff(
     spark: SparkSession, landing_glob: str, out_path: str, checkpoint: str,
     files_per_batch: int = 1, trigger_seconds: int | None = None,
@@ -244,7 +219,7 @@ def hourly_ctr_late_cutoff(
         "on_time", F.col("ingest_ts") <= F.col("event_hour") + F.expr(f"INTERVAL {LATE_AFTER}")
     )
     rows = marked.groupBy("id").applyInPandasWithState(
-        _count_once, _HOUR_ROWS, _PASSED_STATE, "append", GroupStateTimeout.NoTimeout
+        state_fns.count_once, _HOUR_ROWS, _PASSED_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -285,9 +260,3 @@ def score_stream(
     scored = score_impressions(model, stream)
     return run_available(scored.writeStream.format("parquet").option("path", out_path), checkpoint, trigger_seconds)
 
-
-__all__ = [
-    "ingest_impressions", "read_staged", "read_rejected", "label_counts", "read_latest_batch",
-    "dedupe_first_arrival", "read_sink", "hourly_ctr_late_cutoff", "read_hourly", "score_stream",
-    "append_batch",
-]
