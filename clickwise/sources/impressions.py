@@ -68,8 +68,14 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_impressions_csv(df: DataFrame, path: str, compression: str | None = "gzip") -> None:
-    """Write impressions as header CSV files (nulls as empty fields)."""
-    w = df.write.mode("overwrite").option("header", True).option("timestampNTZFormat", TIMESTAMP_WRITE_FORMAT)
+    """Write impressions as header CSV files (nulls as empty fields, white space kept)."""
+    w = (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("timestampNTZFormat", TIMESTAMP_WRITE_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if compression:
         w = w.option("compression", compression)
     w.csv(path)
