@@ -130,18 +130,21 @@ def sampled_ctr_estimate(log: DataFrame, fraction: float = 0.05, seed: int = DEF
 def unseen_category_rate(log: DataFrame, unscored: DataFrame) -> DataFrame:
     """Per categorical column, how many rows to score carry a value the log never had.
 
-    The seen set (distinct column/value pairs) grows with the log, so it is
-    joined by shuffle, not broadcast; adaptive execution may still broadcast
-    it when its measured size is small.
+    Both sides are reduced to distinct (column, value) pairs before the join
+    (the rows to score keep a count per pair), so a hot value such as the
+    anonymous device is one join row, not a tenth of the table. The seen set
+    grows with the log, so the join is left to the planner: a sort-merge join
+    by default, a broadcast only when Spark measures the seen side under its
+    broadcast threshold.
     """
     seen = categorical_long(log, keep=()).distinct().withColumn("_seen", F.lit(True))
-    todo = categorical_long(unscored, keep=())
+    todo = categorical_long(unscored, keep=()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
     joined = todo.join(seen, ["column_name", "value"], "left")
     unseen = F.col("_seen").isNull()
     agg = joined.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(unseen).alias("unseen_rows"),
-        F.count_distinct(F.when(unseen, F.col("value"))).alias("unseen_values"),
+        F.sum("_n").cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(unseen, F.col("_n"))), F.lit(0)).cast("long").alias("unseen_rows"),
+        F.count_if(unseen).alias("unseen_values"),
     )
     return agg.withColumn("unseen_share", F.col("unseen_rows") / F.col("rows"))
 

@@ -16,7 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import keyword_only
+from pyspark.ml import Transformer
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,6 +62,38 @@ def assembler() -> VectorAssembler:
     )
 
 
+class VectorWidth(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Keep only the width in a vector column's ML metadata.
+
+    ``VectorAssembler`` describes every slot of its output in the column
+    metadata; for a hashed block of 262,144 slots that is megabytes carried
+    by every plan, task and schema that touches the column. Downstream
+    stages need only the width, so this stage replaces the description with
+    ``num_attrs`` alone.
+    """
+
+    width = Param(Params._dummy(), "width", "number of slots of the vector", typeConverter=TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, inputCol: str | None = None, width: int | None = None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        c = self.getInputCol()
+        meta = {"ml_attr": {"num_attrs": int(self.getOrDefault(self.width))}}
+        return dataset.withColumn(c, F.col(c).alias(c, metadata=meta))
+
+
+def feature_width(hash_bins: int) -> int:
+    """Width of the model input: hashed block, eight numerics, two time features."""
+    return int(hash_bins) + len(NUMERIC_COLS) + len(TIME_FEATURE_COLS)
+
+
+def compact_features(hash_bins: int) -> VectorWidth:
+    return VectorWidth(inputCol=FEATURES_COL, width=feature_width(hash_bins))
+
+
 def vector_entries(vector: str | Column) -> Column:
     """Struct(size, slots, values) of a vector column, nonzero entries only.
 
@@ -97,7 +134,7 @@ def feature_vectors(df: DataFrame, hash_bins: int = DEFAULT_HASH_BINS) -> DataFr
     Rows with a null numeric or time feature are left out.
     """
     prepared = prepare_impressions(df).where(complete_features())
-    vectors = assembler().transform(hasher(hash_bins).transform(prepared))
+    vectors = compact_features(hash_bins).transform(assembler().transform(hasher(hash_bins).transform(prepared)))
     e = vector_entries(FEATURES_COL)
     return vectors.select("id", e["size"].alias("size"), e["slots"].alias("slots"), e["values"].alias("values"))
 

@@ -28,6 +28,7 @@ from clickwise.plans.model import (
     nonzero_coefficients,
     score_impressions,
     stage_labelled_rows,
+    stage_scored_validation,
     validation_auc,
     with_weights,
 )
@@ -53,6 +54,7 @@ class TrainingRun:
 
     fitted: FittedClickModel
     rows: DataFrame
+    scored_validation: DataFrame
     val_auc: float | None
 
     @property
@@ -89,7 +91,8 @@ def train(
     if rows is None:
         rows = stage_labelled_rows(impressions, settings.sample_fraction, settings.seed)
     fitted = fit_click_model(rows, settings)
-    return TrainingRun(fitted, rows, validation_auc(fitted.model, rows))
+    scored = stage_scored_validation(fitted.model, rows)
+    return TrainingRun(fitted, rows, scored, validation_auc(scored))
 
 
 def train_ctr_model(
@@ -285,7 +288,7 @@ SEGMENT_COLS = ("banner_pos", "device_type")
 
 def validation_auc_by_segment(run: TrainingRun, segment_cols=SEGMENT_COLS) -> DataFrame:
     """Exact validation AUC per (segment column, prepared value)."""
-    val = apply_model(run.model, run.rows.where(F.col("side") == "validation"))
+    val = run.scored_validation
     pairs = F.array(*[
         F.struct(F.lit(c).alias("segment_column"), F.col(c).cast("string").alias("segment_value")) for c in segment_cols
     ])
@@ -316,5 +319,4 @@ def save_load_scores(model: PipelineModel, model_path: str, unscored: DataFrame)
 
 def holdout_scores(run: TrainingRun) -> DataFrame:
     """id and click probability of every validation-side row."""
-    val = apply_model(run.model, run.rows.where(F.col("side") == "validation"))
-    return val.select(F.col("id").cast("string").alias("id"), F.col("probability_1").alias("click"))
+    return run.scored_validation.select(F.col("id").cast("string").alias("id"), F.col("probability_1").alias("click"))

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from clickwise.operators.auc import roc_auc
 from clickwise.operators.balance import OneClassError
 from clickwise.operators.dedupe import latest_per_key
-from clickwise.operators.features import FEATURES_COL, assembler, hasher
+from clickwise.operators.features import FEATURES_COL, assembler, compact_features, hasher
 from clickwise.operators.prepare import complete_features, filter_label, prepare_impressions
 from clickwise.operators.sampling import sample_rows, side_column
 from clickwise.session import stage_table
@@ -95,8 +96,8 @@ class ModelSettings:
         return replace(self, **kw)
 
 
-def click_pipeline(settings: ModelSettings) -> Pipeline:
-    """Hasher, assembler and the weighted logistic regression."""
+def logistic_regression(settings: ModelSettings) -> LogisticRegression:
+    """The weighted, penalised logistic regression of a run."""
     params = dict(
         featuresCol=FEATURES_COL,
         labelCol="label",
@@ -110,8 +111,17 @@ def click_pipeline(settings: ModelSettings) -> Pipeline:
     )
     if settings.weighted:
         params["weightCol"] = WEIGHT_COL
-    lr = LogisticRegression(**params)
-    return Pipeline(stages=[hasher(settings.hash_bins), assembler(), lr])
+    return LogisticRegression(**params)
+
+
+def feature_stages(settings: ModelSettings) -> PipelineModel:
+    """Hasher, assembler and width-only metadata: prepared rows to model input."""
+    return PipelineModel(stages=[hasher(settings.hash_bins), assembler(), compact_features(settings.hash_bins)])
+
+
+def click_pipeline(settings: ModelSettings) -> Pipeline:
+    """Feature stages followed by the regression, as one estimator."""
+    return Pipeline(stages=[*feature_stages(settings).stages, logistic_regression(settings)])
 
 
 def labelled_rows(log: DataFrame, sample_fraction: float | None, seed: int) -> DataFrame:
@@ -156,13 +166,26 @@ class FittedClickModel:
 
 
 def fit_click_model(rows: DataFrame, settings: ModelSettings) -> FittedClickModel:
-    """Fit on the training side of staged labelled rows; one-class input is rejected."""
+    """Fit on the training side of staged labelled rows; one-class input is rejected.
+
+    The model input (features, label, weight) is computed once and kept in
+    memory and on local disk for the optimiser's passes; without that, every
+    L-BFGS iteration would rebuild the vectors from the staged rows. Lost
+    blocks are recomputed from lineage, and the cache is dropped after the fit.
+    """
     pos, neg = class_counts(rows)
     if pos == 0 or neg == 0:
         raise OneClassError(f"training side holds {pos} positive and {neg} negative rows")
     ratio = positive_weight(pos, neg)
     train = with_weights(rows.where(F.col("side") == "train"), ratio)
-    model = click_pipeline(settings).fit(train)
+    features = feature_stages(settings)
+    cols = [FEATURES_COL, "label"] + ([WEIGHT_COL] if settings.weighted else [])
+    instances = features.transform(train).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        regression = logistic_regression(settings).fit(instances)
+    finally:
+        instances.unpersist()
+    model = PipelineModel(stages=[*features.stages, regression])
     return FittedClickModel(model, settings, pos, neg, ratio)
 
 
@@ -194,10 +217,18 @@ def score_impressions(model: PipelineModel, impressions: DataFrame) -> DataFrame
     )
 
 
-def validation_auc(model: PipelineModel, rows: DataFrame) -> float | None:
+SCORED_VALIDATION_COLS = ["id", "label", "banner_pos", "device_type", "probability_1", "margin"]
+
+
+def stage_scored_validation(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Validation rows with their scores, computed once and written to the workspace."""
+    val = apply_model(model, rows.where(F.col("side") == "validation")).select(*SCORED_VALIDATION_COLS)
+    return stage_table(val, "scored-validation")
+
+
+def validation_auc(scored_validation: DataFrame) -> float | None:
     """Exact ROC AUC of the validation margins, None when a class is absent."""
-    val = apply_model(model, rows.where(F.col("side") == "validation"))
-    r = roc_auc(val, "margin", "label").first()
+    r = roc_auc(scored_validation, "margin", "label").first()
     return None if r is None or r["auc"] is None else float(r["auc"])
 
 
