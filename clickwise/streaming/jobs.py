@@ -71,6 +71,26 @@ def schema_matches(found: T.StructType, declared: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in found.fields] == [(f.name, f.dataType) for f in declared.fields]
 
 
+# Columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
+
+
+def landing_files(spark: SparkSession, landing_glob: str, files_per_batch: int = 1) -> DataFrame:
+    """Streaming list of landing files (path and length only; file contents are not read)."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("maxFilesPerTrigger", int(files_per_batch))
+        .load(landing_glob)
+        .select("path", "length")
+    )
+
+
 def ingest_impressions(
     spark: SparkSession,
     landing_glob: str,
@@ -80,20 +100,21 @@ def ingest_impressions(
     files_per_batch: int = 1,
     trigger_seconds: int | None = None,
 ):
-    """Append landing files to the staged table; files with other columns are rejected.
-
-    Each micro-batch lists its own files (bounded by ``files_per_batch``),
-    checks each file's footer schema against the declared one, reads the
-    matching files with the declared types and overwrites its own batch
-    folder of the staged table. Rejected files are recorded, with their
-    schema, under ``<staged_path>_rejected``.
+    """Append landing Parquet files to the staged table; files with other columns are rejected.
+
+    The stream tracks file names only. Each micro-batch takes its own files
+    (at most ``files_per_batch``), checks each file's footer schema against
+    the declared one, reads the matching files with the declared types and
+    overwrites its own batch folder of the staged table, so a replayed batch
+    replaces its earlier attempt. Rejected files are recorded with their
+    schema under ``<staged_path>_rejected``.
     """
     rejected_path = f"{staged_path.rstrip('/')}_rejected"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        files = [r[0] for r in batch.select(F.col("_metadata.file_path")).distinct().collect()]
+        files = sorted(r["path"] for r in batch.collect())
         good, bad = [], []
-        for f in sorted(files):
+        for f in files:
             found = spark.read.parquet(f).schema
             (good if schema_matches(found, schema) else bad).append((f, found))
         if good:
@@ -107,8 +128,8 @@ def ingest_impressions(
             )
             rej.write.mode("overwrite").parquet(batch_path(rejected_path, str(batch_id)))
 
-    stream = read_landing(spark, landing_glob, schema, files_per_batch).select("*", "_metadata")
-    return run_available(stream.writeStream.foreachBatch(write_batch), checkpoint, trigger_seconds)
+    files = landing_files(spark, landing_glob, files_per_batch)
+    return run_available(files.writeStream.foreachBatch(write_batch), checkpoint, trigger_seconds)
 
 
 def read_staged(spark: SparkSession, staged_path: str, schema: T.StructType = IMPRESSION_SCHEMA) -> DataFrame:
