@@ -94,26 +94,28 @@ def compact_features(hash_bins: int) -> VectorWidth:
     return VectorWidth(inputCol=FEATURES_COL, width=feature_width(hash_bins))
 
 
-def vector_entries(vector: str | Column) -> Column:
-    """Struct(size, slots, values) of a vector column, nonzero entries only.
+def with_vector_entries(df: DataFrame, vector: str, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus size, slots and values of a vector column's nonzero entries.
 
-    Sparse vectors report their stored entries; dense ones are turned into
-    (position, value) pairs and filtered to the nonzero ones.
+    The vector is parsed once in its own projection (Spark does not inline a
+    costly expression that is used several times), then read twice. Sparse
+    vectors from the hasher and the assembler store nonzero entries only;
+    dense ones are turned into (position, value) pairs filtered to nonzero.
     """
-    v = F.col(vector) if isinstance(vector, str) else vector
-    s = F.from_json(F.to_json(F.struct(v.alias("v"))), T.StructType([T.StructField("v", _VECTOR_STORAGE)]))["v"]
-    dense_pairs = F.filter(
-        F.transform(s["values"], lambda x, i: F.struct(i.alias("i"), x.alias("x"))), lambda p: p["x"] != 0
+    parsed = df.select(
+        *keep,
+        F.from_json(
+            F.to_json(F.struct(F.col(vector).alias("v"))), T.StructType([T.StructField("v", _VECTOR_STORAGE)])
+        )["v"].alias("_v"),
     )
-    sparse_pairs = F.filter(
-        F.arrays_zip(s["indices"].alias("i"), s["values"].alias("x")), lambda p: p["x"] != 0
-    )
-    pairs = F.when(s["type"] == 1, dense_pairs).otherwise(sparse_pairs)
-    size = F.when(s["type"] == 1, F.size(s["values"])).otherwise(s["size"])
-    return F.struct(
-        size.cast("int").alias("size"),
-        F.transform(pairs, lambda p: p["i"]).cast("array<int>").alias("slots"),
-        F.transform(pairs, lambda p: p["x"]).cast("array<double>").alias("values"),
+    v = F.col("_v")
+    dense = v["type"] == 1
+    positions = F.filter(F.sequence(F.lit(0), F.size(v["values"]) - 1), lambda i: v["values"][i] != 0)
+    return parsed.select(
+        *keep,
+        F.when(dense, F.size(v["values"])).otherwise(v["size"]).cast("int").alias("size"),
+        F.when(dense, positions).otherwise(v["indices"]).cast("array<int>").alias("slots"),
+        F.when(dense, F.filter(v["values"], lambda x: x != 0)).otherwise(v["values"]).cast("array<double>").alias("values"),
     )
 
 
@@ -124,8 +126,7 @@ def with_categorical_text(df: DataFrame, cols: Sequence[str] = CATEGORICAL_COLS)
 def hash_categoricals(df: DataFrame, hash_bins: int = DEFAULT_HASH_BINS) -> DataFrame:
     """id, slots and values of the hashed categorical counts of every row."""
     hashed = hasher(hash_bins).transform(with_categorical_text(df.select("id", *CATEGORICAL_COLS)))
-    e = vector_entries(HASHED_COL)
-    return hashed.select("id", e["slots"].alias("slots"), e["values"].alias("values"))
+    return with_vector_entries(hashed, HASHED_COL, ["id"]).select("id", "slots", "values")
 
 
 def feature_vectors(df: DataFrame, hash_bins: int = DEFAULT_HASH_BINS) -> DataFrame:
@@ -135,8 +136,7 @@ def feature_vectors(df: DataFrame, hash_bins: int = DEFAULT_HASH_BINS) -> DataFr
     """
     prepared = prepare_impressions(df).where(complete_features())
     vectors = compact_features(hash_bins).transform(assembler().transform(hasher(hash_bins).transform(prepared)))
-    e = vector_entries(FEATURES_COL)
-    return vectors.select("id", e["size"].alias("size"), e["slots"].alias("slots"), e["values"].alias("values"))
+    return with_vector_entries(vectors, FEATURES_COL, ["id"])
 
 
 def distinct_features(df: DataFrame, cols: Sequence[str] = CATEGORICAL_COLS) -> DataFrame:
@@ -161,7 +161,8 @@ def feature_slots(features: DataFrame, hash_bins: int, cols: Sequence[str] = CAT
         *[F.when(F.col("column_name") == c, F.col("value")).alias(c) for c in cols],
     )
     hashed = hasher(hash_bins, cols).transform(wide)
-    return hashed.select("column_name", "value", vector_entries(HASHED_COL)["slots"][0].alias("slot"))
+    entries = with_vector_entries(hashed, HASHED_COL, ["column_name", "value"])
+    return entries.select("column_name", "value", F.col("slots")[0].alias("slot"))
 
 
 def hash_bin_collisions(df: DataFrame, widths: Sequence[int] = COLLISION_WIDTHS) -> DataFrame:

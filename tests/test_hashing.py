@@ -65,7 +65,7 @@ def test_hash_categoricals_matches_reference_murmur(spark, odd):
 def test_one_bin_collects_every_feature(spark):
     df = spark.createDataFrame([("x", "a", "b")], "id string, p string, q string")
     hashed = features.hasher(1, ["p", "q"]).transform(df)
-    e = hashed.select(features.vector_entries(features.HASHED_COL).alias("e")).first()["e"]
+    e = features.with_vector_entries(hashed, features.HASHED_COL, ["id"]).first()
     assert (e["size"], list(e["slots"]), list(e["values"])) == (1, [0], [2.0])
 
 
