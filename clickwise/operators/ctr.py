@@ -170,3 +170,9 @@ def approx_frequent_devices(log: DataFrame, support: float = 0.01, slack: float
         cond = cond | F.col("device_id").isNull()
     counts = log.where(cond).groupBy("device_id").agg(F.count(F.lit(1)).alias("est_rows"))
     return counts.where(F.col("est_rows") >= F.lit(support * n))
+
+
+def ctr_by_ad_size(log: DataFrame) -> DataFrame:
+    """Click rate per ad size (C15 x C16) of the latest labelled row per id; null sizes are a group."""
+    per_size = eligible_labelled(log).groupBy("C15", "C16").agg(*_ctr_aggs())
+    return _with_ctr(per_size)

@@ -101,6 +101,11 @@ def validation_auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.validation_auc_by_segment(_training_run(spark, data_dir, DEFAULT_SETTINGS))
 
 
+def validation_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed click rate per probability bin of the trained model."""
+    return jobs.validation_calibration(_training_run(spark, data_dir, DEFAULT_SETTINGS))
+
+
 def events_holdout_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities for the validation side of the impressions derived from events."""
     settings = DEFAULT_SETTINGS.with_values(sample_fraction=None, seed=42, hash_bins=262144)

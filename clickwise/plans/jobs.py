@@ -320,3 +320,20 @@ def save_load_scores(model: PipelineModel, model_path: str, unscored: DataFrame)
 def holdout_scores(run: TrainingRun) -> DataFrame:
     """id and click probability of every validation-side row."""
     return run.scored_validation.select(F.col("id").cast("string").alias("id"), F.col("probability_1").alias("click"))
+
+
+def validation_calibration(run: TrainingRun, bins: int = 10) -> DataFrame:
+    """Predicted against observed click rate on the validation side, per probability bin.
+
+    Bins are fixed-width ([0, 0.1), ..., [0.9, 1]), so the table is a plain
+    grouped aggregate. Because positives are up-weighted during training,
+    predicted rates run above observed ones; this table shows by how much.
+    """
+    p = F.col("probability_1")
+    b = F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int")
+    return run.scored_validation.where(p.isNotNull()).groupBy(b.alias("bin")).agg(
+        (F.col("bin") / F.lit(float(bins))).alias("lower"),
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(p).alias("mean_predicted"),
+        F.avg("label").alias("observed_ctr"),
+    )

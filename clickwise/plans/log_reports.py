@@ -50,6 +50,10 @@ def ctr_by_category_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctr.ctr_by_category_value(impressions(spark, data_dir))
 
 
+def ctr_by_ad_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ctr.ctr_by_ad_size(impressions(spark, data_dir))
+
+
 def ctr_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctr.ctr_by_device(impressions(spark, data_dir))
 

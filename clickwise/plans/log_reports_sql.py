@@ -60,6 +60,12 @@ SELECT column_name, value, count(*) AS impressions, CAST(sum(click) AS BIGINT) A
 FROM l GROUP BY column_name, value
 """
 
+CTR_BY_AD_SIZE_SQL = f"""
+SELECT C15, C16, count(*) AS impressions, CAST(sum(click) AS BIGINT) AS clicks,
+       CAST(sum(click) AS DOUBLE) / count(*) AS ctr
+FROM ({ELIGIBLE}) GROUP BY C15, C16
+"""
+
 CTR_BY_DEVICE_SQL = f"""
 WITH e AS ({ELIGIBLE}),
 g AS (SELECT device_id, count(*) AS impressions, sum(click) AS clicks FROM e GROUP BY device_id)

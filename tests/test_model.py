@@ -81,3 +81,10 @@ def test_fitted_model_probabilities_in_range(small_run):
     assert run.val_auc is None or 0.0 <= run.val_auc <= 1.0
     r = jobs.training_scores(run).agg(F.min("probability"), F.max("probability")).first()
     assert 0.0 < r[0] <= r[1] < 1.0
+
+
+def test_calibration_bins_cover_the_validation_side(small_run):
+    _, run = small_run
+    rows = jobs.validation_calibration(run).collect()
+    assert sum(r["rows"] for r in rows) == run.scored_validation.where("probability_1 IS NOT NULL").count()
+    assert all(0 <= r["bin"] <= 9 and 0.0 <= r["mean_predicted"] <= 1.0 for r in rows)

@@ -13,6 +13,7 @@ CASES = [
     ("ctr_by_hour_and_weekday", L.ctr_by_hour_and_weekday, LS.CTR_BY_HOUR_AND_WEEKDAY_SQL),
     ("ctr_by_category_value", L.ctr_by_category_value, LS.CTR_BY_CATEGORY_VALUE_SQL),
     ("ctr_by_device", L.ctr_by_device, LS.CTR_BY_DEVICE_SQL),
+    ("ctr_by_ad_size", L.ctr_by_ad_size, LS.CTR_BY_AD_SIZE_SQL),
     ("top_sites_by_impressions", L.top_sites_by_impressions, LS.TOP_SITES_BY_IMPRESSIONS_SQL),
     ("class_balance_by_day", L.class_balance_by_day, LS.CLASS_BALANCE_BY_DAY_SQL),
     ("unseen_category_rate", L.unseen_category_rate, LS.UNSEEN_CATEGORY_RATE_SQL),
