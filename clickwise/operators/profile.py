@@ -61,10 +61,15 @@ def category_cardinality(df: DataFrame, cols: Sequence[str] = CATEGORICAL_COLS)
 def approx_category_cardinality(
     df: DataFrame, cols: Sequence[str] = CATEGORICAL_COLS, rsd: float = 0.01
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct prepared values per categorical column."""
-    aggs = [F.approx_count_distinct(categorical_text(c), rsd).alias(c) for c in cols]
-    wide = df.agg(*aggs)
-    return _unpivot(wide, cols, "approx_distinct")
+    """HyperLogLog++ estimate of distinct prepared values per categorical column.
+
+    One sketch aggregate grouped by column over the long (column, value)
+    form: a sketch at 1% relative error is about 1,700 buffer words, and
+    thirteen of them side by side in one aggregate would defeat code
+    generation. Each task keeps at most one sketch per column.
+    """
+    long = _long_text(df, cols, categorical_text)
+    return long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
 
 
 def _unpivot(wide: DataFrame, cols: Sequence[str], value_name: str) -> DataFrame:
