@@ -132,8 +132,32 @@ def hash_categoricals(df: DataFrame, hash_bins: int = DEFAULT_HASH_BINS) -> Data
 def feature_vectors(df: DataFrame, hash_bins: int = DEFAULT_HASH_BINS) -> DataFrame:
     """id, size, slots and values of each complete row's model input vector.
 
+    The entries are those of the assembled vector (hashed block, then
+    C14..C21 at ``B..B+7``, hour_of_day at ``B+8``, day_of_week at ``B+9``,
+    nonzero entries only), built from the hashed entries and the ten dense
+    columns with array functions, so no assembled vector is materialised.
     Rows with a null numeric or time feature are left out.
     """
+    dense_cols = [*NUMERIC_COLS, *TIME_FEATURE_COLS]
+    prepared = prepare_impressions(df).where(complete_features()).select("id", *CATEGORICAL_COLS, *dense_cols)
+    hashed = with_vector_entries(hasher(hash_bins).transform(prepared), HASHED_COL, ["id", *dense_cols])
+    tail = F.filter(
+        F.array(*[
+            F.struct(F.lit(int(hash_bins) + i).alias("i"), F.col(c).cast("double").alias("x"))
+            for i, c in enumerate(dense_cols)
+        ]),
+        lambda t: t["x"] != 0,
+    )
+    return hashed.select(
+        "id",
+        F.lit(feature_width(hash_bins)).alias("size"),
+        F.concat(F.col("slots"), F.transform(tail, lambda t: t["i"])).alias("slots"),
+        F.concat(F.col("values"), F.transform(tail, lambda t: t["x"])).alias("values"),
+    )
+
+
+def assembled_vectors(df: DataFrame, hash_bins: int = DEFAULT_HASH_BINS) -> DataFrame:
+    """The same entries taken from the model's own assembled vector (slower; for checks)."""
     prepared = prepare_impressions(df).where(complete_features())
     vectors = compact_features(hash_bins).transform(assembler().transform(hasher(hash_bins).transform(prepared)))
     return with_vector_entries(vectors, FEATURES_COL, ["id"])

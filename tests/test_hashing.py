@@ -100,3 +100,11 @@ def test_collision_counts_are_ordered(spark, sf0001):
         slots[s] = slots.get(s, 0) + 1
     assert by_width[4096]["occupied"] == len(slots)
     assert by_width[4096]["shared"] == sum(1 for n in slots.values() if n >= 2)
+
+
+def test_feature_vectors_equal_assembled_model_input(spark, odd):
+    log = spark.read.parquet(f"{odd}/ad_impressions.parquet").limit(400)
+    log = log.cache()
+    a = sorted((r["id"], r["size"], tuple(r["slots"]), tuple(r["values"])) for r in features.feature_vectors(log, 4096).collect())
+    b = sorted((r["id"], r["size"], tuple(r["slots"]), tuple(r["values"])) for r in features.assembled_vectors(log, 4096).collect())
+    assert a == b and a
