@@ -22,11 +22,3 @@ def keyed_uniform(key, seed: int, salt: str) -> Column:
     k = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat_ws(":", F.lit(salt), F.lit(str(seed)), k.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
-
-
-def keyed_uniform_sql(key_sql: str, seed: int, salt: str) -> str:
-    """The same draw as DuckDB SQL text, for oracle queries."""
-    return (
-        f"(('0x' || substr(md5('{salt}' || ':' || '{seed}' || ':' || CAST({key_sql} AS VARCHAR)), 1, 8))"
-        f"::UBIGINT::DOUBLE / 4294967296.0)"
-    )

@@ -130,9 +130,3 @@ def roc_auc_binned(
         F.coalesce(F.sum("neg_b"), F.lit(0)).cast("long").alias("negatives"),
     )
     return _finish(per_all, [])
-
-
-def auc_value(df: DataFrame, score_col: str, label_col: str = "label") -> float | None:
-    """The exact AUC as a Python float (one small action), or None for one class."""
-    row = roc_auc(df, score_col, label_col).collect()
-    return None if not row or row[0]["auc"] is None else float(row[0]["auc"])

@@ -31,11 +31,6 @@ def class_balance(df: DataFrame, label_col: str = "click") -> DataFrame:
     return df.agg(*balance_aggs(label_col)).select("pos", "neg", ratio_column())
 
 
-def class_balance_by(df: DataFrame, group_col: str, label_col: str = "click") -> DataFrame:
-    """pos, neg and ratio per group."""
-    return df.groupBy(group_col).agg(*balance_aggs(label_col)).select(
-        group_col, "pos", "neg", ratio_column()
-    )
 
 
 def class_weights(df: DataFrame, label_col: str = "label", weight_col: str = "weight") -> DataFrame:
@@ -48,10 +43,3 @@ def class_weights(df: DataFrame, label_col: str = "label", weight_col: str = "we
     return df.withColumn(
         weight_col, F.when(F.col(label_col) == 1, ratio).otherwise(F.lit(1.0))
     )
-
-
-def weights_from_ratio(df: DataFrame, ratio: float, label_col: str = "label", weight_col: str = "weight") -> DataFrame:
-    """Attach weights for a ratio already known (e.g. counted once on the training side)."""
-    return df.withColumn(
-        weight_col, F.when(F.col(label_col) == 1, F.lit(float(ratio))).otherwise(F.lit(1.0))
-    )

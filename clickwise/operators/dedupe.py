@@ -36,15 +36,6 @@ def latest_per_key(
     return _rank_first(df, keys, [F.col(ts).desc_nulls_last(), *tiebreak])
 
 
-def first_per_key(
-    df: DataFrame,
-    key: str | Sequence[str] = "id",
-    ts: str = "ingest_ts",
-    tiebreak: Sequence[Column] = (),
-) -> DataFrame:
-    """One row per key: the one with the smallest ``ts``."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return _rank_first(df, keys, [F.col(ts).asc_nulls_last(), *tiebreak])
 
 
 def dedupe_impressions(df: DataFrame) -> DataFrame:

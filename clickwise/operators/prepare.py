@@ -76,15 +76,6 @@ def fill_categoricals(df: DataFrame, cols: Iterable[str] = CATEGORICAL_COLS) ->
     return df.withColumns({c: categorical_text(c) for c in cols})
 
 
-def with_time_features(df: DataFrame, hour_col: str = "hour", keep_event_hour: bool = False) -> DataFrame:
-    """Add hour_of_day (0-23) and day_of_week (Sunday 1) derived from the hour stamp."""
-    out = df.withColumn("event_hour", parse_hour_stamp(hour_col)).withColumns(
-        {
-            "hour_of_day": hour_of_day("event_hour"),
-            "day_of_week": day_of_week_sunday_first("event_hour"),
-        }
-    )
-    return out if keep_event_hour else out.drop("event_hour")
 
 
 def derive_time_if_absent(df: DataFrame, hour_col: str = "hour") -> DataFrame:
@@ -180,4 +171,3 @@ def scoring_time_features(df: DataFrame) -> DataFrame:
         hour_of_day_modulo("hour").alias("hour_of_day_mod"),
         iso_day_of_week(parse_hour_stamp("hour")).alias("iso_day_of_week"),
     )
-

@@ -21,7 +21,7 @@ from clickwise.operators.events_view import impressions_from_events
 from clickwise.operators.runs import latest_run_records
 from clickwise.plans import jobs
 from clickwise.plans.log_reports import impressions, unscored
-from clickwise.plans.model import DEFAULT_SETTINGS, ModelSettings, score_impressions
+from clickwise.plans.model import DEFAULT_SETTINGS, ModelSettings
 from clickwise.plans.run_reports import run_records, search_space
 from clickwise.session import table_path, workspace
 from clickwise.sources.runlog import path_exists
@@ -162,9 +162,3 @@ def hyperparameter_sweep(
         space, impressions(spark, data_dir), unscored(spark, data_dir), sweep_id, n_trials,
         f"{ws}/run-log", f"{ws}/predictions", seed,
     )
-
-
-def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Scores of the unscored impressions from a model saved at ``model_dir``."""
-    return score_impressions(jobs.load_model(model_dir), unscored(spark, data_dir))
-

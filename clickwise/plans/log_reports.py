@@ -8,7 +8,6 @@ it needs with the declared schema, and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickwise.operators import ctr, features, prepare, profile
 from clickwise.operators.auc import roc_auc as _roc_auc
@@ -17,10 +16,10 @@ from clickwise.operators.balance import class_balance as _class_balance
 from clickwise.operators.balance import class_weights as _class_weights
 from clickwise.operators.dedupe import dedupe_impressions as _dedupe
 from clickwise.operators.events_view import impressions_from_events
-from clickwise.operators.quality import quarantine_reasons
+from clickwise.operators.quality import split_quarantine
 from clickwise.operators.sampling import sample_rows as _sample_rows
 from clickwise.operators.sampling import side_column
-from clickwise.session import table_path
+from clickwise.session import new_run_folder, table_path
 from clickwise.sources.impressions import read_impressions, read_unscored
 from clickwise.spec import CATEGORICAL_COLS, DEFAULT_HASH_BINS, DEFAULT_SEED, NUMERIC_COLS
 
@@ -149,10 +148,17 @@ def dedupe_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dedupe(impressions(spark, data_dir))
 
 
-def quarantine_bad_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """id, ingest_ts and reason of every row training cannot use."""
-    checked = quarantine_reasons(impressions(spark, data_dir))
-    return checked.where(F.col("reason").isNotNull()).select("id", "ingest_ts", "reason")
+def quarantine_bad_impressions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the log into passed and quarantined tables; return the quarantined rows.
+
+    id, ingest_ts and reason of every row training cannot use, read back from
+    the quarantine table written under ``out_dir`` (a fresh workspace folder
+    by default), next to the passed rows and the counts per outcome.
+    """
+    folder = out_dir or new_run_folder(spark, "quarantine")
+    counts = split_quarantine(impressions(spark, data_dir), f"{folder}/passed", f"{folder}/quarantine")
+    counts.write.mode("overwrite").parquet(f"{folder}/counts")
+    return spark.read.parquet(f"{folder}/quarantine").select("id", "ingest_ts", "reason")
 
 
 # Sampling, balance, evaluation.

@@ -237,10 +237,6 @@ def nonzero_coefficients(model: PipelineModel) -> int:
     return int(model.stages[-1].coefficients.numNonzeros())
 
 
-def impressions_rows(log: DataFrame) -> DataFrame:
-    """Eligible training rows before sampling: latest per id, labelled, complete."""
-    latest = latest_per_key(log, "id", "ingest_ts") if "ingest_ts" in log.columns else log
-    return filter_label(prepare_impressions(latest)).where(complete_features())
 
 
 DEFAULT_SETTINGS = ModelSettings(

@@ -93,7 +93,3 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
