@@ -11,6 +11,7 @@ from clickwise.spec import RUN_METRICS_SCHEMA, RUN_RECORD_SCHEMA
 T0 = dt.datetime(2024, 1, 1)
 
 
+# Run records built by this helper are made up for the tests.
 def record(run_id, tags, auc, day, updated=0, state="finished", config=None):
     summary = None if auc is None else (auc, 10, 90)
     return (run_id, "s1", f"name-{run_id}", tags, state, config, summary,

@@ -10,6 +10,7 @@ from clickwise.sources.sinks import read_csv_folder, write_csv
 
 
 def test_ids_and_number_like_tokens_stay_text(spark, sf0001, tmp_path):
+    # The id, tokens and user-agent string below are made up for the test.
     log = spark.read.parquet(f"{sf0001}/ad_impressions.parquet").limit(50)
     odd_tokens = log.withColumn(
         "id", F.when(F.monotonically_increasing_id() == 0, F.lit("10000169349117863715")).otherwise(F.col("id"))
