@@ -152,24 +152,27 @@ def unseen_category_rate(log: DataFrame, unscored: DataFrame) -> DataFrame:
 def approx_frequent_devices(log: DataFrame, support: float = 0.01, slack: float = 0.001) -> DataFrame:
     """Devices holding at least ``support`` of all rows, in bounded memory.
 
-    A frequent-items sketch (bounded by 1 / (support - slack) entries per
-    task) proposes candidates in one pass; a second pass counts just those
-    candidates exactly, through a filter against a list whose size the sketch
-    bounds. Every device at or above the support is reported with its exact
-    count, so est_rows carries no error.
+    Pass 1: a frequent-items sketch (at most 1 / (support - slack) entries
+    per task) proposes every device at or above ``support - slack``; only
+    that bounded candidate list reaches the driver. Pass 2: one grouped
+    count over the rows with key "candidate device" or "other" yields the
+    exact count of each candidate and, summed, the row count n. Devices at or
+    above ``support * n`` are reported with their exact counts.
     """
-    n = log.count()
-    if n == 0:
-        return log.sparkSession.createDataFrame([], "device_id string, est_rows bigint")
-    candidates_row = log.select("device_id").freqItems(["device_id"], support - slack).first()
-    candidates = [c for c in (candidates_row[0] or [])]
-    has_null = None in candidates
+    found = log.select("device_id").freqItems(["device_id"], support - slack).first()
+    candidates = list(found[0] or []) if found else []
     named = [c for c in candidates if c is not None]
-    cond = F.col("device_id").isin(named) if named else F.lit(False)
-    if has_null:
-        cond = cond | F.col("device_id").isNull()
-    counts = log.where(cond).groupBy("device_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    return counts.where(F.col("est_rows") >= F.lit(support * n))
+    is_candidate = F.col("device_id").isin(named) if named else F.lit(False)
+    if None in candidates:
+        is_candidate = is_candidate | F.col("device_id").isNull()
+    grouped = log.groupBy(
+        F.coalesce(is_candidate, F.lit(False)).alias("_cand"),
+        F.when(is_candidate, F.col("device_id")).alias("device_id"),
+    ).agg(F.count(F.lit(1)).alias("est_rows"))
+    total = F.sum("est_rows").over(Window.partitionBy())
+    return grouped.withColumn("_n", total).where(
+        F.col("_cand") & (F.col("est_rows") >= F.lit(float(support)) * F.col("_n"))
+    ).select("device_id", "est_rows")
 
 
 def ctr_by_ad_size(log: DataFrame) -> DataFrame:
