@@ -214,6 +214,15 @@ def keyed_draw(key: str, seed: int, salt: str) -> str:
 
 SAMPLE_ROWS_SQL = f"SELECT * FROM ad_impressions WHERE {keyed_draw('id', 42, 'sample')} < 0.05"
 
+SAMPLED_CTR_ESTIMATE_SQL = f"""
+SELECT banner_pos, count(*) FILTER (WHERE s) AS sampled,
+       CASE WHEN count(*) FILTER (WHERE s) > 0
+            THEN CAST(sum(click) FILTER (WHERE s) AS DOUBLE) / count(*) FILTER (WHERE s) END AS est_ctr
+FROM (SELECT banner_pos, click, {keyed_draw('id', 42, 'sample')} < 0.05 AS s FROM ad_impressions
+      WHERE click IN (0, 1))
+GROUP BY banner_pos
+"""
+
 TRAIN_VAL_SPLIT_SQL = (
     f"SELECT id, ingest_ts, CASE WHEN {keyed_draw('id', 42, 'split')} < 0.1 THEN 'validation' ELSE 'train' END "
     "AS side FROM ad_impressions"

@@ -33,6 +33,7 @@ CASES = [
     ("dedupe_impressions", L.dedupe_impressions, LS.DEDUPE_IMPRESSIONS_SQL),
     ("quarantine_bad_impressions", L.quarantine_bad_impressions, LS.QUARANTINE_BAD_IMPRESSIONS_SQL),
     ("sample_rows", L.sample_rows, LS.SAMPLE_ROWS_SQL),
+    ("sampled_ctr_estimate", L.sampled_ctr_estimate, LS.SAMPLED_CTR_ESTIMATE_SQL),
     ("train_val_split", L.train_val_split, LS.TRAIN_VAL_SPLIT_SQL),
     ("class_balance", L.class_balance, LS.CLASS_BALANCE_SQL),
     ("class_weights", L.class_weights, LS.CLASS_WEIGHTS_SQL),
