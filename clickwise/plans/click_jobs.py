@@ -151,14 +151,15 @@ def run_sweep_trial(spark: SparkSession, data_dir: str, run_id: str | None = Non
 
 
 def hyperparameter_sweep(
-    spark: SparkSession, data_dir: str, sweep_id: str | None = None, n_trials: int = 3, seed: int = 42
+    spark: SparkSession, data_dir: str, sweep_id: str | None = None, n_trials: int = 3, seed: int = 42,
+    parallelism: int = 3,
 ) -> DataFrame:
-    """Run ``n_trials`` drawn trials of a sweep (by default the first sweep by id)."""
+    """Run ``n_trials`` drawn trials of a sweep (by default the first sweep by id), several at once."""
     space = search_space(spark, data_dir)
     if sweep_id is None:
         sweep_id = space.agg(F.min("sweep_id")).first()[0]
     ws = data_workspace(spark, data_dir)
     return jobs.hyperparameter_sweep(
         space, impressions(spark, data_dir), unscored(spark, data_dir), sweep_id, n_trials,
-        f"{ws}/run-log", f"{ws}/predictions", seed,
+        f"{ws}/run-log", f"{ws}/predictions", seed, parallelism,
     )

@@ -9,6 +9,7 @@ workspace of the session.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -225,27 +226,39 @@ def hyperparameter_sweep(
     run_log_path: str,
     predictions_base: str,
     seed: int = 42,
+    parallelism: int = 1,
 ) -> DataFrame:
     """Draw ``n_trials`` settings from a sweep's space and run each as a sweep trial.
 
     Each trial is a distributed fit; trials sharing a sample fraction and
-    seed share one staged copy of their training rows. Only the n drawn
-    settings and n metric rows pass through the driver.
+    seed share one staged copy of their training rows. With ``parallelism``
+    above 1, that many trials are submitted at once from driver threads, so
+    small fits share the cluster instead of running one after another. Only
+    the n drawn settings and n metric rows pass through the driver.
     """
     spark = impressions.sparkSession
     drawn = search_space_trials(space, n_trials, seed, sweep_id).orderBy("trial").collect()
     staged: dict[tuple, DataFrame] = {}
-    results = []
+    plans = []
     for t in drawn:
         config = {s: t[s] for s in SETTING_NAMES}
         settings = ModelSettings.for_trial(config)
         key = (settings.sample_fraction, settings.seed)
         if key not in staged:
             staged[key] = stage_labelled_rows(impressions, settings.sample_fraction, settings.seed)
-        run_id = trial_run_id(sweep_id, seed, int(t["trial"]))
-        m = run_sweep_trial(impressions, unscored, run_id, config, run_log_path, predictions_base,
-                            rows=staged[key]).first()
-        results.append((int(t["trial"]), m))
+        plans.append((int(t["trial"]), config, staged[key]))
+
+    def run_one(plan):
+        trial, config, rows = plan
+        run_id = trial_run_id(sweep_id, seed, trial)
+        m = run_sweep_trial(impressions, unscored, run_id, config, run_log_path, predictions_base, rows=rows)
+        return trial, m.first()
+
+    if parallelism > 1:
+        with ThreadPoolExecutor(max_workers=int(parallelism)) as pool:
+            results = list(pool.map(run_one, plans))
+    else:
+        results = [run_one(p) for p in plans]
     scored = [(trial, m["val_auc"]) for trial, m in results if m["val_auc"] is not None]
     best = min(scored, key=lambda p: (-p[1], p[0]))[0] if scored else None
     rows = [
