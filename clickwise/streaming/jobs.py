@@ -13,7 +13,8 @@ Exactly-once output comes from one of two Spark mechanisms:
   overwrite, so a replayed batch replaces its own earlier attempt.
 
 State (ids already passed, running counts) lives in Spark's state store
-under the checkpoint, partitioned by key across executors.
+under the checkpoint, partitioned by key across executors; per-id state is
+Spark's own streaming deduplication, which keeps the key only.
 ``run_available`` processes everything present and stops (``availableNow``),
 which is how these jobs are scheduled as periodic incremental runs; pass
 ``trigger_seconds`` to keep a job running instead.
@@ -25,7 +26,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickwise.functions import parse_hour_stamp
 from clickwise.plans.model import score_impressions
@@ -178,7 +178,10 @@ def read_latest_batch(spark: SparkSession, out_path: str, schema: T.StructType)
 
 # First arrival per id.
 
-_PASSED_STATE = T.StructType([T.StructField("passed", T.BooleanType())])
+
+def first_arrival_per_batch(stream: DataFrame) -> DataFrame:
+    """Each id's earliest row within the micro-batch (rows of an id brought together by id)."""
+    return stream.repartition("id").mapInPandas(state_fns.earliest_per_id, stream.schema)
 
 
 def dedupe_first_arrival(
@@ -187,14 +190,13 @@ def dedupe_first_arrival(
 ):
     """Pass the first arrival of each id only; later deliveries are dropped.
 
-    Per-id state ("already passed") is kept in the state store; within a
-    batch the row with the smallest ingest_ts wins. Passing rows go to a
-    Parquet file sink.
+    Within a micro-batch the row with the smallest ingest_ts of each id is
+    kept by one vectorised pass per partition; across batches Spark's
+    streaming deduplication keeps the set of passed ids (the key only) in the
+    state store. Passing rows go to a Parquet file sink.
     """
     stream = read_landing(spark, landing_glob, IMPRESSION_SCHEMA, files_per_batch)
-    passed = stream.groupBy("id").applyInPandasWithState(
-        state_fns.first_arrival, IMPRESSION_SCHEMA, _PASSED_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    passed = first_arrival_per_batch(stream).dropDuplicates(["id"])
     return run_available(passed.writeStream.format("parquet").option("path", out_path), checkpoint, trigger_seconds)
 
 
@@ -205,12 +207,6 @@ def read_sink(spark: SparkSession, out_path: str, schema: T.StructType) -> DataF
 
 # Hourly counts with a late cutoff.
 
-_HOUR_ROWS = T.StructType([
-    T.StructField("event_hour", T.TimestampNTZType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("click", T.IntegerType()),
-])
-
 HOURLY_SCHEMA = T.StructType([
     T.StructField("event_hour", T.TimestampNTZType()),
     T.StructField("impressions", T.LongType()),
@@ -227,7 +223,8 @@ def hourly_ctr_late_cutoff(
 
     A row is on time when ``ingest_ts <= event_hour + 3 hours`` (an hour
     closes two hours after it ends). Each id counts once, by its earliest
-    on-time row (per-id state); late rows are counted as dropped, repeats
+    on-time row: a per-batch reduction picks it, and the streaming
+    deduplication keeps the ids already counted; late rows count as dropped, repeats
     included. Each batch appends its per-hour increments to its own batch
     folder; ``read_hourly`` adds them up. The outcome is independent of
     batch sizes and restarts.
@@ -236,12 +233,12 @@ def hourly_ctr_late_cutoff(
     stream = read_landing(spark, landing_glob, IMPRESSION_SCHEMA, files_per_batch).select(
         "id", "ingest_ts", F.col("click"), hour.alias("event_hour")
     ).where(F.col("click").isin(0, 1) & F.col("event_hour").isNotNull())
-    marked = stream.withColumn(
-        "on_time", F.col("ingest_ts") <= F.col("event_hour") + F.expr(f"INTERVAL {LATE_AFTER}")
-    )
-    rows = marked.groupBy("id").applyInPandasWithState(
-        state_fns.count_once, _HOUR_ROWS, _PASSED_STATE, "append", GroupStateTimeout.NoTimeout
+    on_time = F.col("ingest_ts") <= F.col("event_hour") + F.expr(f"INTERVAL {LATE_AFTER}")
+    late = stream.where(~on_time).select("event_hour", F.lit("late").alias("kind"), "click")
+    counted = first_arrival_per_batch(stream.where(on_time)).dropDuplicates(["id"]).select(
+        "event_hour", F.lit("count").alias("kind"), "click"
     )
+    rows = counted.unionByName(late)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         inc = batch.groupBy("event_hour").agg(

@@ -1,4 +1,4 @@
-"""Per-key functions run by ``applyInPandasWithState`` on the executors.
+"""Per-partition functions run by ``mapInPandas`` on the executors.
 
 They depend on pandas only and are shipped by value with the query (see the
 package ``__init__``), so executors need no copy of this library installed.
@@ -9,26 +9,16 @@ from __future__ import annotations
 import pandas as pd
 
 
-def first_arrival(key, pdfs, state):
-    """Yield the earliest row of an id the first time the id is seen; remember it."""
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    first = rows.sort_values("ingest_ts", kind="stable").head(1)
-    state.update((True,))
-    yield first
-
+def earliest_per_id(batches):
+    """Keep each id's row with the smallest ingest_ts within one partition.
 
-def count_once(key, pdfs, state):
-    """Late rows as ('late', hour, click); the id's earliest on-time row once as 'count'."""
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    late = rows[~rows["on_time"]]
-    out = [pd.DataFrame({"event_hour": late["event_hour"], "kind": "late", "click": late["click"]})]
-    on_time = rows[rows["on_time"]]
-    if not on_time.empty and not state.exists:
-        first = on_time.sort_values("ingest_ts", kind="stable").head(1)
-        out.append(pd.DataFrame({"event_hour": first["event_hour"], "kind": "count", "click": first["click"]}))
-        state.update((True,))
-    result = pd.concat(out, ignore_index=True)
-    if not result.empty:
-        yield result
+    The partition holds every row of its ids for the current micro-batch
+    (the stream is repartitioned by id first), so the whole partition is
+    read before reducing: Arrow batches may split an id's rows. Rows equal
+    in id and ingest_ts are copies, so which copy stays does not matter.
+    """
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    yield rows.sort_values("ingest_ts", kind="stable").drop_duplicates("id", keep="first")
