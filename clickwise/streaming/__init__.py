@@ -2,6 +2,6 @@
 
 from pyspark import cloudpickle
 
-from clickwise.streaming import state_fns
+from clickwise.streaming import partition_fns
 
-cloudpickle.register_pickle_by_value(state_fns)
+cloudpickle.register_pickle_by_value(partition_fns)

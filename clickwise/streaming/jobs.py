@@ -31,7 +31,7 @@ from clickwise.functions import parse_hour_stamp
 from clickwise.plans.model import score_impressions
 from clickwise.sources.runlog import batch_path, committed_batches, read_batches
 from clickwise.spec import IMPRESSION_SCHEMA, UNSCORED_SCHEMA
-from clickwise.streaming import state_fns
+from clickwise.streaming import partition_fns
 
 LATE_AFTER = "3 hours"
 
@@ -181,7 +181,7 @@ def read_latest_batch(spark: SparkSession, out_path: str, schema: T.StructType)
 
 def first_arrival_per_batch(stream: DataFrame) -> DataFrame:
     """Each id's earliest row within the micro-batch (rows of an id brought together by id)."""
-    return stream.repartition("id").mapInPandas(state_fns.earliest_per_id, stream.schema)
+    return stream.repartition("id").mapInPandas(partition_fns.earliest_per_id, stream.schema)
 
 
 def dedupe_first_arrival(
