@@ -43,11 +43,12 @@ def csv_reader(spark: SparkSession):
     )
 
 
-def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType = IMPRESSION_SCHEMA) -> DataFrame:
+def read_csv_declared(spark: SparkSession, path, schema: T.StructType = IMPRESSION_SCHEMA) -> DataFrame:
     """Header CSV (plain or compressed) read with a declared schema.
 
-    Empty fields become null. Values that do not fit their declared type
-    become null rather than failing the job (PERMISSIVE mode).
+    ``path`` is one path or glob, or a list of them. Empty fields become
+    null. Values that do not fit their declared type become null rather than
+    failing the job (PERMISSIVE mode).
     """
     return csv_reader(spark).schema(schema).csv(path)
 

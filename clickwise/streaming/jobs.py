@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from clickwise.functions import parse_hour_stamp
 from clickwise.plans.model import score_impressions
+from clickwise.sources.impressions import read_csv_declared
 from clickwise.sources.runlog import batch_path, committed_batches, read_batches
 from clickwise.spec import IMPRESSION_SCHEMA, UNSCORED_SCHEMA
 from clickwise.streaming import partition_fns
@@ -91,6 +92,12 @@ def landing_files(spark: SparkSession, landing_glob: str, files_per_batch: int =
     )
 
 
+def _csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names in the header line of one CSV file (compressed files are decoded by codec)."""
+    first = spark.read.text(path).first()
+    return [] if first is None else [c.strip().strip('"') for c in first[0].split(",")]
+
+
 def ingest_impressions(
     spark: SparkSession,
     landing_glob: str,
@@ -99,33 +106,44 @@ def ingest_impressions(
     schema: T.StructType = IMPRESSION_SCHEMA,
     files_per_batch: int = 1,
     trigger_seconds: int | None = None,
+    file_format: str = "parquet",
 ):
-    """Append landing Parquet files to the staged table; files with other columns are rejected.
+    """Append landing files to the staged table; files with other columns are rejected.
 
     The stream tracks file names only. Each micro-batch takes its own files
-    (at most ``files_per_batch``), checks each file's footer schema against
-    the declared one, reads the matching files with the declared types and
-    overwrites its own batch folder of the staged table, so a replayed batch
-    replaces its earlier attempt. Rejected files are recorded with their
-    schema under ``<staged_path>_rejected``.
+    (at most ``files_per_batch``) and checks each against the declared
+    schema: a Parquet file by its footer (names and types), a header CSV
+    file (plain or gzip) by its header line (names in order). Matching files
+    are read with the declared types and written over the batch's own folder
+    of the staged table, so a replayed batch replaces its earlier attempt.
+    Rejected files are recorded under ``<staged_path>_rejected``.
     """
     rejected_path = f"{staged_path.rstrip('/')}_rejected"
+    names = [f.name for f in schema.fields]
+
+    def check(f: str) -> tuple[bool, str]:
+        if file_format == "csv":
+            header = _csv_header(spark, f)
+            return header == names, ",".join(header)
+        found = spark.read.parquet(f).schema
+        return schema_matches(found, schema), found.simpleString()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         files = sorted(r["path"] for r in batch.collect())
         good, bad = [], []
         for f in files:
-            found = spark.read.parquet(f).schema
-            (good if schema_matches(found, schema) else bad).append((f, found))
-        if good:
-            rows = spark.read.schema(schema).parquet(*[f for f, _ in good])
-        else:
+            ok, found = check(f)
+            (good if ok else bad).append((f, found))
+        paths = [f for f, _ in good]
+        if not paths:
             rows = spark.createDataFrame([], schema)
+        elif file_format == "csv":
+            rows = read_csv_declared(spark, paths, schema)
+        else:
+            rows = spark.read.schema(schema).parquet(*paths)
         rows.write.mode("overwrite").parquet(batch_path(staged_path, str(batch_id)))
         if bad:
-            rej = spark.createDataFrame(
-                [(int(batch_id), f, s.simpleString()) for f, s in bad], REJECTED_SCHEMA
-            )
+            rej = spark.createDataFrame([(int(batch_id), f, found) for f, found in bad], REJECTED_SCHEMA)
             rej.write.mode("overwrite").parquet(batch_path(rejected_path, str(batch_id)))
 
     files = landing_files(spark, landing_glob, files_per_batch)

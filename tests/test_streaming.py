@@ -77,3 +77,18 @@ def test_label_counts_survive_restart(spark, tmp_path):
     S.label_counts(spark, glob, out, ckpt)
     got = {r["click"]: r["n"] for r in S.read_latest_batch(spark, out, S.LABEL_COUNTS_SCHEMA).collect()}
     assert got == {0: 2, None: 1}
+
+
+def test_ingest_gzip_csv_files(spark, tmp_path):
+    from clickwise.sources.impressions import write_impressions_csv
+
+    landing, staged, ckpt = str(tmp_path / "landing"), str(tmp_path / "staged"), str(tmp_path / "ckpt")
+    rows = [impression("a", 0, "25030310", 5), impression("b", 1, " 25030311", 70)]
+    write_impressions_csv(spark.createDataFrame(rows, IMPRESSION_SCHEMA).coalesce(1), f"{landing}/d1")
+    write_impressions_csv(spark.createDataFrame([(1, "x")], "id int, other string").coalesce(1), f"{landing}/d2")
+    glob = f"{landing}/*/*.csv.gz"
+    S.ingest_impressions(spark, glob, staged, ckpt, file_format="csv")
+    S.ingest_impressions(spark, glob, staged, ckpt, file_format="csv")
+    got = sorted((r["id"], r["hour"], r["ingest_ts"]) for r in S.read_staged(spark, staged).collect())
+    assert got == sorted((r[0], r[2], r[-1]) for r in rows)
+    assert S.read_rejected(spark, staged).count() == 1
