@@ -8,6 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import keyword_only
+from pyspark.ml import Transformer
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +82,17 @@ def fill_categoricals(df: DataFrame, cols: Iterable[str] = CATEGORICAL_COLS) ->
 
 
 
-def derive_time_if_absent(df: DataFrame, hour_col: str = "hour") -> DataFrame:
+WEEK_STARTS = ("sunday", "monday")
+
+
+def day_of_week(ts, week_start: str = "sunday") -> Column:
+    """Weekday number 1-7 counted from the given first day of the week."""
+    if week_start not in WEEK_STARTS:
+        raise ValueError(f"week_start must be one of {WEEK_STARTS}, not {week_start!r}")
+    return day_of_week_sunday_first(ts) if week_start == "sunday" else iso_day_of_week(ts)
+
+
+def derive_time_if_absent(df: DataFrame, hour_col: str = "hour", week_start: str = "sunday") -> DataFrame:
     """Keep supplied time features; derive each absent one from the hour stamp."""
     absent = [c for c in TIME_FEATURE_COLS if c not in df.columns]
     if not absent:
@@ -86,26 +100,47 @@ def derive_time_if_absent(df: DataFrame, hour_col: str = "hour") -> DataFrame:
     ts = parse_hour_stamp(hour_col)
     derived = {
         "hour_of_day": hour_of_day(ts),
-        "day_of_week": day_of_week_sunday_first(ts),
+        "day_of_week": day_of_week(ts, week_start),
     }
     return df.withColumns({c: derived[c] for c in absent})
 
 
-def prepare_impressions(df: DataFrame) -> DataFrame:
+def prepare_impressions(df: DataFrame, week_start: str = "sunday") -> DataFrame:
     """Categoricals as filled text, numerics as double, time features from the stamp.
 
-    Supplied time features are kept; absent ones are derived. Every other
-    column passes through unchanged.
+    Supplied time features are kept; absent ones are derived (weekdays count
+    from ``week_start``). Every other column passes through unchanged.
+    Applying it to prepared rows changes nothing.
     """
     require_columns(df)
     out = df.withColumns(
         {**{c: categorical_text(c) for c in CATEGORICAL_COLS},
          **{c: numeric_double(c) for c in NUMERIC_COLS}}
     )
-    out = derive_time_if_absent(out)
+    out = derive_time_if_absent(out, week_start=week_start)
     return out.withColumns({c: F.col(c).cast("int") for c in TIME_FEATURE_COLS})
 
 
+class PrepareImpressions(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """``prepare_impressions`` as a pipeline stage, so a saved model carries its preparation.
+
+    The weekday convention is a parameter of the stage and is saved with
+    the model; scoring with a loaded model prepares rows exactly as training did.
+    """
+
+    weekStart = Param(Params._dummy(), "weekStart", "first day of the week: sunday or monday",
+                      typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, *, weekStart: str = "sunday"):
+        super().__init__()
+        self._setDefault(weekStart="sunday")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return prepare_impressions(dataset, self.getOrDefault(self.weekStart))
+
+
 def filter_label(df: DataFrame, click_col: str = "click") -> DataFrame:
     """Add ``label`` (click as double) and keep rows labelled 0 or 1 only."""
     return df.where(F.col(click_col).isin(0, 1)).withColumn(

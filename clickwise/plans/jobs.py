@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickwise.operators.auc import roc_auc
-from clickwise.operators.prepare import prepare_impressions, require_columns
+from clickwise.operators.prepare import require_columns
 from clickwise.operators.search import search_space_trials
 from clickwise.plans.model import (
     DEFAULT_SETTINGS,
@@ -90,7 +90,7 @@ def train(
     """
     require_columns(impressions)
     if rows is None:
-        rows = stage_labelled_rows(impressions, settings.sample_fraction, settings.seed)
+        rows = stage_labelled_rows(impressions, settings.sample_fraction, settings.seed, settings.week_start)
     fitted = fit_click_model(rows, settings)
     scored = stage_scored_validation(fitted.model, rows)
     return TrainingRun(fitted, rows, scored, validation_auc(scored))
@@ -243,9 +243,9 @@ def hyperparameter_sweep(
     for t in drawn:
         config = {s: t[s] for s in SETTING_NAMES}
         settings = ModelSettings.for_trial(config)
-        key = (settings.sample_fraction, settings.seed)
+        key = (settings.sample_fraction, settings.seed, settings.week_start)
         if key not in staged:
-            staged[key] = stage_labelled_rows(impressions, settings.sample_fraction, settings.seed)
+            staged[key] = stage_labelled_rows(impressions, settings.sample_fraction, settings.seed, settings.week_start)
         plans.append((int(t["trial"]), config, staged[key]))
 
     def run_one(plan):
@@ -286,9 +286,9 @@ def train_elastic_net(impressions: DataFrame, settings_list: list[ModelSettings]
     staged: dict[tuple, DataFrame] = {}
     out = []
     for s in settings_list:
-        key = (s.sample_fraction, s.seed)
+        key = (s.sample_fraction, s.seed, s.week_start)
         if key not in staged:
-            staged[key] = stage_labelled_rows(impressions, s.sample_fraction, s.seed)
+            staged[key] = stage_labelled_rows(impressions, s.sample_fraction, s.seed, s.week_start)
         run = train(impressions, s, staged[key])
         out.append((int(s.hash_bins), float(s.reg_param), float(s.elastic_net), int(s.max_iter),
                     None if s.sample_fraction is None else float(s.sample_fraction),
@@ -321,9 +321,8 @@ def save_load_scores(model: PipelineModel, model_path: str, unscored: DataFrame)
     """
     save_model(model, model_path)
     loaded = load_model(model_path)
-    prepared = prepare_impressions(unscored)
-    keep = prepared.columns
-    first = apply_model(model, prepared).select(*keep, F.col("probability_1").alias("click_before"))
+    keep = unscored.columns
+    first = apply_model(model, unscored).select(*keep, F.col("probability_1").alias("click_before"))
     second = apply_model(loaded, first)
     return second.select(
         F.col("id").cast("string").alias("id"), "click_before", F.col("probability_1").alias("click_after")

@@ -1,9 +1,11 @@
 """The click model: training rows, fitting, evaluation and scoring.
 
 Training and scoring share one preparation path (``prepare_impressions``),
-so a row gets the same feature vector on both sides: categoricals are always
-text (integers in plain decimal), nulls are "missing", numerics are doubles
-and weekdays run Sunday 1 to Saturday 7.
+which is also the first stage of every fitted model, so a row gets the same
+feature vector on both sides and a saved model scores raw rows on its own:
+categoricals are always text (integers in plain decimal), nulls are
+"missing", numerics are doubles, and weekdays run Sunday 1 to Saturday 7
+unless the model was trained with Monday-first weekdays.
 
 Plan shape of the training rows, the only part that scans the whole log:
 
@@ -35,7 +37,7 @@ from clickwise.operators.auc import roc_auc
 from clickwise.operators.balance import OneClassError
 from clickwise.operators.dedupe import latest_per_key
 from clickwise.operators.features import FEATURES_COL, assembler, compact_features, hasher
-from clickwise.operators.prepare import complete_features, filter_label, prepare_impressions
+from clickwise.operators.prepare import PrepareImpressions, complete_features, filter_label, prepare_impressions
 from clickwise.operators.sampling import sample_rows, side_column
 from clickwise.session import stage_table
 from clickwise.spec import (
@@ -62,6 +64,7 @@ class ModelSettings:
     seed: int = DEFAULT_SEED
     aggregation_depth: int = 2
     weighted: bool = True
+    week_start: str = "sunday"
 
     @staticmethod
     def for_trial(config: dict | None) -> ModelSettings:
@@ -115,8 +118,13 @@ def logistic_regression(settings: ModelSettings) -> LogisticRegression:
 
 
 def feature_stages(settings: ModelSettings) -> PipelineModel:
-    """Hasher, assembler and width-only metadata: prepared rows to model input."""
-    return PipelineModel(stages=[hasher(settings.hash_bins), assembler(), compact_features(settings.hash_bins)])
+    """Preparation, hasher, assembler and width-only metadata: impression rows to model input."""
+    return PipelineModel(stages=[
+        PrepareImpressions(weekStart=settings.week_start),
+        hasher(settings.hash_bins),
+        assembler(),
+        compact_features(settings.hash_bins),
+    ])
 
 
 def click_pipeline(settings: ModelSettings) -> Pipeline:
@@ -124,17 +132,19 @@ def click_pipeline(settings: ModelSettings) -> Pipeline:
     return Pipeline(stages=[*feature_stages(settings).stages, logistic_regression(settings)])
 
 
-def labelled_rows(log: DataFrame, sample_fraction: float | None, seed: int) -> DataFrame:
+def labelled_rows(log: DataFrame, sample_fraction: float | None, seed: int, week_start: str = "sunday") -> DataFrame:
     """Sampled, deduplicated, prepared and labelled rows with complete features, plus ``side``."""
     sampled = sample_rows(log, sample_fraction, seed)
     latest = latest_per_key(sampled, "id", "ingest_ts") if "ingest_ts" in log.columns else sampled
-    prepared = filter_label(prepare_impressions(latest)).where(complete_features())
+    prepared = filter_label(prepare_impressions(latest, week_start)).where(complete_features())
     return prepared.withColumn("side", side_column(seed))
 
 
-def stage_labelled_rows(log: DataFrame, sample_fraction: float | None, seed: int) -> DataFrame:
+def stage_labelled_rows(
+    log: DataFrame, sample_fraction: float | None, seed: int, week_start: str = "sunday"
+) -> DataFrame:
     """``labelled_rows`` written once to the shared workspace and read back."""
-    return stage_table(labelled_rows(log, sample_fraction, seed), "labelled-rows")
+    return stage_table(labelled_rows(log, sample_fraction, seed, week_start), "labelled-rows")
 
 
 def class_counts(rows: DataFrame) -> tuple[int, int]:
@@ -199,9 +209,13 @@ def click_margin() -> Column:
     return vector_to_array(F.col("rawPrediction"))[1]
 
 
-def apply_model(model: PipelineModel, prepared: DataFrame) -> DataFrame:
-    """Model output columns for prepared rows; rows with null features get null scores."""
-    scored = model.transform(prepared)
+def apply_model(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Model output columns for impression rows (raw or prepared); null features give null scores.
+
+    The model's first stage prepares the rows, so its output holds the
+    prepared columns that the completeness check reads.
+    """
+    scored = model.transform(rows)
     ok = complete_features()
     return scored.withColumns({
         "probability_1": F.when(ok, click_probability()),
@@ -211,8 +225,7 @@ def apply_model(model: PipelineModel, prepared: DataFrame) -> DataFrame:
 
 def score_impressions(model: PipelineModel, impressions: DataFrame) -> DataFrame:
     """id and click, the probability of a click, for every input row (null when features are null)."""
-    prepared = prepare_impressions(impressions)
-    return apply_model(model, prepared).select(
+    return apply_model(model, impressions).select(
         F.col("id").cast("string").alias("id"), F.col("probability_1").alias("click")
     )
 

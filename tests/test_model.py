@@ -88,3 +88,16 @@ def test_calibration_bins_cover_the_validation_side(small_run):
     rows = jobs.validation_calibration(run).collect()
     assert sum(r["rows"] for r in rows) == run.scored_validation.where("probability_1 IS NOT NULL").count()
     assert all(0 <= r["bin"] <= 9 and 0.0 <= r["mean_predicted"] <= 1.0 for r in rows)
+
+
+def test_weekday_convention_is_saved_with_the_model(spark, sf0001, tmp_path):
+    log = spark.read.parquet(f"{sf0001}/ad_impressions.parquet")
+    run = jobs.train(log, SMALL.with_values(week_start="monday"))
+    path = str(tmp_path / "m")
+    jobs.save_model(run.model, path)
+    loaded = jobs.load_model(path)
+    assert loaded.stages[0].getOrDefault("weekStart") == "monday"
+    sunday = {(r["id"], r["ingest_ts"]): r["day_of_week"] for r in jobs.train(log, SMALL).model.stages[0].transform(log).collect()}
+    monday = {(r["id"], r["ingest_ts"]): r["day_of_week"] for r in loaded.stages[0].transform(log).collect()}
+    pairs = [(sunday[k], monday[k]) for k in sunday if sunday[k] is not None]
+    assert pairs and all(m == (s + 5) % 7 + 1 for s, m in pairs)
