@@ -198,8 +198,15 @@ def read_latest_batch(spark: SparkSession, out_path: str, schema: T.StructType)
 
 
 def first_arrival_per_batch(stream: DataFrame) -> DataFrame:
-    """Each id's earliest row within the micro-batch (rows of an id brought together by id)."""
-    return stream.repartition("id").mapInPandas(partition_fns.earliest_per_id, stream.schema)
+    """Each id's earliest row within the micro-batch.
+
+    Each input partition first keeps one row per id (so a hot id sends at
+    most one row per partition through the shuffle), then the rows of an
+    id are brought together by id and reduced again.
+    """
+    schema = stream.schema
+    local = stream.mapInPandas(partition_fns.earliest_per_id, schema)
+    return local.repartition("id").mapInPandas(partition_fns.earliest_per_id, schema)
 
 
 def dedupe_first_arrival(

@@ -12,10 +12,11 @@ import pandas as pd
 def earliest_per_id(batches):
     """Keep each id's row with the smallest ingest_ts within one partition.
 
-    The partition holds every row of its ids for the current micro-batch
-    (the stream is repartitioned by id first), so the whole partition is
-    read before reducing: Arrow batches may split an id's rows. Rows equal
-    in id and ingest_ts are copies, so which copy stays does not matter.
+    Used twice: inside each input partition (a map-side reduction) and after
+    the stream is repartitioned by id, when a partition holds every row of
+    its ids for the micro-batch. The whole partition is read before reducing
+    because Arrow batches may split an id's rows. Rows equal in id and
+    ingest_ts are copies, so which copy stays does not matter.
     """
     frames = [b for b in batches if len(b)]
     if not frames:
