@@ -77,6 +77,10 @@ def unseen_category_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctr.unseen_category_rate(impressions(spark, data_dir), unscored(spark, data_dir))
 
 
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ctr.category_drift(impressions(spark, data_dir), unscored(spark, data_dir))
+
+
 # Profiles.
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,16 @@ FROM todo t LEFT JOIN seen s ON t.column_name = s.column_name AND t.value = s.va
 GROUP BY t.column_name
 """
 
+CATEGORY_DRIFT_SQL = f"""
+WITH a AS (SELECT column_name, value, count(*) AS na FROM ({_long_categoricals("ad_impressions")}) GROUP BY 1, 2),
+b AS (SELECT column_name, value, count(*) AS nb FROM ({_long_categoricals("unscored_impressions")}) GROUP BY 1, 2),
+j AS (SELECT coalesce(a.column_name, b.column_name) AS column_name,
+             greatest(coalesce(na, 0) / (SELECT count(*) FROM ad_impressions), 1e-6) AS p,
+             greatest(coalesce(nb, 0) / (SELECT count(*) FROM unscored_impressions), 1e-6) AS q
+      FROM a FULL OUTER JOIN b ON a.column_name = b.column_name AND a.value = b.value)
+SELECT column_name, count(*) AS "values", sum((q - p) * ln(q / p)) AS psi FROM j GROUP BY column_name
+"""
+
 
 def _spark_type(c: str) -> str:
     if c in ("click", "C1", "banner_pos", "device_type", "device_conn_type") or c in NUMERIC_COLS:

@@ -17,6 +17,7 @@ CASES = [
     ("top_sites_by_impressions", L.top_sites_by_impressions, LS.TOP_SITES_BY_IMPRESSIONS_SQL),
     ("class_balance_by_day", L.class_balance_by_day, LS.CLASS_BALANCE_BY_DAY_SQL),
     ("unseen_category_rate", L.unseen_category_rate, LS.UNSEEN_CATEGORY_RATE_SQL),
+    ("category_drift", L.category_drift, LS.CATEGORY_DRIFT_SQL),
     ("table_overview", L.table_overview, LS.TABLE_OVERVIEW_SQL),
     ("label_distribution", L.label_distribution, LS.LABEL_DISTRIBUTION_SQL),
     ("column_quality_report", L.column_quality_report, LS.COLUMN_QUALITY_REPORT_SQL),
