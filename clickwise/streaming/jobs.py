@@ -237,6 +237,7 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("impressions", T.LongType()),
     T.StructField("clicks", T.LongType()),
     T.StructField("dropped", T.LongType()),
+    T.StructField("seen_until", T.TimestampNTZType()),
 ])
 
 
@@ -259,9 +260,9 @@ def hourly_ctr_late_cutoff(
         "id", "ingest_ts", F.col("click"), hour.alias("event_hour")
     ).where(F.col("click").isin(0, 1) & F.col("event_hour").isNotNull())
     on_time = F.col("ingest_ts") <= F.col("event_hour") + F.expr(f"INTERVAL {LATE_AFTER}")
-    late = stream.where(~on_time).select("event_hour", F.lit("late").alias("kind"), "click")
+    late = stream.where(~on_time).select("event_hour", F.lit("late").alias("kind"), "click", "ingest_ts")
     counted = first_arrival_per_batch(stream.where(on_time)).dropDuplicates(["id"]).select(
-        "event_hour", F.lit("count").alias("kind"), "click"
+        "event_hour", F.lit("count").alias("kind"), "click", "ingest_ts"
     )
     rows = counted.unionByName(late)
 
@@ -270,21 +271,30 @@ def hourly_ctr_late_cutoff(
             F.count_if(F.col("kind") == "count").alias("impressions"),
             F.coalesce(F.sum(F.when(F.col("kind") == "count", F.col("click"))), F.lit(0)).cast("long").alias("clicks"),
             F.count_if(F.col("kind") == "late").alias("dropped"),
+            F.max("ingest_ts").alias("seen_until"),
         )
         inc.write.mode("overwrite").parquet(batch_path(out_path, str(batch_id)))
 
     return run_available(rows.writeStream.foreachBatch(write_batch), checkpoint, trigger_seconds)
 
 
-def read_hourly(spark: SparkSession, out_path: str) -> DataFrame:
-    """Final hourly table: hours with on-time rows, counts summed over all batches."""
+def read_hourly(spark: SparkSession, out_path: str, closed_only: bool = False) -> DataFrame:
+    """Hourly table: hours with on-time rows, counts summed over all batches.
+
+    With ``closed_only`` only hours already closed are returned: those whose
+    cutoff (start plus 3 hours) is at or before the latest arrival processed,
+    so later input can no longer change them.
+    """
     inc = read_batches(spark, out_path, HOURLY_SCHEMA)
     total = inc.groupBy("event_hour").agg(
         F.sum("impressions").cast("long").alias("impressions"),
         F.sum("clicks").cast("long").alias("clicks"),
         F.sum("dropped").cast("long").alias("dropped"),
-    )
-    return total.where(F.col("impressions") > 0).select(
+    ).where(F.col("impressions") > 0)
+    if closed_only:
+        seen = inc.agg(F.max("seen_until")).scalar()
+        total = total.where(F.col("event_hour") + F.expr(f"INTERVAL {LATE_AFTER}") <= seen)
+    return total.select(
         "event_hour", "impressions", "clicks", (F.col("clicks") / F.col("impressions")).alias("ctr"), "dropped"
     )
 

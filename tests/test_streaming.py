@@ -65,6 +65,8 @@ def test_hourly_counts_with_late_cutoff(spark, tmp_path):
     h10 = rows[dt.datetime(2025, 3, 3, 10)]
     assert (h10["impressions"], h10["clicks"], h10["dropped"]) == (3, 2, 2)
     assert rows[dt.datetime(2025, 3, 3, 12)]["impressions"] == 1
+    closed = {r["event_hour"] for r in S.read_hourly(spark, out, closed_only=True).collect()}
+    assert closed == {dt.datetime(2025, 3, 3, 10)}
 
 
 def test_label_counts_survive_restart(spark, tmp_path):
