@@ -58,14 +58,20 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Header CSV with types inferred by the reader.
 
-    Inference takes an extra pass over the files and can turn id-like text
-    into numbers (leading zeros lost, 20-digit ids widened to decimals); it
-    exists to reproduce an untyped reader, not for production staging.
+    Inference takes an extra pass over the files (or over ``sampling_ratio``
+    of their rows) and can turn id-like text into numbers (leading zeros
+    lost, 20-digit ids widened to decimals); it exists to reproduce an
+    untyped reader, not for production staging.
     """
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", True)
+        .option("samplingRatio", float(sampling_ratio))
+        .csv(path)
+    )
 
 
 def write_impressions_csv(df: DataFrame, path: str, compression: str | None = "gzip") -> None:
