@@ -23,9 +23,14 @@ from clickwise.operators.dedupe import latest_per_key
 from clickwise.spec import CATEGORICAL_COLS, DEFAULT_SEED
 
 
-def eligible_labelled(df: DataFrame) -> DataFrame:
-    """Latest row per id, kept when its click is 0 or 1."""
-    return latest_per_key(df, "id", "ingest_ts").where(F.col("click").isin(0, 1))
+def eligible_labelled(df: DataFrame, latest: bool = False) -> DataFrame:
+    """Latest row per id, kept when its click is 0 or 1.
+
+    ``latest=True`` declares that ``df`` already holds one row per id (such
+    as the table kept by ``merge_batch``), which skips the dedupe shuffle.
+    """
+    rows = df if latest else latest_per_key(df, "id", "ingest_ts")
+    return rows.where(F.col("click").isin(0, 1))
 
 
 def _ctr_aggs():
@@ -39,17 +44,17 @@ def _with_ctr(df: DataFrame) -> DataFrame:
     return df.withColumn("ctr", F.col("clicks") / F.col("impressions"))
 
 
-def ctr_by_event_hour(log: DataFrame) -> DataFrame:
+def ctr_by_event_hour(log: DataFrame, latest: bool = False) -> DataFrame:
     """impressions, clicks and ctr per parsed event hour; unparsable stamps left out."""
-    rows = eligible_labelled(log).select(parse_hour_stamp("hour").alias("event_hour"), "click")
+    rows = eligible_labelled(log, latest).select(parse_hour_stamp("hour").alias("event_hour"), "click")
     agg = rows.where(F.col("event_hour").isNotNull()).groupBy("event_hour").agg(*_ctr_aggs())
     return _with_ctr(agg)
 
 
-def ctr_by_hour_and_weekday(log: DataFrame) -> DataFrame:
+def ctr_by_hour_and_weekday(log: DataFrame, latest: bool = False) -> DataFrame:
     """Click rate per (hour_of_day, day_of_week Sunday 1), the model's time features."""
     ts = parse_hour_stamp("hour")
-    rows = eligible_labelled(log).select(
+    rows = eligible_labelled(log, latest).select(
         hour_of_day(ts).alias("hour_of_day"), day_of_week_sunday_first(ts).alias("day_of_week"), "click"
     )
     agg = rows.where(F.col("hour_of_day").isNotNull()).groupBy("hour_of_day", "day_of_week").agg(*_ctr_aggs())
@@ -68,23 +73,23 @@ def categorical_long(df: DataFrame, cols=CATEGORICAL_COLS, keep=("click",)) -> D
     return df.select(*keep, F.inline(pairs))
 
 
-def ctr_by_category_value(log: DataFrame) -> DataFrame:
+def ctr_by_category_value(log: DataFrame, latest: bool = False) -> DataFrame:
     """Click rate of every value of every categorical column (prepared text)."""
-    long = categorical_long(eligible_labelled(log))
+    long = categorical_long(eligible_labelled(log, latest))
     return _with_ctr(long.groupBy("column_name", "value").agg(*_ctr_aggs()))
 
 
-def ctr_by_device(log: DataFrame) -> DataFrame:
+def ctr_by_device(log: DataFrame, latest: bool = False) -> DataFrame:
     """impressions, clicks, ctr and share of eligible rows per device_id (null is a group)."""
-    per_device = eligible_labelled(log).groupBy("device_id").agg(*_ctr_aggs())
+    per_device = eligible_labelled(log, latest).groupBy("device_id").agg(*_ctr_aggs())
     total = per_device.agg(F.sum("impressions")).scalar()
     return _with_ctr(per_device).withColumn("share", F.col("impressions") / total)
 
 
-def top_sites_by_impressions(log: DataFrame, k: int = 20) -> DataFrame:
+def top_sites_by_impressions(log: DataFrame, k: int = 20, latest: bool = False) -> DataFrame:
     """The k sites with most impressions, ties by site_id, ranked 1..k."""
     per_site = (
-        eligible_labelled(log)
+        eligible_labelled(log, latest)
         .where(F.col("site_id").isNotNull())
         .groupBy("site_id")
         .agg(*_ctr_aggs())
@@ -94,9 +99,9 @@ def top_sites_by_impressions(log: DataFrame, k: int = 20) -> DataFrame:
     return _with_ctr(top).select(rank.cast("int").alias("rank"), "site_id", "impressions", "clicks", "ctr")
 
 
-def class_balance_by_day(log: DataFrame) -> DataFrame:
+def class_balance_by_day(log: DataFrame, latest: bool = False) -> DataFrame:
     """pos, neg and ratio per event date of the latest labelled row per id."""
-    rows = eligible_labelled(log).select(
+    rows = eligible_labelled(log, latest).select(
         F.to_date(parse_hour_stamp("hour")).alias("event_date"), "click"
     ).where(F.col("event_date").isNotNull())
     agg = rows.groupBy("event_date").agg(
@@ -175,9 +180,9 @@ def approx_frequent_devices(log: DataFrame, support: float = 0.01, slack: float
     ).select("device_id", "est_rows")
 
 
-def ctr_by_ad_size(log: DataFrame) -> DataFrame:
+def ctr_by_ad_size(log: DataFrame, latest: bool = False) -> DataFrame:
     """Click rate per ad size (C15 x C16) of the latest labelled row per id; null sizes are a group."""
-    per_size = eligible_labelled(log).groupBy("C15", "C16").agg(*_ctr_aggs())
+    per_size = eligible_labelled(log, latest).groupBy("C15", "C16").agg(*_ctr_aggs())
     return _with_ctr(per_size)
 
 

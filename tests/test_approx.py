@@ -61,3 +61,20 @@ def test_sampled_ctr_estimate_within_bound(log):
 
 def test_categorical_long_keeps_every_pair(log):
     assert categorical_long(log, keep=()).count() == 13 * log.count()
+
+
+def test_reports_on_a_one_row_per_id_table_skip_the_dedupe(spark, log, tmp_path):
+    from collections import Counter
+
+    from clickwise.operators.dedupe import dedupe_impressions
+
+    path = str(tmp_path / "latest")
+    dedupe_impressions(log).write.parquet(path)
+    deduped = spark.read.parquet(path)
+    for report in (ctr.ctr_by_event_hour, ctr.ctr_by_device, ctr.ctr_by_category_value, ctr.class_balance_by_day):
+        a = Counter(tuple(r) for r in report(log).collect())
+        b = Counter(tuple(r) for r in report(deduped, latest=True).collect())
+        assert a == b
+    ctr.ctr_by_event_hour(deduped, latest=True).createOrReplaceTempView("hourly_from_latest")
+    plan = "\n".join(r[0] for r in spark.sql("EXPLAIN SELECT * FROM hourly_from_latest").collect())
+    assert "WindowGroupLimit" not in plan and "HashAggregate" in plan
