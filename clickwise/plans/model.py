@@ -189,8 +189,10 @@ def fit_click_model(rows: DataFrame, settings: ModelSettings) -> FittedClickMode
     ratio = positive_weight(pos, neg)
     train = with_weights(rows.where(F.col("side") == "train"), ratio)
     features = feature_stages(settings)
+    # Staged rows are already prepared, so only the vector stages run here.
+    vectors = PipelineModel(stages=features.stages[1:])
     cols = [FEATURES_COL, "label"] + ([WEIGHT_COL] if settings.weighted else [])
-    instances = features.transform(train).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    instances = vectors.transform(train).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         regression = logistic_regression(settings).fit(instances)
     finally:
