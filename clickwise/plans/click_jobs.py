@@ -66,7 +66,8 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.training_scores(_training_run(spark, data_dir, DEFAULT_SETTINGS))
 
 
-def _model_for_scoring(spark: SparkSession, data_dir: str):
+def scoring_model(spark: SparkSession, data_dir: str):
+    """The default click model of a data folder: in memory, else saved, else trained now."""
     key = (spark.sparkContext.applicationId, data_dir, "log", DEFAULT_SETTINGS)
     if key in _RUNS:
         return _RUNS[key].model
@@ -79,7 +80,7 @@ def _model_for_scoring(spark: SparkSession, data_dir: str):
 
 def score_unscored_impressions(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Score every unscored impression with the click model; one header CSV per run folder."""
-    model = _model_for_scoring(spark, data_dir)
+    model = scoring_model(spark, data_dir)
     predictions, _ = jobs.score_and_write(
         model, unscored(spark, data_dir), f"{data_workspace(spark, data_dir)}/predictions", run_id
     )
