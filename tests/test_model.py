@@ -1,5 +1,7 @@
 """Weighted logistic model: closed form, one-class rejection, save/load, training-scoring agreement."""
 
+import math
+
 import pytest
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import functions as F
@@ -101,3 +103,11 @@ def test_weekday_convention_is_saved_with_the_model(spark, sf0001, tmp_path):
     monday = {(r["id"], r["ingest_ts"]): r["day_of_week"] for r in loaded.stages[0].transform(log).collect()}
     pairs = [(sunday[k], monday[k]) for k in sunday if sunday[k] is not None]
     assert pairs and all(m == (s + 5) % 7 + 1 for s, m in pairs)
+
+
+def test_probability_is_sigmoid_of_margin(small_run):
+    _, run = small_run
+    rows = run.scored_validation.select("probability_1", "margin").collect()
+    assert rows
+    for r in rows:
+        assert r["probability_1"] == pytest.approx(1.0 / (1.0 + math.exp(-r["margin"])), rel=1e-9, abs=1e-12)
