@@ -79,3 +79,23 @@ def test_upsert_rules(spark, tmp_path):
     assert not merge_batch(spark, target, spark.createDataFrame([("a", 0, t(9))], schema), "d2")
     got = {r["id"]: r["click"] for r in read_target(spark, target, schema).collect()}
     assert got == {"a": 1, "b": 0, "c": 1}
+
+
+def test_random_trials_stay_inside_the_space(spark):
+    from clickwise.operators.search import search_space_trials
+
+    space = spark.createDataFrame([
+        ("s", "n", "maxIter", "uniform", 10.4, 12.6, None, T0),
+        ("s", "n", "regParam", "uniform", 0.0, 0.5, None, T0),
+        ("s", "n", "hash_bins", "choice", None, None, [4096.0, 65536.0], T0),
+        ("s", "n", "seed", "constant", None, None, [7.0], T0),
+    ], "sweep_id string, sweep_name string, param string, distribution string, min_value double, "
+       "max_value double, choices array<double>, created_at timestamp_ntz")
+    rows = search_space_trials(space, 200, seed=3).collect()
+    assert len(rows) == 200
+    assert {r["maxIter"] for r in rows} == {11, 12}
+    assert all(0.0 <= r["regParam"] <= 0.5 for r in rows)
+    assert {r["hash_bins"] for r in rows} == {4096, 65536}
+    assert {r["seed"] for r in rows} == {7}
+    again = search_space_trials(space, 200, seed=3).collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, again))
