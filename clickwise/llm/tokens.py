@@ -15,7 +15,12 @@ from tokenizers import Tokenizer
 
 from clickwise.llm.arrays import text_bytes
 
-KNOWN_WORDS = 400_000  # distinct words an encoder remembers before it starts afresh
+KNOWN_WORDS = 800_000  # distinct words an encoder remembers before it starts afresh
+JOINED_WORDS = 100_000  # distinct words encoded at a time
+
+_BYTES = np.arange(256)
+_LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) & (_BYTES < 128)
+_STOP = np.isin(_BYTES, list(b",.;:!?)"))
 
 _encoders: dict[str, "TextEncoder"] = {}
 
@@ -67,18 +72,37 @@ class TextEncoder:
             self._forget()
         known = self._known
         fresh = [w for w in words if w not in known]
-        if fresh:
-            ids = [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch(fresh, add_special_tokens=False)]
-            sizes = np.array([len(x) for x in ids], np.int64)
-            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
-            self._sizes = np.concatenate([self._sizes, sizes])
-            self._ids = np.concatenate([self._ids, *ids])
-            known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
+        joinable = [w for w in fresh if w[0] in " \n" and "!" <= w[-1] <= "~"]
+        for at in range(0, len(joinable), JOINED_WORDS):
+            self._learn(joinable[at : at + JOINED_WORDS], *self._encode_joined(joinable[at : at + JOINED_WORDS]))
+        rest = [w for w in fresh if w not in known]
+        own = self._tokenizer.encode_batch(rest, add_special_tokens=False)
+        self._learn(rest, [i for e in own for i in e.ids], [len(e.ids) for e in own])
         return np.array([known[w] for w in words], np.int64)
 
+    def _encode_joined(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """Encode words as texts of many words, and find by their offsets which tokens belong to which."""
+        ids: list[int] = []
+        sizes = []
+        groups = [words[i : i + 50] for i in range(0, len(words), 50)]
+        for group, encoded in zip(groups, self._tokenizer.encode_batch(["".join(g) for g in groups], add_special_tokens=False)):
+            ids += encoded.ids
+            ends = np.cumsum([len(w) for w in group])
+            owner = np.searchsorted(ends, [end for _, end in encoded.offsets])
+            sizes.append(np.bincount(owner, minlength=len(group)))
+        return ids, np.concatenate(sizes)
+
+    def _learn(self, words: list[str], new_ids: list[int], new_sizes: list[int] | np.ndarray) -> None:
+        ids, sizes = np.array(new_ids, np.uint32), np.array(new_sizes, np.int64)
+        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
+        self._sizes = np.concatenate([self._sizes, sizes])
+        self._ids = np.concatenate([self._ids, ids])
+        self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
+
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where to cut: at texts, and before a space or line break that follows a plain character.
+    """Where to cut: at texts, before a space or line break that follows a plain character,
+    and before a comma, full stop or the like that follows a letter A to Z.
 
     Behind a character that may itself be white space (beyond ASCII, such as a
     no-break space) there is no cut, as tokenizers treat a run of white space
@@ -90,6 +114,6 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         plain = (before > 32) & (before < 127)
         second = (before[1:] >= 128) & (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
         plain[1:] |= second
-        cut[1:-1] = plain & ((data[1:] == 32) | (data[1:] == 10))
+        cut[1:-1] = plain & ((data[1:] == 32) | (data[1:] == 10)) | _LETTER[before] & _STOP[data[1:]]
     cut[offsets] = True
     return np.flatnonzero(cut).astype(np.int64)
