@@ -21,7 +21,6 @@ from clickwise.llm.staging import staged
 from clickwise.session import table_path
 
 COMMON_WORDS = 200_000  # words with at least this fraction of all tokens are sent to every executor
-KNOWN_WORDS = 500_000  # distinct words a worker remembers before it starts afresh
 WORD_MARK = "▁"
 END_KEY = 0  # stands for the end of a text among word hashes
 
@@ -31,28 +30,39 @@ class SubwordLattice:
 
     def __init__(self, pieces: dict[str, float], end: float) -> None:
         """``pieces`` maps each piece to its log-probability; single bytes are written ``<0x41>``."""
-        self.pieces, self.end = pieces, end
-        self.longest = max(map(len, pieces), default=1)
+        self.end = end
         self.bytes = [pieces.get(f"<0x{b:02X}>", -30.0) for b in range(256)]
+        self.scores: dict[str, float | None] = {p[:n]: None for p in pieces for n in range(1, len(p))} | pieces
 
     def log_probability(self, word: str) -> float:
         """Natural logarithm of the summed probability of every segmentation, by forward recursion."""
-        text = WORD_MARK + word
-        pieces, longest, exp, log1p = self.pieces, self.longest, math.exp, math.log1p
-        forward = [0.0] + [-math.inf] * len(text)
-        for start in range(len(text)):
+        text, scores, exp, log1p = WORD_MARK + word, self.scores, math.exp, math.log1p
+        size = len(text)
+        forward: list[float | None] = [0.0] + [None] * size
+        for start in range(size):
             here = forward[start]
-            for end in range(start + 1, min(len(text), start + longest) + 1):
-                piece = pieces.get(text[start:end])
-                if piece is None:
-                    if end > start + 1:
-                        continue
-                    piece = sum(self.bytes[b] for b in text[start].encode())
-                new, old = here + piece, forward[end]
-                forward[end] = new + log1p(exp(old - new)) if new > old else old + log1p(exp(new - old))
+            if scores.get(text[start]) is None:  # spell the character in bytes
+                forward[start + 1] = _either(forward[start + 1], here + sum(self.bytes[b] for b in text[start].encode()))
+            for end in range(start + 1, size + 1):
+                score = scores.get(text[start:end], 1.0)
+                if score is None:  # only longer pieces begin like this
+                    continue
+                if score > 0:  # none does
+                    break
+                new, old = here + score, forward[end]
+                if old is None:
+                    forward[end] = new
+                elif new > old:
+                    forward[end] = new + log1p(exp(old - new))
+                else:
+                    forward[end] = old + log1p(exp(new - old))
         return forward[-1]
 
 
+def _either(old: float | None, new: float) -> float:
+    return new if old is None else float(np.logaddexp(old, new))
+
+
 def vocabulary(model: bytes) -> tuple[SentencePieceProcessor, list[str]]:
     """A subword vocabulary and its pieces; its own ranks are no probabilities, so they aren't used."""
     processor = SentencePieceProcessor(model_proto=model)
@@ -67,46 +77,50 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return data, starts, ends, np.maximum(span_hashes(data, starts, ends), 1), np.searchsorted(starts, at)
 
 
-def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]:
-    run = data.tobytes()
-    return [run[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
-
+def word_table(documents: DataFrame, training: Column) -> DataFrame:
+    """Each distinct word by its hash: ``spelled``, ``total`` tokens in all texts and ``n`` in training texts.
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """Tokens of all texts by the hash of the word; each text also counts one end, under END_KEY."""
+    Each text also counts one end, under END_KEY.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            keys, n = np.unique(_words(batch)[3], return_counts=True)
-            keys, n = np.append(keys, np.uint64(END_KEY)), np.append(n, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def piece_counts(texts: DataFrame, model: bytes) -> DataFrame:
-    """How often each piece of the vocabulary stands in all texts, in its usual segmentation."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+            data, starts, ends, keys, bounds = _words(batch)
+            learned = batch.column("learned").to_numpy(zero_copy_only=False).astype(np.int64)
+            keys, first, code, total = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            n = np.bincount(code, np.repeat(learned, np.diff(bounds)), len(keys)).astype(np.int64)
+            run = data.tobytes()
+            spelled = [run[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+            columns = [
+                pa.array(np.append(keys, np.uint64(END_KEY)).view(np.int64)),
+                pa.array([*spelled, b""], pa.binary()).cast(pa.string()),
+                pa.array(np.append(total, batch.num_rows)),
+                pa.array(np.append(n, learned.sum())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "spelled", "total", "n"])
+
+    texts = documents.select("text", F.coalesce(training, F.lit(False)).alias("learned"))
+    found = texts.mapInArrow(count, "word long, spelled string, total long, n long")
+    return found.groupBy("word").agg(F.min("spelled").alias("spelled"), *(F.sum(c).alias(c) for c in ("total", "n")))
+
+
+def piece_counts(words: DataFrame, model: bytes) -> DataFrame:
+    """How often each piece of the vocabulary stands in the training texts, in its usual segmentation."""
+    shared = words.sparkSession.sparkContext.broadcast(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor, pieces = vocabulary(shared.value)
         total = np.zeros(len(pieces), np.int64)
-        known: dict[int, list[int]] = {}
-        for batch in slices(batches):
-            data, starts, ends, keys, _ = _words(batch)
-            keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            fresh = np.array([k not in known for k in keys.tolist()], bool)
-            new = _spelled(data, starts[first[fresh]], ends[first[fresh]])
-            known.update(zip(keys[fresh].tolist(), processor.encode(new, num_threads=1)))
-            split = [known[k] for k in keys.tolist()]
-            flat = np.fromiter((i for ids in split for i in ids), np.int64)
-            total += np.bincount(flat, np.repeat(n, [len(s) for s in split]), len(total)).astype(np.int64)
+        for batch in batches:
+            split = processor.encode(batch.column("spelled").to_pylist(), num_threads=1)
+            flat = np.array([i for ids in split for i in ids], np.int64)
+            n = np.repeat(batch.column("n").to_numpy(), [len(ids) for ids in split])
+            total += np.bincount(flat, n, len(total)).astype(np.int64)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "n"])
 
-    return texts.select("text").mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    learned = words.where((F.col("n") > 0) & (F.col("word") != END_KEY)).select("spelled", "n")
+    return learned.mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
 
 
 def fit_lattice(counts: dict[int, int], pieces: list[str], texts: int) -> SubwordLattice:
@@ -130,74 +144,71 @@ def score_documents(
       the token's count and V the number of distinct tokens;
     - ``score``, the log10 probability of the text, every segmentation counted.
 
-    Counts of words with at least one in ``common_words`` of all tokens, at most
-    ``common_words`` of them, go to every executor; rarer words meet their counts in
-    a join. Words are told apart by a 64-bit hash. A null or empty text is its end
-    alone; repeated texts get equal scores; ``doc_id`` must be unique.
+    Each distinct word is scored once, in a table of all words. Entries of words
+    that make up at least one in ``common_words`` of all tokens, so at most
+    ``common_words`` entries, go to every executor; texts meet those of rarer words
+    in a join. Words are told apart by a 64-bit hash. A null or empty text is its
+    end alone; repeated texts get equal scores; ``doc_id`` must be unique.
     """
     spark = documents.sparkSession
     with open(vocabulary_file, "rb") as f:
         model = f.read()
-    learned = documents.where(training)
-    counts = staged(word_counts(learned), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    texts = sum(r["n"] for r in counts.where(F.col("word") == END_KEY).collect())
-    pieces = {r["piece"]: r["n"] for r in piece_counts(learned, model).collect()}  # as many as the vocabulary has
-    lattice = fit_lattice(pieces, vocabulary(model)[1], texts)
-
-    frequent = F.col("n") * common_words >= tokens
-    common = np.array([tuple(r) for r in counts.where(frequent).collect()], np.int64).reshape(-1, 2)
-    common = common[np.argsort(common[:, 0])]
-    shared = spark.sparkContext.broadcast((lattice, common[:, 0].copy(), common[:, 1].copy()))
-
-    partial = "doc_id long, word long, times long, n_tokens long, n_known long, gain double, score double"
-    names = [c.split()[0] for c in partial.split(", ")]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, words, n = shared.value
-        known: dict[int, float] = {}
+    words = staged(word_table(documents, training), "words")
+    sums = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "n")), F.count_if(F.col("n") > 0))
+    all_tokens, tokens, distinct = sums.first()
+    texts = sum(r["n"] for r in words.where(F.col("word") == END_KEY).collect())
+    pieces = {r["piece"]: r["n"] for r in piece_counts(words, model).collect()}  # as many as the vocabulary has
+    lattice = spark.sparkContext.broadcast(fit_lattice(pieces, vocabulary(model)[1], texts))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = lattice.value
+        for batch in batches:
+            keys, spelled = (batch.column(c).to_pylist() for c in ("word", "spelled"))
+            logs = [model.end if k == END_KEY else model.log_probability(w) for k, w in zip(keys, spelled)]
+            gain = np.log10(batch.column("n").to_numpy() + 1)
+            known = batch.column("n").to_numpy() > 0
+            columns = [batch.column("word"), batch.column("total"), *map(pa.array, (known, gain, np.array(logs) / math.log(10)))]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "total", "known", "gain", "score"])
+
+    entries = staged(words.mapInArrow(weigh, "word long, total long, known boolean, gain double, score double"), "word-scores")
+    frequent = F.col("total") * common_words >= all_tokens
+    common = entries.where(frequent).orderBy("word").toPandas()
+    shared = spark.sparkContext.broadcast([common[c].to_numpy() for c in ("word", "known", "gain", "score")])
+    names = ["doc_id", "word", "n_tokens", "n_known", "gain", "score"]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed, *values = shared.value
         for batch in slices(batches):
-            data, starts, ends, keys, bounds = _words(batch)
-            distinct, first, code = np.unique(keys, return_index=True, return_inverse=True)
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            fresh = np.array([k not in known for k in distinct.tolist()], bool)
-            spelled = _spelled(data, starts[first[fresh]], ends[first[fresh]])
-            known.update(zip(distinct[fresh].tolist(), map(lattice.log_probability, spelled)))
-            each = np.array([known[k] for k in distinct.tolist()], float)[code]
-
-            text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            end = np.full(batch.num_rows, END_KEY, np.int64)
-            token, owner = np.append(keys.view(np.int64), end), np.append(text_of, np.arange(batch.num_rows))
-            at = np.minimum(np.searchsorted(words, token), max(len(words) - 1, 0))
-            found = words[at] == token if len(words) else np.zeros(len(token), bool)
-            count = np.where(found, n[at], 0) if len(words) else np.zeros(len(token))
-            per_text = lambda values: np.bincount(owner, values, batch.num_rows)
-            scores = np.bincount(text_of, each, batch.num_rows) + lattice.end
-            doc = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            none = pa.nulls(len(doc), pa.int64())
-            totals = [np.diff(bounds) + 1, per_text(found).astype(np.int64), per_text(np.log10(count + 1))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc), none, none, *map(pa.array, totals), pa.array(scores / math.log(10))], names
-            )
+            keys, bounds = _words(batch)[3:]
+            rows = np.arange(batch.num_rows)
+            owner = np.append(np.repeat(rows, np.diff(bounds)), rows)
+            token = np.append(keys.view(np.int64), np.full(len(rows), END_KEY))
+            at = np.minimum(np.searchsorted(listed, token), max(len(listed) - 1, 0))
+            found = listed[at] == token if len(listed) else np.zeros(len(token), bool)
+            known, gain, score = (np.bincount(owner[found], v[at[found]], len(rows)).astype(float) for v in values)
+            totals = [np.diff(bounds) + 1, known.astype(np.int64), gain, score]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.nulls(len(rows), pa.int64()), *map(pa.array, totals)], names)
+
             owner, token = owner[~found], token[~found]
             order = np.lexsort((token, owner))
             owner, token = owner[order], token[order]
-            first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (token[1:] != token[:-1]))[: len(token)])
-            times = np.diff(np.append(first, len(token)))
-            zero = np.zeros(len(first), np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (doc[owner[first]], token[first], times, zero, zero, zero * 0.0, zero * 0.0)], names
-            )
-
-    parts = staged(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, partial), "text-scores")
-    joined = parts.where(F.col("word").isNotNull()).join(counts.where(~frequent), "word")
-    rare = joined.select(
+            new = np.ones(len(token), bool)
+            new[1:] = (owner[1:] != owner[:-1]) | (token[1:] != token[:-1])
+            first = np.flatnonzero(new)
+            times = np.diff(np.append(first, len(token)))  # how often the text has the word, which is still to be scored
+            doc = batch.column("doc_id").take(pa.array(owner[first]))
+            none = np.zeros(len(first))
+            columns = [doc, pa.array(token[first]), pa.array(times), pa.array(none.astype(np.int64)), pa.array(none), pa.array(none)]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = "doc_id long, word long, n_tokens long, n_known long, gain double, score double"
+    parts = staged(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(add_up, schema), "text-scores")
+    rare = parts.where(F.col("word").isNotNull()).select("doc_id", "word", F.col("n_tokens").alias("times"))
+    rare = rare.join(entries.where(~frequent).drop("total"), "word").select(
         "doc_id",
         F.lit(0).cast("long").alias("n_tokens"),
-        F.col("times").alias("n_known"),
-        (F.col("times") * F.log10(F.col("n") + 1)).alias("gain"),
-        F.lit(0.0).alias("score"),
+        (F.col("times") * F.col("known").cast("long")).alias("n_known"),
+        *((F.col("times") * F.col(c)).alias(c) for c in ("gain", "score")),
     )
     whole = parts.where(F.col("word").isNull()).select(*rare.columns).unionByName(rare)
     sums = whole.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in rare.columns[1:]))
