@@ -17,6 +17,7 @@ from clickwise.session import table_path
 SHINGLE = 5  # words
 SIMILARITY = 0.8
 SKETCHES = 16  # a pair at the threshold agrees in none of them about once in ten million
+BROADCAST_IDS = 1_000_000  # ids sent to every executor instead of moving texts; more meet in a shuffle
 MINIMA = 2  # shingles in each sketch, in the order of the text
 
 _SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -84,28 +85,32 @@ def _sketched(documents: DataFrame) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum(some)]).astype(np.int32) * SKETCHES
             keys = order_sketches(shingles, np.append(bounds[:-1][some], bounds[-1])) if some.any() else np.zeros(0, np.uint64)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.reshape(-1).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copy"), lists], ["doc_id", "copy", "keys"])
+            columns = [batch.column("doc_id"), batch.column("copy"), lists, pa.array(np.diff(bounds))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "keys", "shingles"])
 
     text = F.coalesce("text", F.lit(""))
     chosen = documents.select(F.col("doc_id").cast("long"), F.md5(text).alias("copy"), text.alias("text"))
-    return chosen.mapInArrow(sketch, "doc_id long, copy string, keys array<long>")
+    return chosen.mapInArrow(sketch, "doc_id long, copy string, keys array<long>, shingles long")
 
 
 def candidate_pairs(sketches: DataFrame) -> DataFrame:
     """Pairs to compare: each document with four leaders of every bucket it is in.
 
-    ``sketches`` has doc_id and keys. Two leaders come first and last in one random
+    ``sketches`` has doc_id, keys and shingles, their number. Two leaders come first and last in one random
     order of all documents, so the buckets of a large group mostly agree on them;
     two more come first and last in an order of the bucket's own, so that members
     meet many others across buckets. Aggregation finds them: a bucket of any size
-    gives at most four pairs per member. ``shared`` counts how often a pair met.
+    gives at most four pairs per member. ``shared`` counts how often a pair met. Texts
+    whose numbers of shingles differ too much for the threshold are no pair.
     """
-    members = sketches.select("doc_id", F.explode("keys").alias("key"))
-    orders = [F.struct(F.xxhash64(*by).alias("rank"), "doc_id") for by in (["doc_id"], ["key", "doc_id"])]
+    members = sketches.select("doc_id", "shingles", F.explode("keys").alias("key"))
+    orders = [F.struct(F.xxhash64(*by).alias("rank"), "doc_id", "shingles") for by in (["doc_id"], ["key", "doc_id"])]
     ends = [end(order) for order in orders for end in (F.min, F.max)]
     buckets = members.groupBy("key").agg(F.array(*ends).alias("leaders"), F.count("*").alias("size")).where("size > 1")
-    met = members.join(buckets, "key").select("doc_id", F.explode("leaders.doc_id").alias("leader"))
-    return met.where("doc_id != leader").groupBy("doc_id", "leader").agg(F.count("*").alias("shared"))
+    met = members.join(buckets, "key").select("doc_id", "shingles", F.explode("leaders").alias("other"))
+    least, most = (f("shingles", "other.shingles") for f in (F.least, F.greatest))
+    met = met.where((F.col("doc_id") != F.col("other.doc_id")) & (least >= SIMILARITY * most)).select("doc_id", F.col("other.doc_id").alias("leader"))
+    return met.groupBy("doc_id", "leader").agg(F.count("*").alias("shared"))
 
 
 def aligned_share(a: np.ndarray, b: np.ndarray) -> float:
@@ -178,10 +183,12 @@ def group_near_copies(documents: DataFrame) -> DataFrame:
     each other; ``doc_id`` must be unique and not null; other columns are ignored.
     """
     sketches = staged(_sketched(documents), "sketches")
-    copies = sketches.groupBy("copy").agg(F.min("doc_id").alias("original"), F.min_by("keys", "doc_id").alias("keys"))
+    copies = sketches.groupBy("copy").agg(F.min("doc_id").alias("original"), F.min_by(F.struct("keys", "shingles"), "doc_id").alias("sketch"))
     copies = staged(copies, "originals")
-    pairs = staged(candidate_pairs(copies.select(F.col("original").alias("doc_id"), "keys")), "pairs")
-    involved = pairs.select("doc_id").union(pairs.select("leader")).distinct()
+    pairs = staged(candidate_pairs(copies.select(F.col("original").alias("doc_id"), "sketch.*")), "pairs")
+    involved = staged(pairs.select("doc_id").union(pairs.select("leader")).distinct(), "involved")
+    if involved.count() <= BROADCAST_IDS:
+        involved = F.broadcast(involved)
     texts = staged(documents.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id", "left_semi"), "texts")
 
     best = pairs.groupBy("doc_id").agg(F.max_by("leader", F.struct("shared", "leader")).alias("leader"))
