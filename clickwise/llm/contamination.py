@@ -72,33 +72,32 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     """
     items = benchmark.select("item_id", words(F.col("text")).alias("item_words")).where(F.size("item_words") > 0).distinct()
     items = staged(items, "benchmark-items")
-    worded = documents.select("doc_id", words(F.col("text")).alias("words"))
     wanted = staged(items.select(F.explode("item_words").alias("word")).distinct(), "benchmark-words")
-    tokens = worded.select(F.explode("words").alias("word"))
+    tokens = documents.select(F.explode(words(F.col("text"))).alias("word"))
     frequencies = tokens.join(wanted, "word", "left_semi").groupBy("word").agg(F.count("*").alias("n"))
     anchors = staged(item_anchors(items, frequencies, window), "benchmark-anchors")
 
-    places = worded.select("doc_id", "words", F.posexplode("words").alias("at", "word")).join(anchors, "word")
-    start = F.greatest(F.col("at") - F.size("before"), F.lit(0))
-    behind = F.reverse(F.slice("words", start + 1, F.col("at") - start))
-    ahead = F.slice("words", F.col("at") + 2, F.size("after"))
-    runs = places.select(
-        "doc_id", "item_id", "at", "needed", _run(F.col("before"), behind).alias("left"), _run(F.col("after"), ahead).alias("right")
-    ).where(F.col("left") + F.col("right") + 1 >= F.col("needed"))
-    covered = F.sequence(F.col("at") - F.col("left"), F.col("at") + F.col("right"))
-    hits = runs.groupBy("doc_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set(covered)))).cast("long").alias("n_hit"),
-        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"),
-    )
-    sizes = worded.select("doc_id", F.size("words").cast("long").alias("n_words"))
-    n_hit = F.coalesce("n_hit", F.lit(0))
-    return sizes.join(hits, "doc_id", "left").select(
+    places = documents.select("doc_id", F.posexplode(words(F.col("text"))).alias("at", "word")).join(anchors, "word")
+    places = places.groupBy("doc_id").agg(F.collect_list(F.struct("at", "item_id", "before", "after", "needed")).alias("places"))
+    found = documents.select("doc_id", "text").join(places, "doc_id", "left").select("doc_id", "places", words(F.col("text")).alias("words"))
+
+    def passage(place: Column) -> Column:
+        start = F.greatest(place["at"] - F.size(place["before"]), F.lit(0))
+        left = _run(place["before"], F.reverse(F.slice("words", start + 1, place["at"] - start)))
+        right = _run(place["after"], F.slice("words", place["at"] + 2, F.size(place["after"])))
+        whole = left + right + 1 >= place["needed"]
+        covered = F.sequence(place["at"] - left, place["at"] + right)
+        return F.when(whole, F.struct(place["item_id"].cast("string").alias("item_id"), covered.alias("covered")))
+
+    passages = F.filter(F.transform("places", passage), lambda p: p.isNotNull())
+    found = found.select("doc_id", F.size("words").cast("long").alias("n_words"), passages.alias("passages"))
+    counted = found.select(
         "doc_id",
         "n_words",
-        n_hit.alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-        ((n_hit > 0) & (SHARE * n_hit >= F.col("n_words"))).alias("contaminated"),
+        F.coalesce(F.size(F.array_distinct(F.flatten("passages.covered"))), F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce(F.array_sort(F.array_distinct("passages.item_id")), F.array().cast("array<string>")).alias("item_ids"),
     )
+    return counted.withColumn("contaminated", (F.col("n_hit") > 0) & (SHARE * F.col("n_hit") >= F.col("n_words")))
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
