@@ -96,14 +96,17 @@ def roc_auc(
     offsets = _bucket_offsets(counts, group_cols).select(*group_cols, "bucket", "neg_before")
     w = Window.partitionBy(*group_cols, "bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     within = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    scored = within.join(offsets, [*group_cols, "bucket"], "inner")
+    same = within["bucket"] == offsets["bucket"]
+    for c in group_cols:  # a null group is a group
+        same &= within[c].eqNullSafe(offsets[c])
+    scored = within.join(offsets, same).select(*(within[c] for c in within.columns), offsets["neg_before"])
     contrib = F.col("pos") * (
         F.col("neg_before") + F.col("neg_below") + F.lit(0.5) * F.col("neg")
     )
     per_group = scored.groupBy(*group_cols).agg(
         F.sum(contrib.cast("double")).alias("num"),
-        F.sum("pos").alias("positives"),
-        F.sum("neg").alias("negatives"),
+        F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
+        F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"),
     )
     return _finish(per_group, group_cols)
 

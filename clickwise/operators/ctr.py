@@ -186,17 +186,17 @@ def ctr_by_ad_size(log: DataFrame, latest: bool = False) -> DataFrame:
     return _with_ctr(per_size)
 
 
-# Share given to a value absent on one side, so the index stays finite.
-DRIFT_FLOOR = 1e-6
+# Count added to every value on both sides, so that the index stays finite at any table size.
+DRIFT_PRIOR = 0.5
 
 
-def category_drift(log: DataFrame, unscored: DataFrame, floor: float = DRIFT_FLOOR) -> DataFrame:
+def category_drift(log: DataFrame, unscored: DataFrame, prior: float = DRIFT_PRIOR) -> DataFrame:
     """Population stability index of each categorical column, log against rows to score.
 
     Per column: values, distinct prepared values on either side, and
     psi = sum over values of (q - p) * ln(q / p), with p and q the value's
-    share of the log's and of the scoring rows (shares below ``floor`` are
-    raised to it). Each row contributes one value per column, so the shares
+    share of the log's and of the scoring rows, (count + prior) / (rows +
+    prior * values). Each row contributes one value per column, so the shares
     divide by the tables' row counts (scalar subqueries); values are counted
     with partial aggregation and joined as (column, value) pairs.
     """
@@ -205,8 +205,9 @@ def category_drift(log: DataFrame, unscored: DataFrame, floor: float = DRIFT_FLO
     a = categorical_long(log, keep=()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_a"))
     b = categorical_long(unscored, keep=()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_b"))
     both = a.join(b, ["column_name", "value"], "full")
-    p = F.greatest(F.coalesce(F.col("_a"), F.lit(0)) / n_log, F.lit(floor))
-    q = F.greatest(F.coalesce(F.col("_b"), F.lit(0)) / n_new, F.lit(floor))
+    both = both.join(both.groupBy("column_name").agg(F.count(F.lit(1)).alias("_k")), "column_name")
+    p = (F.coalesce(F.col("_a"), F.lit(0)) + prior) / (n_log + prior * F.col("_k"))
+    q = (F.coalesce(F.col("_b"), F.lit(0)) + prior) / (n_new + prior * F.col("_k"))
     return both.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("values"),
         F.sum((q - p) * F.log(q / p)).alias("psi"),

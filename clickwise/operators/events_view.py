@@ -30,7 +30,7 @@ def impressions_from_events(events: DataFrame) -> DataFrame:
         _txt(e).alias("id"),
         F.when(F.col("event_type").isNotNull(), F.when(F.col("event_type") == "click", 1).otherwise(0))
         .cast("int").alias("click"),
-        F.date_format(F.col("ts"), "yyMMddHH").alias("hour"),
+        F.regexp_replace(F.substring(F.col("ts").cast("string"), 3, 11), "[- ]", "").alias("hour"),
         _txt(F.lit(1000) + F.pmod(k, F.lit(7))).alias("C1"),
         _txt(F.pmod(k, F.lit(3))).alias("banner_pos"),
         F.concat(F.lit("s"), _txt(k)).alias("site_id"),

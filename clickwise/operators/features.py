@@ -24,7 +24,6 @@ from pyspark.ml.param.shared import HasInputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickwise.functions import categorical_text
 from clickwise.operators.prepare import complete_features, prepare_impressions
@@ -36,13 +35,6 @@ FEATURES_COL = "features"
 # Widths compared when choosing the number of hash bins.
 COLLISION_WIDTHS = (4096, 65536, 131072, 262144, 524288)
 
-_VECTOR_STORAGE = T.StructType([
-    T.StructField("type", T.ByteType()),
-    T.StructField("size", T.IntegerType()),
-    T.StructField("indices", T.ArrayType(T.IntegerType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-])
-
 
 def hasher(hash_bins: int = DEFAULT_HASH_BINS, cols: Sequence[str] = CATEGORICAL_COLS) -> FeatureHasher:
     """The categorical hasher stage; input columns must be prepared text."""
@@ -97,17 +89,12 @@ def compact_features(hash_bins: int) -> VectorWidth:
 def with_vector_entries(df: DataFrame, vector: str, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus size, slots and values of a vector column's nonzero entries.
 
-    The vector is parsed once in its own projection (Spark does not inline a
+    The vector is unwrapped once in its own projection (Spark does not inline a
     costly expression that is used several times), then read twice. Sparse
     vectors from the hasher and the assembler store nonzero entries only;
     dense ones are turned into (position, value) pairs filtered to nonzero.
     """
-    parsed = df.select(
-        *keep,
-        F.from_json(
-            F.to_json(F.struct(F.col(vector).alias("v"))), T.StructType([T.StructField("v", _VECTOR_STORAGE)])
-        )["v"].alias("_v"),
-    )
+    parsed = df.select(*keep, F.unwrap_udt(F.col(vector)).alias("_v"))
     v = F.col("_v")
     dense = v["type"] == 1
     positions = F.filter(F.sequence(F.lit(0), F.size(v["values"]) - 1), lambda i: v["values"][i] != 0)

@@ -4,10 +4,8 @@ Outputs (model, metrics, predictions, run log) live under the session's
 shared workspace (see ``clickwise.session.workspace``), one sub-folder per
 data folder, so jobs on different data never overwrite each other's model.
 
-Training is deterministic for a data folder and settings (keyed sampling and
-splitting, deterministic L-BFGS), so a fitted run is kept in memory for the
-session and later jobs with the same inputs reuse it instead of fitting the
-same model again; each job still performs its own saving and writing steps.
+Training always reads the tables as they are now. The saved model is the only
+one that scoring uses, also in a later session.
 """
 
 from __future__ import annotations
@@ -26,8 +24,6 @@ from clickwise.plans.run_reports import run_records, search_space
 from clickwise.session import table_path, workspace
 from clickwise.sources.runlog import path_exists
 
-_RUNS: dict[tuple, jobs.TrainingRun] = {}
-
 
 def data_workspace(spark: SparkSession, data_dir: str) -> str:
     """Workspace sub-folder of one data folder."""
@@ -40,15 +36,9 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def _training_run(spark: SparkSession, data_dir: str, settings: ModelSettings, source: str = "log") -> jobs.TrainingRun:
-    key = (spark.sparkContext.applicationId, data_dir, source, settings)
-    run = _RUNS.get(key)
-    if run is None:
-        df = impressions(spark, data_dir) if source == "log" else impressions_from_events(
-            spark.read.parquet(table_path(data_dir, "events"))
-        )
-        run = jobs.train(df, settings)
-        _RUNS[key] = run
-    return run
+    if source == "log":
+        return jobs.train(impressions(spark, data_dir), settings)
+    return jobs.train(impressions_from_events(spark.read.parquet(table_path(data_dir, "events"))), settings)
 
 
 def train_ctr_model(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -67,15 +57,11 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_model(spark: SparkSession, data_dir: str):
-    """The default click model of a data folder: in memory, else saved, else trained now."""
-    key = (spark.sparkContext.applicationId, data_dir, "log", DEFAULT_SETTINGS)
-    if key in _RUNS:
-        return _RUNS[key].model
+    """The click model saved last for a data folder; trained and saved now if there is none."""
     path = model_path(spark, data_dir)
-    if path_exists(spark, path):
-        return jobs.load_model(path)
-    train_ctr_model(spark, data_dir)
-    return _RUNS[key].model
+    if not path_exists(spark, path):
+        train_ctr_model(spark, data_dir)
+    return jobs.load_model(path)
 
 
 def score_unscored_impressions(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:

@@ -106,10 +106,11 @@ CATEGORY_DRIFT_SQL = f"""
 WITH a AS (SELECT column_name, value, count(*) AS na FROM ({_long_categoricals("ad_impressions")}) GROUP BY 1, 2),
 b AS (SELECT column_name, value, count(*) AS nb FROM ({_long_categoricals("unscored_impressions")}) GROUP BY 1, 2),
 j AS (SELECT coalesce(a.column_name, b.column_name) AS column_name,
-             greatest(coalesce(na, 0) / (SELECT count(*) FROM ad_impressions), 1e-6) AS p,
-             greatest(coalesce(nb, 0) / (SELECT count(*) FROM unscored_impressions), 1e-6) AS q
-      FROM a FULL OUTER JOIN b ON a.column_name = b.column_name AND a.value = b.value)
-SELECT column_name, count(*) AS "values", sum((q - p) * ln(q / p)) AS psi FROM j GROUP BY column_name
+             coalesce(na, 0) + 0.5 AS na, coalesce(nb, 0) + 0.5 AS nb
+      FROM a FULL OUTER JOIN b ON a.column_name = b.column_name AND a.value = b.value),
+s AS (SELECT column_name, na / ((SELECT count(*) FROM ad_impressions) + 0.5 * count(*) OVER (PARTITION BY column_name)) AS p,
+             nb / ((SELECT count(*) FROM unscored_impressions) + 0.5 * count(*) OVER (PARTITION BY column_name)) AS q FROM j)
+SELECT column_name, count(*) AS "values", sum((q - p) * ln(q / p)) AS psi FROM s GROUP BY column_name
 """
 
 

@@ -38,11 +38,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession) -> str:
-    """Root folder for models, run logs and outputs of this session's jobs."""
+    """Root folder for models, run logs and outputs, the same in every session with these settings."""
     root = spark.conf.get(_WORKSPACE_KEY, None)
     if root:
         return root
-    base = checkpoint_dir(spark)
+    own = checkpoint_dir(spark)  # Spark adds a folder per session to the one that is set
+    base = spark.conf.get(_CHECKPOINT_KEY, None) or own
     root = os.path.join(_strip_scheme(base), "clickwise-workspace") if base.startswith("file:") else f"{base.rstrip('/')}/clickwise-workspace"
     spark.conf.set(_WORKSPACE_KEY, root)
     return root
