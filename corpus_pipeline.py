@@ -44,7 +44,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold much of a benchmark item."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return _only(docs, find_contamination(docs, benchmark).where("not contaminated"))
+    # Written first: a filter pushed into the search would repeat the search for every condition.
+    return _only(docs, staged(find_contamination(docs, benchmark), "contamination").where("not contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
