@@ -7,7 +7,7 @@ Rules, checked in order, the first failure giving the reason:
 - ``null_numeric``: any of C14..C21 is null.
 
 The reason is one projection, so validation adds no shuffle; passing and
-failing rows are written from the same input in one job each.
+failing rows are written in one pass.
 """
 
 from __future__ import annotations
@@ -39,20 +39,12 @@ def quarantine_reasons(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", quarantine_reason())
 
 
-def split_quarantine(df: DataFrame, passed_path: str, quarantine_path: str) -> DataFrame:
-    """Write passing rows and quarantined rows (with reason); return counts per reason.
+def split_quarantine(df: DataFrame, folder: str) -> DataFrame:
+    """Write every row once, under its ``outcome``: ``passed`` or the first failed rule.
 
-    The checked rows are staged once so both outputs and the counts come
-    from the same pass over the input.
+    Returns the table read back. It is partitioned by outcome, so readers of the
+    passed or the quarantined rows skip the others' files.
     """
-    spark = df.sparkSession
-    checked = quarantine_reasons(df)
-    staging = f"{quarantine_path.rstrip('/')}_checked"
-    checked.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    staged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(passed_path)
-    staged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    counts = staged.groupBy(F.coalesce(F.col("reason"), F.lit("passed")).alias("outcome")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    return counts
+    checked = df.withColumn("outcome", F.coalesce(quarantine_reason(), F.lit("passed")))
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+    return df.sparkSession.read.schema(checked.schema).parquet(folder)

@@ -24,7 +24,9 @@ from clickwise.plans.model import (
     DEFAULT_SETTINGS,
     FittedClickModel,
     ModelSettings,
+    OneClassError,
     apply_model,
+    class_counts,
     fit_click_model,
     nonzero_coefficients,
     score_impressions,
@@ -33,9 +35,10 @@ from clickwise.plans.model import (
     validation_auc,
     with_weights,
 )
+from clickwise.sources.impressions import stage_impressions
 from clickwise.sources.runlog import append_run_metrics, path_exists
 from clickwise.sources.sinks import output_folder, read_csv_folder, write_csv
-from clickwise.spec import RUN_METRICS_SCHEMA, SETTING_NAMES
+from clickwise.spec import RUN_METRICS_SCHEMA, SETTING_NAMES, UNSCORED_SCHEMA
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("val_auc", T.DoubleType()),
@@ -169,6 +172,31 @@ def train_and_score(
     return predictions
 
 
+def train_and_score_csv(
+    spark: SparkSession,
+    labelled: str | None,
+    waiting: str | None,
+    out: str,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame | None:
+    """Stage raw CSV logs once, train on the labelled ones and score the ones that wait.
+
+    Without ``labelled``, the model saved under ``out`` scores; without
+    ``waiting``, nothing is scored. Staged tables, model, metrics and predictions
+    go under ``out``.
+    """
+    return train_and_score(
+        stage_impressions(spark, labelled, f"{out}/staged/labelled") if labelled else None,
+        stage_impressions(spark, waiting, f"{out}/staged/waiting", UNSCORED_SCHEMA) if waiting else None,
+        model_path=f"{out}/model",
+        metrics_path=f"{out}/metrics",
+        predictions_base=f"{out}/predictions",
+        do_train=labelled is not None,
+        do_score=waiting is not None,
+        settings=settings,
+    )
+
+
 def trial_run_id(sweep_id: str, seed: int, trial: int) -> str:
     """Stable 16-hex-digit run id of a sweep trial."""
     return hashlib.md5(f"{sweep_id}:{seed}:{trial}".encode()).hexdigest()[:16]
@@ -251,8 +279,13 @@ def hyperparameter_sweep(
     def run_one(plan):
         trial, config, rows = plan
         run_id = trial_run_id(sweep_id, seed, trial)
-        m = run_sweep_trial(impressions, unscored, run_id, config, run_log_path, predictions_base, rows=rows)
-        return trial, m.first()
+        try:
+            return trial, run_sweep_trial(
+                impressions, unscored, run_id, config, run_log_path, predictions_base, rows=rows
+            ).first()
+        except OneClassError:  # no model can be fitted to this sample; the other trials go on
+            pos, neg = class_counts(rows)
+            return trial, ModelSettings.for_trial(config).as_config() | {"val_auc": None, "train_pos": pos, "train_neg": neg}
 
     if parallelism > 1:
         with ThreadPoolExecutor(max_workers=int(parallelism)) as pool:

@@ -153,16 +153,17 @@ def dedupe_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_impressions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the log into passed and quarantined tables; return the quarantined rows.
+    """Split the log into passed and quarantined rows; return the quarantined ones.
 
     id, ingest_ts and reason of every row training cannot use, read back from
-    the quarantine table written under ``out_dir`` (a fresh workspace folder
-    by default), next to the passed rows and the counts per outcome.
+    the table written under ``out_dir`` (a fresh workspace folder by default),
+    next to the counts per outcome.
     """
     folder = out_dir or new_run_folder(spark, "quarantine")
-    counts = split_quarantine(impressions(spark, data_dir), f"{folder}/passed", f"{folder}/quarantine")
+    rows = split_quarantine(impressions(spark, data_dir), f"{folder}/rows")
+    counts = rows.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
     counts.write.mode("overwrite").parquet(f"{folder}/counts")
-    return spark.read.parquet(f"{folder}/quarantine").select("id", "ingest_ts", "reason")
+    return rows.where("outcome != 'passed'").select("id", "ingest_ts", F.col("outcome").alias("reason"))
 
 
 # Sampling, balance, evaluation.

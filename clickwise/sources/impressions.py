@@ -13,11 +13,16 @@ inference is offered only to reproduce how an untyped reader sees the files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickwise.operators.prepare import require_columns
-from clickwise.spec import IMPRESSION_SCHEMA, UNSCORED_SCHEMA
+from clickwise.operators.prepare import MissingColumnsError, require_columns
+from clickwise.spec import IMPRESSION_SCHEMA, REQUIRED_COLS, UNSCORED_SCHEMA
 
 # Text form of timestamps in CSV and JSON files: ISO, microseconds kept.
 TIMESTAMP_WRITE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -26,8 +31,8 @@ TIMESTAMP_READ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 def read_impressions(spark: SparkSession, path: str, schema: T.StructType = IMPRESSION_SCHEMA) -> DataFrame:
     """Parquet impressions read with the declared schema; required columns checked."""
-    df = spark.read.schema(schema).parquet(path)
-    return require_columns(df, table=path)
+    require_columns(spark.read.parquet(path), table=path)  # the declared schema would show absent columns as nulls
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_unscored(spark: SparkSession, path: str) -> DataFrame:
@@ -43,14 +48,37 @@ def csv_reader(spark: SparkSession):
     )
 
 
-def read_csv_declared(spark: SparkSession, path, schema: T.StructType = IMPRESSION_SCHEMA) -> DataFrame:
-    """Header CSV (plain or compressed) read with a declared schema.
-
-    ``path`` is one path or glob, or a list of them. Empty fields become
-    null. Values that do not fit their declared type become null rather than
-    failing the job (PERMISSIVE mode).
+def read_csv_declared(
+    spark: SparkSession, path, schema: T.StructType = IMPRESSION_SCHEMA, line_breaks: bool = True
+) -> DataFrame:
+    """Header CSV (plain or compressed) read with a declared schema, columns matched by name.
+
+    ``path`` is one path or glob, or a list of them; files may order their
+    columns differently. A file that lacks the label or a column that the model
+    needs is an error; other absent columns are null, and unknown ones are left
+    out. Empty fields become null, and so do values that do not fit their declared
+    type. Values may hold line breaks; ``line_breaks=False`` rules them out and
+    lets several tasks share one uncompressed file.
     """
-    return csv_reader(spark).schema(schema).csv(path)
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda f: tuple(spark.read.option("header", True).csv(f).columns), files))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        if header:  # an empty file has none
+            by_header.setdefault(header, []).append(file)
+    needed = [c for c in ("click", *REQUIRED_COLS) if c in schema.names]
+    missing = [c for c in needed if any(c not in header for header in by_header)]
+    if missing:
+        raise MissingColumnsError(str(path), missing)
+
+    def read(header: tuple[str, ...], group: list[str]) -> DataFrame:
+        found = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in header])
+        rows = csv_reader(spark).option("multiLine", line_breaks).schema(found).csv(group)
+        return rows.select(*(F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+    parts = [read(header, group) for header, group in by_header.items()]
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:

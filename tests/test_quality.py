@@ -6,13 +6,15 @@ from clickwise.operators.quality import quarantine_reasons, split_quarantine
 
 def test_split_accounts_for_every_row(spark, odd, tmp_path):
     log = spark.read.parquet(f"{odd}/ad_impressions.parquet")
-    counts = {r["outcome"]: r["rows"] for r in split_quarantine(log, str(tmp_path / "p"), str(tmp_path / "q")).collect()}
-    passed = spark.read.parquet(str(tmp_path / "p"))
-    quarantined = spark.read.parquet(str(tmp_path / "q"))
-    assert passed.count() + quarantined.count() == log.count()
-    assert counts["passed"] == passed.count()
-    assert sum(v for k, v in counts.items() if k != "passed") == quarantined.count()
+    table = split_quarantine(log, str(tmp_path / "rows"))
+    reasons = quarantine_reasons(log)
+    passed = table.where("outcome = 'passed'").drop("outcome")
     assert passed.columns == log.columns
+    assert passed.exceptAll(reasons.where("reason is null").drop("reason")).isEmpty()
+    assert table.count() == log.count()
+    counts = lambda rows, name: {r[name] or "passed": r["count"] for r in rows.groupBy(name).count().collect()}
+    assert counts(table, "outcome") == counts(reasons, "reason")
+    assert [p.name for p in tmp_path.iterdir()] == ["rows"]  # no copies stay behind
 
 
 def test_rules_apply_in_order(spark):

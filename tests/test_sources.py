@@ -3,8 +3,10 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from clickwise.operators.prepare import MissingColumnsError
 from clickwise.sources import impressions as src
 from clickwise.sources.sinks import read_csv_folder, write_csv
 
@@ -50,3 +52,23 @@ def test_empty_ordered_csv_keeps_header(spark, tmp_path):
     assert parts
     with open(parts[0]) as f:
         assert f.read().strip() == "rank,run_id"
+
+
+def test_csv_columns_are_matched_by_name(spark, sf0001, tmp_path):
+    # The device model below is made up for the test.
+    log = spark.read.parquet(f"{sf0001}/ad_impressions.parquet").withColumn("device_model", F.lit("two\nlines, quoted"))
+    src.write_impressions_csv(log.where("click = 1"), str(tmp_path / "csv" / "a"))
+    src.write_impressions_csv(log.where("click = 0").select(*reversed(log.columns)), str(tmp_path / "csv" / "b"))
+    back = src.read_csv_declared(spark, str(tmp_path / "csv" / "*"))
+    wanted = log.where("click in (0, 1)").select(*back.columns).replace("", None)
+    assert back.count() == wanted.count()
+    assert back.exceptAll(wanted).isEmpty()
+
+
+def test_absent_columns_stop_every_reader(spark, sf0001, tmp_path):
+    short = spark.read.parquet(f"{sf0001}/ad_impressions.parquet").drop("site_id", "C1")
+    short.write.parquet(str(tmp_path / "table"))
+    src.write_impressions_csv(short, str(tmp_path / "csv"))
+    for read, name in ((src.read_impressions, "table"), (src.read_csv_declared, "csv")):
+        with pytest.raises(MissingColumnsError, match="(?s)(C1.*site_id|site_id.*C1)"):
+            read(spark, str(tmp_path / name))

@@ -1,6 +1,6 @@
 """A small sweep: one row per trial, settings inside the space, exactly one best, trials logged."""
 
-from clickwise.plans import click_jobs
+from clickwise.plans import click_jobs, jobs
 from clickwise.sources.runlog import read_run_log
 
 
@@ -15,3 +15,12 @@ def test_sweep_rows_and_best(spark, sf0001):
         assert [r for r in rows if r["is_best"]][0]["trial"] == best["trial"]
     log = read_run_log(spark, f"{click_jobs.data_workspace(spark, data_dir)}/run-log").collect()
     assert len({r["run_id"] for r in log}) >= 3
+
+
+def test_one_class_trials_do_not_end_a_sweep(spark, sf0001, tmp_path):
+    log = spark.read.parquet(f"{sf0001}/ad_impressions.parquet").where("click = 0")
+    waiting = spark.read.parquet(f"{sf0001}/unscored_impressions.parquet")
+    space = click_jobs.search_space(spark, sf0001)
+    sweep = space.orderBy("sweep_id").first()["sweep_id"]
+    rows = jobs.hyperparameter_sweep(space, log, waiting, sweep, 2, str(tmp_path / "log"), str(tmp_path / "out")).collect()
+    assert [(r["val_auc"], r["train_pos"], r["is_best"]) for r in rows] == [(None, 0, False)] * 2
