@@ -96,17 +96,25 @@ def _sketched(documents: DataFrame) -> DataFrame:
 def candidate_pairs(sketches: DataFrame) -> DataFrame:
     """Pairs to compare: each document with four leaders of every bucket it is in.
 
-    ``sketches`` has doc_id, keys and shingles, their number. Two leaders come first and last in one random
-    order of all documents, so the buckets of a large group mostly agree on them;
-    two more come first and last in an order of the bucket's own, so that members
-    meet many others across buckets. Aggregation finds them: a bucket of any size
-    gives at most four pairs per member. ``shared`` counts how often a pair met. Texts
-    whose numbers of shingles differ too much for the threshold are no pair.
+    ``sketches`` has doc_id, keys and shingles, their number. The first leader has
+    the widest reach, that is, the most members over all its buckets: the original
+    whose copies changed in different places shares more buckets with them than they
+    do with each other. One more is first in a random order of all documents, so the
+    buckets of a large group mostly agree on both; two come first and last in an
+    order of the bucket's own, so that members meet many others across buckets.
+    Aggregation finds them: a bucket of any size gives at most four pairs per member.
+    ``shared`` counts how often a pair met. Texts whose numbers of shingles differ too
+    much for the threshold are no pair.
     """
-    members = sketches.select("doc_id", "shingles", F.explode("keys").alias("key"))
-    orders = [F.struct(F.xxhash64(*by).alias("rank"), "doc_id", "shingles") for by in (["doc_id"], ["key", "doc_id"])]
-    ends = [end(order) for order in orders for end in (F.min, F.max)]
-    buckets = members.groupBy("key").agg(F.array(*ends).alias("leaders"), F.count("*").alias("size")).where("size > 1")
+    keys = sketches.select("doc_id", F.explode("keys").alias("key"))
+    sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    reach = staged(keys.join(sizes, "key").groupBy("doc_id").agg(F.sum("size").alias("reach")), "reach")
+    members = sketches.join(reach, "doc_id").select("doc_id", "shingles", "reach", F.explode("keys").alias("key"))
+    order = lambda *by: F.struct(*by, "doc_id", "shingles")
+    every, own = F.xxhash64("doc_id"), F.xxhash64("key", "doc_id")
+    ends = [F.max(order("reach", every)), F.min(order(every)), F.min(order(own)), F.max(order(own))]
+    leaders = F.array(*[F.struct(end["doc_id"].alias("doc_id"), end["shingles"].alias("shingles")) for end in ends])
+    buckets = members.groupBy("key").agg(leaders.alias("leaders"), F.count("*").alias("size")).where("size > 1")
     met = members.join(buckets, "key").select("doc_id", "shingles", F.explode("leaders").alias("other"))
     least, most = (f("shingles", "other.shingles") for f in (F.least, F.greatest))
     met = met.where((F.col("doc_id") != F.col("other.doc_id")) & (least >= SIMILARITY * most)).select("doc_id", F.col("other.doc_id").alias("leader"))

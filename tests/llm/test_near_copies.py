@@ -74,6 +74,20 @@ def test_one_large_group_stays_whole(spark):
     assert set(classes(spark, texts)) == {0}
 
 
+def test_copies_close_to_their_original_only(spark):
+    draw = random.Random(5)
+    base = [f"w{draw.randrange(10**6)}" for _ in range(300)]
+    texts = []
+    for i in range(150):
+        own = list(base)
+        for place in draw.sample(range(5, 290, 6), 6):
+            own[place] = f"other{i}-{place}"
+        texts.append(" ".join(own))
+    texts[90] = " ".join(base)
+    assert len(set(plain_classes(texts[:90]))) > 45
+    assert set(classes(spark, texts)) == {0}
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["a b c"]])
 def test_small_tables(spark, texts):
     assert classes(spark, texts) == list(range(len(texts)))
