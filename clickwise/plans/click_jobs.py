@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from clickwise.operators.events_view import impressions_from_events
 from clickwise.operators.runs import latest_run_records
+from clickwise.operators.search import grid_search_trials
 from clickwise.plans import jobs
 from clickwise.plans.log_reports import impressions, unscored
 from clickwise.plans.model import DEFAULT_SETTINGS, ModelSettings
-from clickwise.plans.run_reports import run_records, search_space
-from clickwise.session import table_path, workspace
-from clickwise.sources.runlog import path_exists
+from clickwise.plans.run_reports import run_records, search_space, write_leaderboard
+from clickwise.session import new_run_folder, table_path, workspace
+from clickwise.sources.runlog import path_exists, read_logged_runs
+from clickwise.spec import SETTING_NAMES
 
 
 def data_workspace(spark: SparkSession, data_dir: str) -> str:
@@ -150,3 +152,28 @@ def hyperparameter_sweep(
         space, impressions(spark, data_dir), unscored(spark, data_dir), sweep_id, n_trials,
         f"{ws}/run-log", f"{ws}/predictions", seed, parallelism,
     )
+
+
+def run_grid_sweep(spark: SparkSession, data_dir: str, sweep_id: str | None = None, parallelism: int = 3) -> DataFrame:
+    """Run a sweep's whole grid in two sittings and rank its trials.
+
+    The second sitting finds the finished trials in the run log and runs the
+    rest. By default the sweep with the smallest grid is run.
+    """
+    space = search_space(spark, data_dir)
+    sizes = grid_search_trials(space).groupBy("sweep_id").count()
+    if sweep_id is not None:
+        sizes = sizes.where(F.col("sweep_id") == sweep_id)
+    sweep_id, size = sizes.orderBy("count", "sweep_id").first()
+    folder = new_run_folder(spark, "grid-sweep")
+    log = f"{folder}/run-log"
+    for most in (size // 2, None):
+        jobs.run_grid_sweep(
+            space, impressions(spark, data_dir), unscored(spark, data_dir), sweep_id,
+            log, f"{folder}/predictions", most, parallelism,
+        )
+    runs = read_logged_runs(spark, log)
+    board = write_leaderboard(runs, f"{folder}/leaderboard").select("rank", "run_id")
+    return board.join(latest_run_records(runs), "run_id").select(
+        "rank", "run_id", "sweep_id", *[F.col(f"config.{s}").alias(s) for s in SETTING_NAMES], "summary.*"
+    )

@@ -11,15 +11,17 @@ from __future__ import annotations
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickwise.operators.auc import roc_auc
 from clickwise.operators.prepare import require_columns
-from clickwise.operators.search import search_space_trials
+from clickwise.operators.runs import DEFAULT_TAG
+from clickwise.operators.search import resume_grid_sweep, search_space_trials
 from clickwise.plans.model import (
     DEFAULT_SETTINGS,
     FittedClickModel,
@@ -36,7 +38,7 @@ from clickwise.plans.model import (
     with_weights,
 )
 from clickwise.sources.impressions import stage_impressions
-from clickwise.sources.runlog import append_run_metrics, path_exists
+from clickwise.sources.runlog import append_run_record, path_exists, read_logged_runs
 from clickwise.sources.sinks import output_folder, read_csv_folder, write_csv
 from clickwise.spec import RUN_METRICS_SCHEMA, SETTING_NAMES, UNSCORED_SCHEMA
 
@@ -210,24 +212,77 @@ def run_sweep_trial(
     run_log_path: str,
     predictions_base: str,
     rows: DataFrame | None = None,
+    sweep_id: str | None = None,
 ) -> DataFrame:
-    """Resolve settings, train, evaluate, log metrics, write predictions under the run id.
+    """Resolve settings, train, evaluate, write predictions under the run id and log the run.
 
     Returns one row: run_id, val_auc, train_pos, train_neg and the six
-    resolved settings.
+    resolved settings. When the training side has one class there is no model:
+    the run is logged with a null val_auc and writes no predictions. The record is
+    appended last, so a finished run always has its predictions.
     """
     spark = impressions.sparkSession
+    started = datetime.now(timezone.utc).replace(tzinfo=None)
     settings = ModelSettings.for_trial(config)
-    run = train(impressions, settings, rows)
+    if rows is None:
+        rows = stage_labelled_rows(impressions, settings.sample_fraction, settings.seed, settings.week_start)
+    try:
+        run = train(impressions, settings, rows)
+        summary = (run.val_auc, run.fitted.train_pos, run.fitted.train_neg)
+        score_and_write(run.model, unscored, predictions_base, run_id)
+    except OneClassError:
+        summary = (None, *class_counts(rows))
     resolved = settings.as_config()
-    metrics = spark.createDataFrame(
-        [(run_id, run.val_auc, run.fitted.train_pos, run.fitted.train_neg,
-          *[resolved[s] for s in SETTING_NAMES])],
-        RUN_METRICS_SCHEMA,
-    )
-    append_run_metrics(metrics, run_log_path, run_id)
-    score_and_write(run.model, unscored, predictions_base, run_id)
-    return metrics
+    values = tuple(resolved[s] for s in SETTING_NAMES)
+    ended = datetime.now(timezone.utc).replace(tzinfo=None)
+    record = (run_id, sweep_id, f"trial-{run_id}", [DEFAULT_TAG], "finished", values, summary, started, ended)
+    append_run_record(spark, record, run_log_path)
+    return spark.createDataFrame([(run_id, *summary, *values)], RUN_METRICS_SCHEMA)
+
+
+def _run_trials(
+    impressions: DataFrame, unscored: DataFrame, sweep_id: str, trials: list[tuple[str, dict]],
+    run_log_path: str, predictions_base: str, parallelism: int,
+) -> list[Row]:
+    """Run (run id, settings) trials, several at once; those with the same sample share its staged rows."""
+    staged: dict[tuple, DataFrame] = {}
+    plans = []
+    for run_id, config in trials:
+        settings = ModelSettings.for_trial(config)
+        key = (settings.sample_fraction, settings.seed, settings.week_start)
+        if key not in staged:
+            staged[key] = stage_labelled_rows(impressions, *key)
+        plans.append((run_id, config, staged[key]))
+
+    def run_one(plan):
+        run_id, config, rows = plan
+        return run_sweep_trial(
+            impressions, unscored, run_id, config, run_log_path, predictions_base, rows, sweep_id
+        ).first()
+
+    with ThreadPoolExecutor(max_workers=max(1, int(parallelism))) as pool:
+        return list(pool.map(run_one, plans))
+
+
+def run_grid_sweep(
+    space: DataFrame, impressions: DataFrame, unscored: DataFrame, sweep_id: str,
+    run_log_path: str, predictions_base: str, max_trials: int | None = None, parallelism: int = 1,
+) -> int:
+    """Run the combinations of a sweep's grid that its run log does not show as finished.
+
+    After a stop, the same call goes on where the log ends. ``max_trials`` ends a
+    sitting early. Returns the number of trials run.
+    """
+    spark = impressions.sparkSession
+    own = space.where(F.col("sweep_id") == sweep_id)
+    todo = resume_grid_sweep(own, read_logged_runs(spark, run_log_path)).orderBy(*SETTING_NAMES)
+    if max_trials is not None:
+        todo = todo.limit(max_trials)
+    trials = []
+    for row in todo.collect():
+        config = {s: row[s] for s in SETTING_NAMES}
+        trials.append((hashlib.md5(f"{sweep_id}:{config}".encode()).hexdigest()[:16], config))
+    return len(_run_trials(impressions, unscored, sweep_id, trials, run_log_path, predictions_base, parallelism))
 
 
 SWEEP_RESULT_SCHEMA = T.StructType([
@@ -266,32 +321,9 @@ def hyperparameter_sweep(
     """
     spark = impressions.sparkSession
     drawn = search_space_trials(space, n_trials, seed, sweep_id).orderBy("trial").collect()
-    staged: dict[tuple, DataFrame] = {}
-    plans = []
-    for t in drawn:
-        config = {s: t[s] for s in SETTING_NAMES}
-        settings = ModelSettings.for_trial(config)
-        key = (settings.sample_fraction, settings.seed, settings.week_start)
-        if key not in staged:
-            staged[key] = stage_labelled_rows(impressions, settings.sample_fraction, settings.seed, settings.week_start)
-        plans.append((int(t["trial"]), config, staged[key]))
-
-    def run_one(plan):
-        trial, config, rows = plan
-        run_id = trial_run_id(sweep_id, seed, trial)
-        try:
-            return trial, run_sweep_trial(
-                impressions, unscored, run_id, config, run_log_path, predictions_base, rows=rows
-            ).first()
-        except OneClassError:  # no model can be fitted to this sample; the other trials go on
-            pos, neg = class_counts(rows)
-            return trial, ModelSettings.for_trial(config).as_config() | {"val_auc": None, "train_pos": pos, "train_neg": neg}
-
-    if parallelism > 1:
-        with ThreadPoolExecutor(max_workers=int(parallelism)) as pool:
-            results = list(pool.map(run_one, plans))
-    else:
-        results = [run_one(p) for p in plans]
+    trials = [(trial_run_id(sweep_id, seed, int(t["trial"])), {s: t[s] for s in SETTING_NAMES}) for t in drawn]
+    metrics = _run_trials(impressions, unscored, sweep_id, trials, run_log_path, predictions_base, parallelism)
+    results = [(int(t["trial"]), m) for t, m in zip(drawn, metrics)]
     scored = [(trial, m["val_auc"]) for trial, m in results if m["val_auc"] is not None]
     best = min(scored, key=lambda p: (-p[1], p[0]))[0] if scored else None
     rows = [

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickwise.operators import runs as R
 from clickwise.operators import search as S
 from clickwise.session import table_path, workspace
+from clickwise.sources.runlog import read_logged_runs
 from clickwise.sources.sinks import output_folder, read_csv_folder, write_csv
 from clickwise.spec import RUN_RECORD_SCHEMA
 
@@ -20,8 +21,10 @@ RUNS = "sweep_runs"
 SPACE = "sweep_space"
 
 
-def run_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(RUN_RECORD_SCHEMA).parquet(table_path(data_dir, RUNS))
+def run_records(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
+    """The synced run records and, if named, those of a run log that sweeps wrote."""
+    synced = spark.read.schema(RUN_RECORD_SCHEMA).parquet(table_path(data_dir, RUNS))
+    return synced if run_log is None else synced.unionByName(read_logged_runs(spark, run_log))
 
 
 def search_space(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +48,17 @@ def resolve_trial_config(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_leaderboard(
-    spark: SparkSession, data_dir: str, tag: str | None = R.DEFAULT_TAG, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, tag: str | None = R.DEFAULT_TAG, out_dir: str | None = None,
+    run_log: str | None = None,
 ) -> DataFrame:
     """Rank tagged runs, write the leaderboard as one ordered header CSV, read it back."""
-    board = R.leaderboard(run_records(spark, data_dir), tag)
-    folder = output_folder(out_dir or f"{workspace(spark)}/leaderboard", None)
+    return write_leaderboard(run_records(spark, data_dir, run_log), out_dir or f"{workspace(spark)}/leaderboard", tag)
+
+
+def write_leaderboard(runs: DataFrame, out_dir: str, tag: str | None = R.DEFAULT_TAG) -> DataFrame:
+    spark = runs.sparkSession
+    board = R.leaderboard(runs, tag)
+    folder = output_folder(out_dir, None)
     write_csv(board, folder, order=[F.col("rank")])
     return read_csv_folder(spark, folder, R.LEADERBOARD_SCHEMA)
 
@@ -62,8 +71,8 @@ def best_trial_per_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.best_trial_per_sweep(run_records(spark, data_dir), search_space(spark, data_dir))
 
 
-def sweep_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.sweep_progress(run_records(spark, data_dir), search_space(spark, data_dir))
+def sweep_progress(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
+    return R.sweep_progress(run_records(spark, data_dir, run_log), search_space(spark, data_dir))
 
 
 def param_effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +87,5 @@ def grid_search_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.grid_search_trials(search_space(spark, data_dir))
 
 
-def resume_grid_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.resume_grid_sweep(search_space(spark, data_dir), run_records(spark, data_dir))
+def resume_grid_sweep(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
+    return S.resume_grid_sweep(search_space(spark, data_dir), run_records(spark, data_dir, run_log))

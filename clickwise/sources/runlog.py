@@ -10,6 +10,8 @@ the Parquet writer adds at job commit; readers skip other folders.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,6 +91,16 @@ def read_run_log(spark: SparkSession, log_path: str) -> DataFrame:
     return read_batches(spark, log_path, RUN_METRICS_SCHEMA)
 
 
+def append_run_record(spark: SparkSession, record: tuple, log_path: str) -> None:
+    """Append one full run record; a run that is repeated gets a later record, not a new value in the old one."""
+    append_batch(spark.createDataFrame([record], RUN_RECORD_SCHEMA), log_path, uuid.uuid4().hex)
+
+
+def read_logged_runs(spark: SparkSession, log_path: str) -> DataFrame:
+    """Every full run record of a log written by ``append_run_record``."""
+    return read_batches(spark, log_path, RUN_RECORD_SCHEMA)
+
+
 def write_run_records_json(runs: DataFrame, path: str) -> None:
     """Write run records as JSON lines (timestamps with microseconds, NaN kept)."""
     runs.write.mode("overwrite").option("timestampNTZFormat", TIMESTAMP_WRITE_FORMAT).json(path)
