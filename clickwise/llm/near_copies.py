@@ -19,6 +19,8 @@ SIMILARITY = 0.8
 SKETCHES = 16  # a pair at the threshold agrees in none of them about once in ten million
 BROADCAST_IDS = 1_000_000  # ids sent to every executor instead of moving texts; more meet in a shuffle
 MINIMA = 2  # shingles in each sketch, in the order of the text
+PARITY_WORDS = 16  # of 64 bits each
+BLOCK = 1000  # members of a bucket that one group of rows compares with the others
 
 _SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -75,8 +77,20 @@ def order_sketches(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return keys
 
 
+def parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Bits of each text: whether an odd number of its shingles falls on the bit.
+
+    Shingles that two texts share cancel out, so their bits differ in at most as
+    many places as their shingles do.
+    """
+    bits = np.zeros((len(bounds) - 1) * PARITY_WORDS, np.uint64)
+    word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * PARITY_WORDS + (shingles >> np.uint64(60)).astype(np.int64)
+    np.bitwise_xor.at(bits, word, np.uint64(1) << (shingles >> np.uint64(54) & np.uint64(63)))
+    return bits
+
+
 def _sketched(documents: DataFrame) -> DataFrame:
-    """Sketch keys of each document and a fingerprint that only exact copies share."""
+    """Sketch keys and parities of each document and a fingerprint that only exact copies share."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -85,19 +99,28 @@ def _sketched(documents: DataFrame) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum(some)]).astype(np.int32) * SKETCHES
             keys = order_sketches(shingles, np.append(bounds[:-1][some], bounds[-1])) if some.any() else np.zeros(0, np.uint64)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.reshape(-1).view(np.int64)))
-            columns = [batch.column("doc_id"), batch.column("copy"), lists, pa.array(np.diff(bounds))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "keys", "shingles"])
+            places = pa.array(np.arange(len(bounds)) * PARITY_WORDS, pa.int32())
+            bits = pa.ListArray.from_arrays(places, pa.array(parities(shingles, bounds).view(np.int64)))
+            columns = [batch.column("doc_id"), batch.column("copy"), lists, pa.array(np.diff(bounds)), bits]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "keys", "shingles", "bits"])
 
     text = F.coalesce("text", F.lit(""))
     chosen = documents.select(F.col("doc_id").cast("long"), F.md5(text).alias("copy"), text.alias("text"))
-    return chosen.mapInArrow(sketch, "doc_id long, copy string, keys array<long>, shingles long")
+    return chosen.mapInArrow(sketch, "doc_id long, copy string, keys array<long>, shingles long, bits array<long>")
+
+
+def bucket_reach(sketches: DataFrame) -> DataFrame:
+    """Documents that share a bucket, with the number of members over all their buckets."""
+    keys = sketches.select("doc_id", F.explode("keys").alias("key"))
+    sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    return keys.join(sizes, "key").groupBy("doc_id").agg(F.sum("size").alias("reach"))
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs to compare: each document with four leaders of every bucket it is in.
+def candidate_pairs(sketches: DataFrame, reach: DataFrame) -> DataFrame:
+    """Pairs to compare first: each document with four leaders of every bucket it is in.
 
     ``sketches`` has doc_id, keys and shingles, their number. The first leader has
-    the widest reach, that is, the most members over all its buckets: the original
+    the widest ``reach``, see :func:`bucket_reach`: the original
     whose copies changed in different places shares more buckets with them than they
     do with each other. One more is first in a random order of all documents, so the
     buckets of a large group mostly agree on both; two come first and last in an
@@ -106,9 +129,6 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     ``shared`` counts how often a pair met. Texts whose numbers of shingles differ too
     much for the threshold are no pair.
     """
-    keys = sketches.select("doc_id", F.explode("keys").alias("key"))
-    sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    reach = staged(keys.join(sizes, "key").groupBy("doc_id").agg(F.sum("size").alias("reach")), "reach")
     members = sketches.join(reach, "doc_id").select("doc_id", "shingles", "reach", F.explode("keys").alias("key"))
     order = lambda *by: F.struct(*by, "doc_id", "shingles")
     every, own = F.xxhash64("doc_id"), F.xxhash64("key", "doc_id")
@@ -121,6 +141,37 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     return met.groupBy("doc_id", "leader").agg(F.count("*").alias("shared"))
 
 
+def remaining_pairs(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs of a bucket that are in different classes and may be close enough.
+
+    ``sketches`` has doc_id, keys, shingles and bits; ``classes`` the class of each
+    linked document. Two texts at the threshold differ in at most a ninth of their
+    shingles together, and their parities in no more places, so no such pair is lost.
+    Every pair between classes has a member outside the bucket's largest class; only
+    these members are compared with all, in blocks, so a large class costs no pairs
+    of its own and a large bucket is spread over many tasks.
+    """
+    classed = sketches.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    classed = staged(classed.select("doc_id", "class_id", "shingles", "bits", "keys"), "classed")
+    keys = classed.select("class_id", F.explode("keys").alias("key"))
+    sizes = keys.groupBy("key", "class_id").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("key").agg(
+        F.max_by("class_id", F.struct("size", "class_id")).alias("main"), F.sum("size").alias("members"), F.max("size").alias("most")
+    ).where("members > 2 and members > most")  # leaders have met all of a pair
+    mixed = staged(mixed.select("key", "main", F.ceil((F.col("members") - F.col("most")) / BLOCK).cast("int").alias("blocks")), "mixed-buckets")
+    bits = [F.col("bits")[i].alias(f"b{i}") for i in range(PARITY_WORDS)]
+    members = classed.select("doc_id", "class_id", "shingles", *bits, F.explode("keys").alias("key")).join(mixed, "key")
+    every = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("a")
+    others = members.where("class_id != main").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).alias("b")
+    a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+    once = (a("class_id") == a("main")) | (a("doc_id") < b("doc_id"))
+    sized = F.least(a("shingles"), b("shingles")) >= SIMILARITY * F.greatest(a("shingles"), b("shingles"))
+    apart = sum((F.bit_count(a(f"b{i}").bitwiseXOR(b(f"b{i}"))) for i in range(1, PARITY_WORDS)), F.bit_count(a("b0").bitwiseXOR(b("b0"))))
+    close = apart <= (1 - SIMILARITY) / (1 + SIMILARITY) * (a("shingles") + b("shingles")) + 1e-6
+    met = every.join(others, (a("key") == b("key")) & (a("block") == b("block")) & (a("class_id") != b("class_id")) & once & sized & close)
+    return met.select(F.least(a("doc_id"), b("doc_id")).alias("doc_id"), F.greatest(a("doc_id"), b("doc_id")).alias("leader")).distinct()
+
+
 def aligned_share(a: np.ndarray, b: np.ndarray) -> float:
     """Share of shingles that two texts have in common, in the same order.
 
@@ -186,15 +237,18 @@ def group_near_copies(documents: DataFrame) -> DataFrame:
     Two texts are near copies if, in order, they share at least 0.8 of their
     five-word shingles. Exact copies are one text from the start. Candidates come
     from Order MinHash; each text is first compared with the leader it met most
-    often, and then with every other leader that is not yet in its class, so no
-    candidate link between classes is left out. Null and empty texts are copies of
+    often, then with every other leader that is not yet in its class, and last with
+    all others of its buckets in another class, so no candidate link between classes
+    is left out. Null and empty texts are copies of
     each other; ``doc_id`` must be unique and not null; other columns are ignored.
     """
     sketches = staged(_sketched(documents), "sketches")
-    copies = sketches.groupBy("copy").agg(F.min("doc_id").alias("original"), F.min_by(F.struct("keys", "shingles"), "doc_id").alias("sketch"))
+    copies = sketches.groupBy("copy").agg(F.min("doc_id").alias("original"), F.min_by(F.struct("keys", "shingles", "bits"), "doc_id").alias("sketch"))
     copies = staged(copies, "originals")
-    pairs = staged(candidate_pairs(copies.select(F.col("original").alias("doc_id"), "sketch.*")), "pairs")
-    involved = staged(pairs.select("doc_id").union(pairs.select("leader")).distinct(), "involved")
+    originals = copies.select(F.col("original").alias("doc_id"), "sketch.*")
+    reach = staged(bucket_reach(originals), "reach")
+    pairs = staged(candidate_pairs(originals, reach), "pairs")
+    involved = reach.select("doc_id")
     if involved.count() <= BROADCAST_IDS:
         involved = F.broadcast(involved)
     texts = staged(documents.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id", "left_semi"), "texts")
@@ -206,8 +260,14 @@ def group_near_copies(documents: DataFrame) -> DataFrame:
     open_pairs = pairs.join(own("doc_id"), "doc_id", "left").join(own("leader"), "leader", "left")
     open_pairs = open_pairs.where(F.coalesce("doc_id_class", "doc_id") != F.coalesce("leader_class", "leader"))
     more = staged(_verified(open_pairs.join(best, ["doc_id", "leader"], "left_anti"), texts), "second-links")
+    links = links.unionByName(more)
     if not more.isEmpty():
-        classes = connected(links.unionByName(more))
+        classes = connected(links)
+    met = pairs.select(F.least("doc_id", "leader").alias("doc_id"), F.greatest("doc_id", "leader").alias("leader"))
+    rest = remaining_pairs(originals.join(reach, "doc_id", "left_semi"), classes).join(met, ["doc_id", "leader"], "left_anti")
+    last = staged(_verified(rest, texts), "last-links")
+    if not last.isEmpty():
+        classes = connected(links.unionByName(last))
 
     named = copies.join(classes.withColumnRenamed("doc_id", "original"), "original", "left")
     named = named.select("copy", F.coalesce("class_id", "original").alias("class_id"))

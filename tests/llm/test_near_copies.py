@@ -88,6 +88,29 @@ def test_copies_close_to_their_original_only(spark):
     assert set(classes(spark, texts)) == {0}
 
 
+def test_close_pairs_among_many_texts_of_one_template(spark):
+    """All texts share a template and are too far apart; some have one close partner."""
+    draw = random.Random(6)
+    base = [f"w{draw.randrange(10**6)}" for _ in range(300)]
+
+    def changed(text, places, name):
+        return [f"{name}-{i}" if i in places else w for i, w in enumerate(text)]
+
+    texts, slots = [], range(5, 295, 6)
+    for i in range(1200):
+        texts.append(changed(base, draw.sample(slots, 8), f"own{i}"))
+    for i in range(200):
+        texts.append(changed(texts[i], draw.sample(slots, 5), f"pair{i}"))
+    texts = [" ".join(t) for t in texts]
+    sets = [shingles(t) for t in texts]
+    near = lambda i, j: len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])
+    close = [i for i in range(200) if near(i, 1200 + i)]
+    assert len(close) > 150
+    found = classes(spark, texts)
+    assert all(found[i] == found[1200 + i] for i in close)
+    assert len(set(found)) > 1000
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["a b c"]])
 def test_small_tables(spark, texts):
     assert classes(spark, texts) == list(range(len(texts)))
