@@ -20,7 +20,7 @@ ABSORBED = 50  # percent of a phrase's occurrences that lie in one longer phrase
 TOP = 2000  # phrases of each language
 TILE = 256  # word ranks on each side of a tile
 DENSE = TILE * TILE // 8  # pairs from which a tile is counted cell by cell
-PHRASE_BYTES = 16 << 20  # text counted at a time
+PHRASE_BYTES = 8 << 20  # text counted at a time
 FILTER_BITS = 27  # 16 MB; known phrases are marked here, whatever their number
 NO_LANGUAGE = "und"
 
@@ -29,12 +29,29 @@ _BREAK = np.isin(_BYTES, list(b".,;:!?\n\x0b\x0c\r"))
 _WORD = ~_BREAK & (_BYTES != 32) & (_BYTES != 9)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct key and how often it occurs; keys in a small range are counted directly."""
+    if not len(keys):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if keys.max() < 8 * len(keys):
+        counts = np.bincount(keys)
+        place = np.zeros(len(counts), np.int64)
+        place[keys] = np.arange(len(keys))
+        return place[counts > 0], counts[counts > 0]
+    order = np.argsort(keys)
+    ordered = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return order[first], np.diff(first, append=len(keys))
+
+
 def ranked(keys: np.ndarray) -> np.ndarray:
     """Each key's rank by frequency, from 0."""
-    _, ids, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    if len(keys) and keys.max() >= 8 * len(keys):
+        keys = np.unique(keys, return_inverse=True)[1]
+    counts = np.bincount(keys)
     ranks = np.empty(len(counts), np.int64)
-    ranks[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
-    return ranks[ids]
+    ranks[np.argsort(-counts)] = np.arange(len(counts))
+    return ranks[keys]
 
 
 def tile_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,36 +61,37 @@ def tile_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     few tiles hold most pairs: those are counted directly, one cell per pair. What
     stands in other tiles is sorted and counted as runs.
     """
-    if not len(left):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    across = int(right.max()) // TILE + 1
-    tile = left // TILE * across + right // TILE
-    tiles, sizes = np.unique(tile, return_counts=True)
-    places, counts, rest = [], [], np.arange(len(left))
-    for dense in tiles[sizes >= DENSE]:
+    width = int(right.max(initial=0)) + 1
+    tile = left // TILE * (width // TILE + 1) + right // TILE
+    at, sizes = distinct(tile)
+    rest = np.arange(len(left))
+    found = []
+    for dense in tile[at[sizes >= DENSE]]:
         inside = tile[rest] == dense
-        at, rest = rest[inside], rest[~inside]
-        cell = left[at] % TILE * TILE + right[at] % TILE
-        found = np.bincount(cell, minlength=TILE * TILE)
-        place = np.zeros(TILE * TILE, np.int64)
-        place[cell] = at
-        places.append(place[found > 0])
-        counts.append(found[found > 0])
-    _, at, found = np.unique(left[rest] * (int(right.max()) + 1) + right[rest], return_index=True, return_counts=True)
-    return np.concatenate([*places, rest[at]]), np.concatenate([*counts, found])
-
-
-def _bit(places: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        own, rest = rest[inside], rest[~inside]
+        place, counts = distinct(left[own] % TILE * TILE + right[own] % TILE)
+        found.append((own[place], counts))
+    place, counts = distinct(left[rest] * width + right[rest])
+    found.append((rest[place], counts))
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def _marks(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a filter marks each place."""
     return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def slice_phrases(texts: pa.Array, langs: pa.Array, longest: int, known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Phrases of some texts with their language, number of words, count and place in the filter.
+def _place(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Where the filter marks the phrase of ``size`` words that begins at each word."""
+    return (window_hashes(hashes, size) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def slice_phrases(texts: pa.Array, langs: pa.Array, size: int, known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Phrases of ``size`` words in some texts with their language, count and place in the filter.
 
-    Without ``known``, single words and phrases of ``longest`` words are counted, and
-    all words of a language under the empty phrase. With it, phrases of ``longest``
-    words are counted whose shorter parts it marks: at each length, the phrases that
-    are left get ranks of their own and meet the next word in tiles again.
+    Phrases are counted whose shorter parts the filter ``known`` marks. At each length,
+    those that are left get ranks of their own and meet the next word in tiles.
+    Next to single words, all words of a language are counted under the empty phrase.
     """
     data, at = text_bytes(texts)
     data = LOWER[data]
@@ -83,69 +101,67 @@ def slice_phrases(texts: pa.Array, langs: pa.Array, longest: int, known: np.ndar
     letters, offsets = data[_WORD[data]], np.concatenate([[0], np.cumsum(ends - starts)])
     words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
     codes, names = words.indices.to_numpy(), words.dictionary
+    own, own_at = text_bytes(names)
+    hashes = span_hashes(own, own_at[:-1], own_at[1:])[codes]
     text_of = np.searchsorted(at, starts, "right") - 1
-    piece = np.cumsum(_BREAK[data])[starts] + text_of
     spoken = pc.fill_null(langs.cast(pa.string()), NO_LANGUAGE).dictionary_encode()
     lang = spoken.indices.to_numpy()[text_of]
-    own, own_at = text_bytes(names)
-    hashes = span_hashes(own, own_at[:-1], own_at[1:])[codes]
-    ids = ranked(codes.astype(np.int64) * len(spoken.dictionary) + lang)
 
     def batch(first: np.ndarray, counts: np.ndarray, size: int) -> pa.RecordBatch:
         parts = [names.take(pa.array(codes[first + i])) for i in range(size)]
         phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if size else pa.repeat("", len(first))
-        place = window_hashes(hashes, size)[first] >> np.uint64(64 - FILTER_BITS) if size > 1 else np.zeros(len(first))
+        place = _place(hashes, size)[first] if size else np.zeros(len(first), np.int64)
         columns = [
             spoken.dictionary.take(pa.array(lang[first])), phrase.cast(pa.string()), pa.array(np.full(len(first), size, np.int32)),
-            pa.array(counts.astype(np.int64)), pa.array(place.astype(np.int64)),
+            pa.array(counts.astype(np.int64)), pa.array(place),
         ]
         return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n", "place"])
 
-    if known is None:
-        for size, keys in ((0, lang), (1, ids)):
-            _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            yield batch(first, counts, size)
-    left, good = ids, np.ones(len(ids), bool)  # phrases so far by their first word, and whether they can go on
-    for size in range(2, longest + 1):
-        count = len(ids) - size + 1
-        if count < 1:
-            return
-        good = good[:count] & good[1 : count + 1] & (piece[:count] == piece[size - 1 :])
-        whole = np.flatnonzero(good)
-        if size == longest:
-            first, counts = tile_counts(left[whole], ids[whole + size - 1])
-            yield batch(whole[first], counts, size)
-            return
-        good[whole] = _bit((window_hashes(hashes, size)[whole] >> np.uint64(64 - FILTER_BITS)).astype(np.int64), known)
-        whole = np.flatnonzero(good)
-        pairs = left[whole] * (int(ids.max()) + 1) + ids[whole + size - 1]
-        left = np.zeros(count, np.int64)
-        left[whole] = ranked(pairs)
-
-
-def _counted(documents: DataFrame, longest: int, known: np.ndarray | None) -> DataFrame:
-    """Phrases that occur often enough, with their counts over all documents."""
-    shared = None if known is None else documents.sparkSession.sparkContext.broadcast(known)
+    keys = codes.astype(np.int64) * len(spoken.dictionary) + lang
+    if size == 1:
+        for length, own_keys in enumerate((lang, keys)):
+            first, counts = distinct(own_keys)
+            yield batch(first, counts, length)
+        return
+    piece = np.cumsum(_BREAK[data])[starts] + text_of
+    at = np.flatnonzero(_marks(known, _place(hashes, 1)))  # words that begin a phrase marked so far
+    ids = np.full(len(keys), -1)
+    ids[at] = ranked(keys[at])
+    left = ids.copy()  # the rank of the phrase that begins at each word, -1 if it is not marked
+    for length in range(2, size + 1):
+        at = at[at + length <= len(ids)]
+        at = at[(left[at + 1] >= 0) & (ids[at + length - 1] >= 0) & (piece[at] == piece[at + length - 1])]
+        if length == size:
+            first, counts = tile_counts(left[at], ids[at + length - 1])
+            yield batch(at[first], counts, length)
+        else:
+            at = at[_marks(known, _place(hashes, length)[at])]
+            pairs = left[at] * (int(ids.max()) + 1) + ids[at + length - 1]
+            left = np.full(len(ids), -1)
+            left[at] = ranked(pairs)
+
+
+def _counted(documents: DataFrame, size: int, known: np.ndarray) -> DataFrame:
+    """Phrases of ``size`` words that occur often enough, with their counts over all documents."""
+    shared = documents.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=PHRASE_BYTES):
-            yield from slice_phrases(batch.column("text"), batch.column("lang"), longest, shared and shared.value)
+            yield from slice_phrases(batch.column("text"), batch.column("lang"), size, shared.value)
 
     found = documents.select("lang", "text").mapInArrow(count, "lang string, phrase string, size int, n long, place long")
     found = found.groupBy("lang", "phrase").agg(F.max("size").alias("size"), F.sum("n").alias("n"), F.max("place").alias("place"))
-    return staged(found.where((F.col("n") >= LEAST) | (F.col("size") == 0)), f"phrases-of-{longest}")
+    return staged(found.where((F.col("n") >= LEAST) | (F.col("size") == 0)), f"phrases-of-{size}")
 
 
-def _marked(phrases: DataFrame) -> np.ndarray:
-    """A filter of fixed size in which the places of the phrases are marked."""
+def _mark(known: np.ndarray, phrases: DataFrame) -> None:
+    """Mark the places of the phrases in a filter."""
     place = F.col("place") + 1
     bits = phrases.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    marked = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for row in bits.collect():  # at most 4096 rows of 4 KB
         part = np.frombuffer(row["bits"], np.uint8)
         at = (row["part"] - 1) * len(part)
-        marked[at : at + len(part)] = part
-    return marked
+        known[at : at + len(part)] |= part
 
 
 def count_phrases(documents: DataFrame) -> DataFrame:
@@ -155,10 +171,11 @@ def count_phrases(documents: DataFrame) -> DataFrame:
     for where all shorter ones in them are frequent: a filter of fixed size tells so,
     and what it lets through by mistake is counted and dropped.
     """
-    counts = _counted(documents, 2, None)
-    newest = counts.where("size = 2")
-    for size in range(3, LONGEST + 1):
-        newest = _counted(documents, size, _marked(newest))
+    known = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    counts = newest = _counted(documents, 1, known)
+    for size in range(2, LONGEST + 1):
+        _mark(known, newest.where("size > 0"))
+        newest = _counted(documents, size, known)
         counts = counts.unionByName(newest)
     return counts.drop("place")
 
