@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--hash-bins", type=int, default=DEFAULT_SETTINGS.hash_bins)
     p.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
     p.add_argument("--out", default=None, help="output folder (default: the session workspace)")
+    p.add_argument("--no-line-breaks", action="store_true", help="CSV values hold no line breaks: read large plain files in parallel")
     args = p.parse_args(argv)
     from_csv = bool(args.train_csv or args.score_csv)
     if from_csv == bool(args.data_dir):
@@ -45,7 +46,9 @@ def main(argv: list[str] | None = None) -> None:
     settings = DEFAULT_SETTINGS.with_values(
         sample_fraction=args.sample_fraction, hash_bins=args.hash_bins, seed=args.seed
     )
-    predictions = jobs.train_and_score_csv(spark, args.train_csv, args.score_csv, out, settings) if from_csv else jobs.train_and_score(
+    predictions = jobs.train_and_score_csv(
+        spark, args.train_csv, args.score_csv, out, settings, line_breaks=not args.no_line_breaks
+    ) if from_csv else jobs.train_and_score(
         read_impressions(spark, table_path(args.data_dir, "ad_impressions")) if do_train else None,
         read_unscored(spark, table_path(args.data_dir, "unscored_impressions")) if do_score else None,
         model_path=f"{out}/model",

@@ -58,8 +58,9 @@ def hour_of_day_modulo(stamp) -> Column:
     """The stamp read as a whole number modulo 100, unchecked (99 is possible).
 
     Surrounding white space is ignored; anything that is not a whole number
-    gives null.
+    gives null. The last two digits decide, so numbers may be of any length.
     """
     t = F.regexp_replace(_as_col(stamp).cast("string"), r"^\s+|\s+$", "")
     whole = t.rlike(r"^[+-]?[0-9]+$")
-    return F.when(whole, (t.try_cast("bigint") % 100)).cast("int")
+    last = F.regexp_extract(t, "[0-9]{1,2}$", 0)
+    return F.when(whole, F.when(t.startswith("-"), F.concat(F.lit("-"), last)).otherwise(last)).try_cast("int")

@@ -38,9 +38,8 @@ def sample_rows(
 
 def side_column(seed: int = DEFAULT_SEED, key: str = "id", validation_share: float = VALIDATION_SHARE) -> Column:
     """'validation' for about ``validation_share`` of keys, else 'train'."""
-    return F.when(
-        keyed_uniform(key, seed, SPLIT_SALT) < F.lit(float(validation_share)), F.lit("validation")
-    ).otherwise(F.lit("train"))
+    training = keyed_uniform(key, seed, SPLIT_SALT) < F.lit(1 - float(validation_share))
+    return F.when(training, F.lit("train")).otherwise(F.lit("validation"))
 
 
 def train_val_split(

@@ -180,16 +180,18 @@ def train_and_score_csv(
     waiting: str | None,
     out: str,
     settings: ModelSettings = DEFAULT_SETTINGS,
+    line_breaks: bool = True,
 ) -> DataFrame | None:
     """Stage raw CSV logs once, train on the labelled ones and score the ones that wait.
 
     Without ``labelled``, the model saved under ``out`` scores; without
     ``waiting``, nothing is scored. Staged tables, model, metrics and predictions
-    go under ``out``.
+    go under ``out``. Without ``line_breaks`` inside values, large plain files are
+    read by many tasks.
     """
     return train_and_score(
-        stage_impressions(spark, labelled, f"{out}/staged/labelled") if labelled else None,
-        stage_impressions(spark, waiting, f"{out}/staged/waiting", UNSCORED_SCHEMA) if waiting else None,
+        stage_impressions(spark, labelled, f"{out}/staged/labelled", line_breaks=line_breaks) if labelled else None,
+        stage_impressions(spark, waiting, f"{out}/staged/waiting", UNSCORED_SCHEMA, line_breaks=line_breaks) if waiting else None,
         model_path=f"{out}/model",
         metrics_path=f"{out}/metrics",
         predictions_base=f"{out}/predictions",

@@ -85,7 +85,7 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 # Profiles.
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.table_overview(impressions(spark, data_dir))
+    return profile.table_overview(spark.read.parquet(table_path(data_dir, LOG)))  # columns as they are
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.column_quality_report(impressions(spark, data_dir))
+    return profile.column_quality_report(spark.read.parquet(table_path(data_dir, LOG)))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

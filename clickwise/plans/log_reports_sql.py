@@ -235,7 +235,7 @@ GROUP BY banner_pos
 """
 
 TRAIN_VAL_SPLIT_SQL = (
-    f"SELECT id, ingest_ts, CASE WHEN {keyed_draw('id', 42, 'split')} < 0.1 THEN 'validation' ELSE 'train' END "
+    f"SELECT id, ingest_ts, CASE WHEN {keyed_draw('id', 42, 'split')} < 0.9 THEN 'train' ELSE 'validation' END "
     "AS side FROM ad_impressions"
 )
 

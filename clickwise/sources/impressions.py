@@ -22,12 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickwise.operators.prepare import MissingColumnsError, require_columns
+from clickwise.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
 from clickwise.spec import IMPRESSION_SCHEMA, REQUIRED_COLS, UNSCORED_SCHEMA
 
-# Text form of timestamps in CSV and JSON files: ISO, microseconds kept.
-TIMESTAMP_WRITE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-TIMESTAMP_READ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
-
 
 def read_impressions(spark: SparkSession, path: str, schema: T.StructType = IMPRESSION_SCHEMA) -> DataFrame:
     """Parquet impressions read with the declared schema; required columns checked."""
@@ -40,12 +37,9 @@ def read_unscored(spark: SparkSession, path: str) -> DataFrame:
     return read_impressions(spark, path, UNSCORED_SCHEMA)
 
 
-def csv_reader(spark: SparkSession):
-    return (
-        spark.read.option("header", True)
-        .option("timestampNTZFormat", TIMESTAMP_READ_FORMAT)
-        .option("mode", "PERMISSIVE")
-    )
+def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names of one CSV file, plain or compressed; an empty file has none."""
+    return tuple(spark.read.options(**READ_OPTIONS).csv(path).columns)
 
 
 def read_csv_declared(
@@ -62,7 +56,7 @@ def read_csv_declared(
     """
     files = [unquote(f) for f in spark.read.text(path).inputFiles()]
     with ThreadPoolExecutor(16) as pool:
-        headers = list(pool.map(lambda f: tuple(spark.read.option("header", True).csv(f).columns), files))
+        headers = list(pool.map(lambda f: csv_header(spark, f), files))
     by_header: dict[tuple[str, ...], list[str]] = {}
     for file, header in zip(files, headers):
         if header:  # an empty file has none
@@ -74,19 +68,21 @@ def read_csv_declared(
 
     def read(header: tuple[str, ...], group: list[str]) -> DataFrame:
         found = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in header])
-        rows = csv_reader(spark).option("multiLine", line_breaks).schema(found).csv(group)
+        rows = spark.read.options(**READ_OPTIONS, multiLine=line_breaks).schema(found).csv(group)
         return rows.select(*(F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
     parts = [read(header, group) for header, group in by_header.items()]
     return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Header CSV with every column as text, exactly as written."""
-    return spark.read.option("header", True).csv(path)
+    return spark.read.options(**READ_OPTIONS, multiLine=line_breaks).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, path: str, sampling_ratio: float = 1.0, line_breaks: bool = True
+) -> DataFrame:
     """Header CSV with types inferred by the reader.
 
     Inference takes an extra pass over the files (or over ``sampling_ratio``
@@ -94,23 +90,13 @@ def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
     lost, 20-digit ids widened to decimals); it exists to reproduce an
     untyped reader, not for production staging.
     """
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("samplingRatio", float(sampling_ratio))
-        .csv(path)
-    )
+    reader = spark.read.options(**READ_OPTIONS, multiLine=line_breaks)
+    return reader.options(inferSchema=True, samplingRatio=float(sampling_ratio)).csv(path)
 
 
 def write_impressions_csv(df: DataFrame, path: str, compression: str | None = "gzip") -> None:
     """Write impressions as header CSV files (nulls as empty fields, white space kept)."""
-    w = (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("timestampNTZFormat", TIMESTAMP_WRITE_FORMAT)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+    w = df.write.mode("overwrite").options(**WRITE_OPTIONS)
     if compression:
         w = w.option("compression", compression)
     w.csv(path)
@@ -122,14 +108,16 @@ def stage_impressions(
     staged_path: str,
     schema: T.StructType = IMPRESSION_SCHEMA,
     partitions: int | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Stage header CSV files (gzip or plain) into Parquet, overwriting the folder.
 
     ``partitions`` spreads the rows of few large unsplittable files over
-    more write tasks (one shuffle); by default each file stays one task.
+    more write tasks (one shuffle); by default each file stays one task. Without
+    ``line_breaks`` inside values, large uncompressed files are read by many tasks.
     Returns the staged table as read back from the Parquet folder.
     """
-    raw = read_csv_declared(spark, source, schema)
+    raw = read_csv_declared(spark, source, schema, line_breaks)
     if partitions:
         raw = raw.repartition(int(partitions))
     raw.write.mode("overwrite").parquet(staged_path)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickwise.sources.impressions import TIMESTAMP_READ_FORMAT, TIMESTAMP_WRITE_FORMAT
+from clickwise.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
 from clickwise.spec import RUN_METRICS_SCHEMA, RUN_RECORD_SCHEMA
 
 BATCH_COLUMN = "batch"
@@ -103,14 +103,14 @@ def read_logged_runs(spark: SparkSession, log_path: str) -> DataFrame:
 
 def write_run_records_json(runs: DataFrame, path: str) -> None:
     """Write run records as JSON lines (timestamps with microseconds, NaN kept)."""
-    runs.write.mode("overwrite").option("timestampNTZFormat", TIMESTAMP_WRITE_FORMAT).json(path)
+    runs.write.mode("overwrite").option("timestampNTZFormat", WRITE_OPTIONS["timestampNTZFormat"]).json(path)
 
 
 def read_run_records(spark: SparkSession, path: str) -> DataFrame:
     """Run records from JSON lines with the declared schema."""
     return (
         spark.read.schema(RUN_RECORD_SCHEMA)
-        .option("timestampNTZFormat", TIMESTAMP_READ_FORMAT)
+        .option("timestampNTZFormat", READ_OPTIONS["timestampNTZFormat"])
         .option("allowNonNumericNumbers", True)
         .json(path)
     )

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from clickwise.functions import parse_hour_stamp
 from clickwise.plans.model import score_impressions
-from clickwise.sources.impressions import read_csv_declared
+from clickwise.sources.impressions import csv_header, read_csv_declared
 from clickwise.sources.runlog import batch_path, committed_batches, read_batches
 from clickwise.spec import IMPRESSION_SCHEMA, UNSCORED_SCHEMA
 from clickwise.streaming import partition_fns
@@ -92,12 +92,6 @@ def landing_files(spark: SparkSession, landing_glob: str, files_per_batch: int =
     )
 
 
-def _csv_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names in the header line of one CSV file (compressed files are decoded by codec)."""
-    first = spark.read.text(path).first()
-    return [] if first is None else [c.strip().strip('"') for c in first[0].split(",")]
-
-
 def ingest_impressions(
     spark: SparkSession,
     landing_glob: str,
@@ -123,8 +117,8 @@ def ingest_impressions(
 
     def check(f: str) -> tuple[bool, str]:
         if file_format == "csv":
-            header = _csv_header(spark, f)
-            return header == names, ",".join(header)
+            header = csv_header(spark, f)
+            return list(header) == names, ",".join(header)
         found = spark.read.parquet(f).schema
         return schema_matches(found, schema), found.simpleString()
 

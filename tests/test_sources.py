@@ -1,5 +1,6 @@
 """CSV scans, gzip staging and single-file sinks."""
 
+import csv
 import glob
 import os
 
@@ -7,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwise.operators.prepare import MissingColumnsError
+from clickwise.plans import log_reports
 from clickwise.sources import impressions as src
 from clickwise.sources.sinks import read_csv_folder, write_csv
+from clickwise.spec import IMPRESSION_SCHEMA
 
 
 def test_ids_and_number_like_tokens_stay_text(spark, sf0001, tmp_path):
@@ -72,3 +75,42 @@ def test_absent_columns_stop_every_reader(spark, sf0001, tmp_path):
     for read, name in ((src.read_impressions, "table"), (src.read_csv_declared, "csv")):
         with pytest.raises(MissingColumnsError, match="(?s)(C1.*site_id|site_id.*C1)"):
             read(spark, str(tmp_path / name))
+
+
+# Values made up for the test, with everything that CSV has to quote.
+TRICKY = ['say "hi", ok', '"', 'a\\', 'a\\"b', "two\nlines", ' padded, "x" ', '""', "\\n", "é, 漢"]
+
+
+def test_standard_csv_is_read_unchanged(spark, sf0001, tmp_path):
+    log = [tuple(r) for r in spark.read.parquet(f"{sf0001}/ad_impressions.parquet").limit(len(TRICKY)).collect()]
+    names = IMPRESSION_SCHEMA.names
+    at = names.index("site_id")
+    rows = [(*r[:at], value, *r[at + 1 :]) for r, value in zip(log, TRICKY)]
+    (tmp_path / "in").mkdir()
+    with open(tmp_path / "in" / "log.csv", "w", newline="") as f:
+        out = csv.writer(f)
+        out.writerow(names)
+        out.writerows([v.isoformat() if hasattr(v, "isoformat") else v for v in r] for r in rows)
+    path = str(tmp_path / "in")
+    expected = sorted((r[0], r[at], str(r[-2])) for r in rows)
+    for back in (src.stage_impressions(spark, path, str(tmp_path / "staged")), src.read_csv_strings(spark, path), src.read_csv_inferred(spark, path)):
+        assert sorted((str(r["id"]), r["site_id"], str(r["C21"])) for r in back.collect()) == expected
+
+
+def test_other_programs_read_written_csv(spark, tmp_path):
+    table = spark.createDataFrame([(str(i), v, float(i)) for i, v in enumerate(TRICKY)], "id string, name string, click double")
+    write_csv(table, str(tmp_path / "out"))
+    src.write_impressions_csv(table.coalesce(1), str(tmp_path / "log"), compression=None)
+    for folder in ("out", "log"):
+        (part,) = (tmp_path / folder).glob("part-*.csv")
+        with open(part, newline="") as f:
+            assert sorted((r["id"], r["name"]) for r in csv.DictReader(f)) == [(str(i), v) for i, v in enumerate(TRICKY)]
+    back = read_csv_folder(spark, str(tmp_path / "out"), table.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, table.collect()))
+
+
+def test_profiles_show_added_columns(spark, sf0001, tmp_path):
+    log = spark.read.parquet(f"{sf0001}/ad_impressions.parquet").withColumn("campaign", F.lit("x"))
+    log.write.parquet(str(tmp_path / "ad_impressions.parquet"))
+    for report in (log_reports.table_overview, log_reports.column_quality_report):
+        assert "campaign" in {r["column_name"] for r in report(spark, str(tmp_path)).collect()}

@@ -105,3 +105,9 @@ def test_ansi_mode_is_left_alone(spark):
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
     df = spark.createDataFrame([("2503031",), ("x",)], "hour string")
     assert df.select(parse_hour_stamp("hour")).where(F.col("hour").isNotNull()).count() == 2
+
+
+@pytest.mark.parametrize("stamp,expected", [("9" * 21 + "07", 7), (" 14102124 ", 24), ("5", 5), ("-1203", -3), ("1.5", None), ("", None)])
+def test_last_two_digits_of_a_stamp_of_any_length(spark, stamp, expected):
+    df = spark.createDataFrame([(stamp,)], "hour string")
+    assert df.select(hour_of_day_modulo("hour")).first()[0] == expected
