@@ -73,7 +73,26 @@ def _bucket_offsets(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
         F.sum("pos").alias("pos_b"), F.sum("neg").alias("neg_b")
     )
     w = Window.partitionBy(*group_cols).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return totals.withColumn("neg_before", F.coalesce(F.sum("neg_b").over(w), F.lit(0)))
+    before = lambda c: F.coalesce(F.sum(c).over(w), F.lit(0))
+    return totals.withColumns({"neg_before": before("neg_b"), "pos_before": before("pos_b")})
+
+
+def _ranked_scores(
+    df: DataFrame, score_col: str, label_col: str, group_cols: list[str], buckets: int
+) -> DataFrame:
+    """Positives and negatives at each distinct score of a group, and those below it in and before its bucket."""
+    base = _prepare(df, score_col, label_col, group_cols)
+    counts = _score_buckets(base, buckets).groupBy(*group_cols, "bucket", "s").agg(
+        F.sum("y").cast("long").alias("pos"), F.sum(F.lit(1.0) - F.col("y")).cast("long").alias("neg")
+    )
+    offsets = _bucket_offsets(counts, group_cols).select(*group_cols, "bucket", "neg_before", "pos_before")
+    w = Window.partitionBy(*group_cols, "bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    below = lambda c: F.coalesce(F.sum(c).over(w), F.lit(0))
+    within = counts.withColumns({"neg_below": below("neg"), "pos_below": below("pos")})
+    same = within["bucket"] == offsets["bucket"]
+    for c in group_cols:  # a null group is a group
+        same &= within[c].eqNullSafe(offsets[c])
+    return within.join(offsets, same).select(*(within[c] for c in within.columns), offsets["neg_before"], offsets["pos_before"])
 
 
 def roc_auc(
@@ -89,17 +108,7 @@ def roc_auc(
     ignored. auc is null when a group lacks a class.
     """
     group_cols = list(group_cols)
-    base = _prepare(df, score_col, label_col, group_cols)
-    counts = _score_buckets(base, buckets).groupBy(*group_cols, "bucket", "s").agg(
-        F.sum("y").cast("long").alias("pos"), F.sum(F.lit(1.0) - F.col("y")).cast("long").alias("neg")
-    )
-    offsets = _bucket_offsets(counts, group_cols).select(*group_cols, "bucket", "neg_before")
-    w = Window.partitionBy(*group_cols, "bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    within = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    same = within["bucket"] == offsets["bucket"]
-    for c in group_cols:  # a null group is a group
-        same &= within[c].eqNullSafe(offsets[c])
-    scored = within.join(offsets, same).select(*(within[c] for c in within.columns), offsets["neg_before"])
+    scored = _ranked_scores(df, score_col, label_col, group_cols, buckets)
     contrib = F.col("pos") * (
         F.col("neg_before") + F.col("neg_below") + F.lit(0.5) * F.col("neg")
     )
@@ -111,6 +120,39 @@ def roc_auc(
     return _finish(per_group, group_cols)
 
 
+def roc_auc_with_error(
+    df: DataFrame, score_col: str, label_col: str = "label", group_cols: Sequence[str] = (), buckets: int = EXACT_BUCKETS
+) -> DataFrame:
+    """Exact ROC AUC per group and ``auc_se``, its standard error.
+
+    A positive's placement is the share of negatives scored lower, a tie counting half,
+    and a negative's the share of positives scored higher. The AUC is the mean
+    placement, and its error follows from how far placements spread in both classes.
+    Sums per distinct score suffice, so this costs no more than the AUC itself.
+    """
+    group_cols = list(group_cols)
+    scored = _ranked_scores(df, score_col, label_col, group_cols, buckets)
+    of_group = [F.col(c).alias(f"_of_{c}") for c in group_cols]
+    totals = scored.groupBy(*of_group).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
+    same = F.lit(True)
+    for c in group_cols:
+        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    placed = scored.join(totals, same).select(
+        *group_cols, "positives", "negatives", "pos", "neg",
+        ((F.col("neg_before") + F.col("neg_below") + 0.5 * F.col("neg")) / F.nullif("negatives", F.lit(0))).alias("v"),
+        (1 - (F.col("pos_before") + F.col("pos_below") + 0.5 * F.col("pos")) / F.nullif("positives", F.lit(0))).alias("w"),
+    )
+    mean = lambda n, x: F.sum(F.col(n) * x) / F.nullif(F.sum(n), F.lit(0))
+    v, w = F.col("v"), F.col("w")
+    sums = placed.groupBy(*group_cols, "positives", "negatives").agg(
+        mean("pos", v).alias("auc"), mean("pos", v * v).alias("vv"), mean("neg", w).alias("mean_w"), mean("neg", w * w).alias("ww")
+    )
+    spread = lambda squares, m: F.greatest(F.col(squares) - F.col(m) * F.col(m), F.lit(0.0))
+    error = F.sqrt(spread("vv", "auc") / F.col("positives") + spread("ww", "mean_w") / F.col("negatives"))
+    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    return sums.select(*group_cols, F.when(both, F.col("auc")).alias("auc"), F.when(both, error).alias("auc_se"), "positives", "negatives")
+
+
 def roc_auc_binned(
     df: DataFrame,
     score_col: str,

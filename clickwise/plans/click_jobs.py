@@ -15,12 +15,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.operators import published
 from clickwise.operators.events_view import impressions_from_events
 from clickwise.operators.runs import latest_run_records
 from clickwise.operators.search import grid_search_trials
-from clickwise.plans import jobs
+from clickwise.plans import backtest, jobs, published_jobs
 from clickwise.plans.log_reports import impressions, unscored
-from clickwise.plans.model import DEFAULT_SETTINGS, ModelSettings
+from clickwise.plans.model import DEFAULT_SETTINGS, ModelSettings, labelled_rows
 from clickwise.plans.run_reports import run_records, search_space, write_leaderboard
 from clickwise.session import new_run_folder, table_path, workspace
 from clickwise.sources.runlog import path_exists, read_logged_runs
@@ -177,3 +178,65 @@ def run_grid_sweep(spark: SparkSession, data_dir: str, sweep_id: str | None = No
     return board.join(latest_run_records(runs), "run_id").select(
         "rank", "run_id", "sweep_id", *[F.col(f"config.{s}").alias(s) for s in SETTING_NAMES], "summary.*"
     )
+
+
+# The model in use, and judging models.
+
+def published_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published click model's coefficients by slot."""
+    return spark.read.parquet(table_path(data_dir, "click_model"))
+
+
+def score_unscored_impressions_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every waiting impression with the published coefficients."""
+    return published.score_with_coefficients(unscored(spark, data_dir), published_model(spark, data_dir))
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three inputs that move each waiting impression's click probability most."""
+    return published.explain_predictions(unscored(spark, data_dir), published_model(spark, data_dir))
+
+
+def monitor_published_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking and calibration of the published model per event date, as labels arrive."""
+    return published_jobs.monitor_model(impressions(spark, data_dir), published_model(spark, data_dir))
+
+
+def promote_better_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score with the better of the published and a newly trained model."""
+    return published_jobs.promote_better_model(
+        impressions(spark, data_dir), published_model(spark, data_dir), unscored(spark, data_dir), f"{data_workspace(spark, data_dir)}/promotion"
+    )
+
+
+def score_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score waiting impressions with probabilities that match observed click rates."""
+    model = scoring_model(spark, data_dir)
+    path = f"{model_path(spark, data_dir)}-calibration"
+    calibration = published_jobs.fit_calibration(model, impressions(spark, data_dir))
+    calibration.write().overwrite().save(path)
+    return published_jobs.score_calibrated(model, calibration, unscored(spark, data_dir), f"{data_workspace(spark, data_dir)}/calibrated")
+
+
+def retrain_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the whole log with the best logged run's settings and publish its predictions."""
+    ws = f"{data_workspace(spark, data_dir)}/best-run"
+    return published_jobs.retrain_best_run(
+        run_records(spark, data_dir), impressions(spark, data_dir), unscored(spark, data_dir), f"{ws}/model", f"{ws}/metrics", f"{ws}/predictions"
+    )
+
+
+def backtest_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on all earlier days and judge each next day's predictions."""
+    return backtest.backtest_by_day(impressions(spark, data_dir))
+
+
+def model_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far validation AUC falls when one input of the saved click model is shuffled."""
+    rows = labelled_rows(impressions(spark, data_dir), DEFAULT_SETTINGS.sample_fraction, DEFAULT_SETTINGS.seed)
+    return backtest.input_importance(scoring_model(spark, data_dir), rows.where("side = 'validation'"))
+
+
+def training_side_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positives and negatives on the training side for three sample fractions."""
+    return backtest.training_side_metrics(impressions(spark, data_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.operators import ctr, features, prepare, profile
+from clickwise.operators import ctr, features, history, prepare, profile, published
 from clickwise.operators.auc import roc_auc as _roc_auc
 from clickwise.operators.auc import roc_auc_binned as _roc_auc_binned
 from clickwise.operators.balance import class_balance as _class_balance
@@ -208,5 +208,18 @@ def feature_vectors(spark: SparkSession, data_dir: str, hash_bins: int = DEFAULT
     return features.feature_vectors(impressions(spark, data_dir), hash_bins)
 
 
+def hash_categoricals_oracle(spark: SparkSession, data_dir: str, hash_bins: int = DEFAULT_HASH_BINS) -> DataFrame:
+    """Hash and slot of every distinct categorical feature, after checking every hashed vector against them."""
+    log = impressions(spark, data_dir)
+    slots = published.feature_hashes(log, hash_bins)
+    published.check_hashed_vectors(log, slots, hash_bins)
+    return slots
+
+
+def impression_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each impression's device, site and app did in earlier hours."""
+    return history.impression_history(impressions(spark, data_dir))
+
+
 def build_impressions_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return impressions_from_events(spark.read.parquet(table_path(data_dir, "events")))

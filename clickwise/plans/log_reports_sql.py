@@ -234,6 +234,26 @@ FROM (SELECT banner_pos, click, {keyed_draw('id', 42, 'sample')} < 0.05 AS s FRO
 GROUP BY banner_pos
 """
 
+TRAINING_SIDE_METRICS_SQL = f"""
+SELECT 42 AS seed, f AS sample_fraction, count_if(click = 1) AS train_pos, count_if(click = 0) AS train_neg
+FROM (SELECT unnest([0.02, 0.05, 0.1])::DOUBLE AS f) LEFT JOIN ({ELIGIBLE}) ON {keyed_draw('id', 42, 'sample')} < f
+  AND {keyed_draw('id', 42, 'split')} < 0.9 AND {EVENT_HOUR} IS NOT NULL AND {" AND ".join(f"{c} IS NOT NULL" for c in NUMERIC_COLS)}
+GROUP BY f
+"""
+
+
+def _earlier(key: str, name: str) -> str:
+    """Impressions and clicks with the same key in strictly earlier hours."""
+    frame = f"(PARTITION BY {key} ORDER BY eh RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 HOUR PRECEDING)"
+    return f"""CASE WHEN {key} IS NOT NULL THEN count(*) OVER {frame} END AS {name}_impressions,
+      CASE WHEN {key} IS NOT NULL THEN coalesce(sum(click) OVER {frame}, 0)::BIGINT END AS {name}_clicks"""
+
+
+IMPRESSION_HISTORY_SQL = f"""
+SELECT id, eh AS event_hour, {_earlier('device_id', 'device')}, {_earlier('site_id', 'site')}, {_earlier('app_id', 'app')}
+FROM (SELECT *, {EVENT_HOUR} AS eh FROM ({ELIGIBLE})) WHERE eh IS NOT NULL
+"""
+
 TRAIN_VAL_SPLIT_SQL = (
     f"SELECT id, ingest_ts, CASE WHEN {keyed_draw('id', 42, 'split')} < 0.9 THEN 'train' ELSE 'validation' END "
     "AS side FROM ad_impressions"

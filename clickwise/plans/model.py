@@ -28,7 +28,7 @@ from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -175,29 +175,38 @@ class FittedClickModel:
     ratio: float
 
 
-def fit_click_model(rows: DataFrame, settings: ModelSettings) -> FittedClickModel:
-    """Fit on the training side of staged labelled rows; one-class input is rejected.
+def model_input(rows: DataFrame, settings: ModelSettings, *keep: str) -> DataFrame:
+    """``keep``, the label and the feature vector of prepared rows."""
+    vectors = PipelineModel(stages=feature_stages(settings).stages[1:])  # the first stage prepares rows
+    return vectors.transform(rows).select(*keep, "label", FEATURES_COL)
+
 
-    The model input (features, label, weight) is computed once and kept in
-    memory and on local disk for the optimiser's passes; without that, every
-    L-BFGS iteration would rebuild the vectors from the staged rows. Lost
-    blocks are recomputed from lineage, and the cache is dropped after the fit.
+def fit_regression(
+    instances: DataFrame, settings: ModelSettings, pos: int, neg: int
+) -> tuple[LogisticRegressionModel, float]:
+    """Fit on all ``instances`` (see :func:`model_input`) of the two classes; also the weight of a positive.
+
+    The instances are kept in memory and on local disk for the optimiser's passes;
+    without that, every L-BFGS iteration would compute them again. Lost blocks are
+    recomputed from lineage, and the cache is dropped after the fit.
     """
-    pos, neg = class_counts(rows)
     if pos == 0 or neg == 0:
         raise OneClassError(f"training side holds {pos} positive and {neg} negative rows")
     ratio = positive_weight(pos, neg)
-    train = with_weights(rows.where(F.col("side") == "train"), ratio)
-    features = feature_stages(settings)
-    # Staged rows are already prepared, so only the vector stages run here.
-    vectors = PipelineModel(stages=features.stages[1:])
-    cols = [FEATURES_COL, "label"] + ([WEIGHT_COL] if settings.weighted else [])
-    instances = vectors.transform(train).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    weighted = with_weights(instances, ratio) if settings.weighted else instances
+    cached = weighted.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        regression = logistic_regression(settings).fit(instances)
+        return logistic_regression(settings).fit(cached), ratio
     finally:
-        instances.unpersist()
-    model = PipelineModel(stages=[*features.stages, regression])
+        cached.unpersist()
+
+
+def fit_click_model(rows: DataFrame, settings: ModelSettings) -> FittedClickModel:
+    """Fit on the training side of staged labelled rows; one-class input is rejected."""
+    pos, neg = class_counts(rows)
+    train = model_input(rows.where(F.col("side") == "train"), settings)
+    regression, ratio = fit_regression(train, settings, pos, neg)
+    model = PipelineModel(stages=[*feature_stages(settings).stages, regression])
     return FittedClickModel(model, settings, pos, neg, ratio)
 
 

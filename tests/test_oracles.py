@@ -2,6 +2,7 @@
 
 import pytest
 
+from clickwise.plans import click_jobs as C
 from clickwise.plans import log_reports as L
 from clickwise.plans import log_reports_sql as LS
 from clickwise.plans import run_reports as R
@@ -36,6 +37,8 @@ CASES = [
     ("sample_rows", L.sample_rows, LS.SAMPLE_ROWS_SQL),
     ("sampled_ctr_estimate", L.sampled_ctr_estimate, LS.SAMPLED_CTR_ESTIMATE_SQL),
     ("train_val_split", L.train_val_split, LS.TRAIN_VAL_SPLIT_SQL),
+    ("training_side_metrics", C.training_side_metrics, LS.TRAINING_SIDE_METRICS_SQL),
+    ("impression_history", L.impression_history, LS.IMPRESSION_HISTORY_SQL),
     ("class_balance", L.class_balance, LS.CLASS_BALANCE_SQL),
     ("class_weights", L.class_weights, LS.CLASS_WEIGHTS_SQL),
     ("roc_auc", L.roc_auc, LS.ROC_AUC_SQL),
