@@ -187,6 +187,17 @@ def calibrated_threshold(scores: DataFrame, labels: DataFrame, good_weight: floa
     return float(np.argmax(gain)) / SCORE_BINS if gain.max() > 0 else float("inf")
 
 
+def forest_sample(statistics: DataFrame, rows: int) -> DataFrame:
+    """The ``rows`` documents whose ids hash lowest.
+
+    Only hashes below a bound that about a fifth more than ``rows`` stay under are
+    sorted, so the number of rows that meet does not grow with that of the tasks.
+    """
+    share = min(1.0, (1.2 * rows + 1000) / max(1, statistics.count()))
+    low = F.xxhash64("doc_id") <= F.lit(min(int(share * 2**64) - 2**63, 2**63 - 1))
+    return statistics.where(low).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+
+
 def judge_quality(
     documents: DataFrame, labels: DataFrame, good_weight: float = GOOD_WEIGHT, sample_rows: int = TREES * TREE_ROWS
 ) -> DataFrame:
@@ -201,7 +212,7 @@ def judge_quality(
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     statistics = staged(rule_statistics(documents), "rule-statistics")
-    sample = statistics.where(~failed).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select(*SHARES)
+    sample = forest_sample(statistics.where(~failed), sample_rows).select(*SHARES)
     rows = np.array([tuple(r) for r in sample.collect()], float).reshape(-1, len(SHARES))
     if not len(rows):
         return statistics.select("*", F.lit(None).cast("double").alias("anomaly"), failed.alias("base_failed"), (~failed).alias("kept"))

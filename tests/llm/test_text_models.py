@@ -8,6 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from clickwise.llm import language, likelihood, quality
 from clickwise.llm.tokens import tokenizer_file
 
@@ -136,3 +138,11 @@ def test_likelihood_holds_documents_out_by_checksum(spark, sf0001):
     documents = spark.read.parquet(f"{sf0001}/documents.parquet").collect()
     assert len(rows) == len(documents)
     assert all(r.held_out == (zlib.crc32(str(i).encode()) % 7 == 2) for i, r in rows.items())
+
+
+def test_the_forest_sample_does_not_grow_with_the_partitions(spark):
+    rows = spark.range(400_000, numPartitions=64).withColumnRenamed("id", "doc_id")
+    lowest = rows.orderBy(F.xxhash64("doc_id")).limit(2000)
+    sample = quality.forest_sample(rows, 2000)
+    assert sample.count() == 2000 and sample.exceptAll(lowest).isEmpty()
+    assert quality.forest_sample(rows.limit(30), 2000).count() == 30
