@@ -13,7 +13,6 @@ from clickwise.llm.staging import staged
 from clickwise.session import table_path
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE = 20_000  # candidates that the trees learn from
 PRECISION = 0.98
 
 # Formats of each kind. "(?:\G|(?<!x))x++" begins at the start of a run of x, so long runs are read once.
@@ -26,13 +25,30 @@ FORMATS = {
 # What may be personal data: anything around an @, and any longer run of digits and their separators.
 PROPOSALS = {
     "address": r"(?:\G|(?<![^\s@]))[^\s@]++@[^\s@]++",
-    "number": r"[+(]?[0-9][0-9\x20().,/:-]{5,}",
+    "number": r"[+(]?[0-9][0-9\x20().,/:-]{4,}[0-9]",
 }
 FEATURES = (
-    "length", "digits", "spaces", "dots", "dashes", "brackets", "plus", "at_sign", "letters", "groups", "ends_open",
-    "after_letter", "after_sign", "before_letter", "named",
+    "length", "digits", "spaces", "dots", "dashes", "brackets", "plus", "at_sign", "letters", "groups", "breaks",
+    "first_group", "last_group", "luhn", "host", "ends_open", "after_letter", "after_sign", "before_letter", "named",
 )
-NAMED = r"(?i)(?:mail|phone|tel|call|fax|card|address|contact|ip)\W*$"
+NAMED = r"(?i)(?:mail|phone|tel|call|fax|card|address|contact|reach|mobile)\W*(?:\w+\W+)?$"
+
+# Made-up examples that the trees learn from, none of which the fixed formats find or rule out.
+# Each "#" is a digit. Clear forms count wherever they stand, others only after a word that names them.
+CLEAR = {
+    "phone": ["(###) ###-####", "(###) ### ####", "###-###-####", "###.###.####", "(0##) #### ####", "(0###) ######", "0## #### ####"],
+    "email": ["jörg.##@müller.de", "名前##@例え.jp", "josé@correo.es", "li@host.x_y.é.org", "ana@почта.рф"],
+    "card": ["4111.1111.1111.1111", "4111  1111  1111  1111", "5500/0000/0000/0004", "3400 - 000000 - 00009", "6011 - 0009 - 9013 - 9424"],
+}
+NAMED_ONLY = {"phone": ["##########", "### ####", "###-####", "## ## ## ## ##", "### ### ####", "#### ######", "## #### ####"]}
+OTHER = [
+    "####-##-##", "##/##/####", "##.##.####", "#### ####", "##:##:##", "####-##-## ##:##:##", "#,###,###", "###,###.##", "#######.##",
+    "###-#-##-######-#", "#############", "#### #### #### ####", "################", "####.####.####.####", "#####-####", "###-###",
+    "####-####", "##, ##, ##, ##", "#.##.###.####", "###.###.###.###", "#. ##. ###", "####/####", "###### ######", "#:##-#:##", "###-##-##",
+    "@user##", "a##@b", "x@@y##.z", "me@", "@", "##@##", "f(@a,@b)", "user@host",
+]
+PLAIN_BEFORE = ["", "and then ", "of the ", "it is ", "in (", "No. ", "on ", "total: ", "x = "]
+NAMED_BEFORE = ["call ", "phone: ", "Tel. ", "my mobile is ", "reach me at ", "fax ", "contact: ", "e-mail ", "card no. "]
 
 
 def _matches(text: Column, name: str, pattern: str) -> Column:
@@ -70,53 +86,65 @@ def _features(candidates: DataFrame) -> DataFrame:
     """Format and context of each candidate, as numbers."""
     count = lambda pattern: F.regexp_count("found", F.lit(pattern))
     flag = lambda condition: F.coalesce(condition, F.lit(False)).cast("int")
+    plain = F.regexp_replace("found", "[^0-9]", "")
     values = [
         F.length("found"), count("[0-9]"), count(r"\x20"), count(r"\."), count("-"), count("[()]"), count(r"\+"), count("@"),
-        count("[A-Za-z]"), count("[0-9]+"), flag(F.col("found").rlike(r"[^0-9A-Za-z]$")), flag(F.col("before").rlike(r"[A-Za-z]\s?$")),
+        count(r"\p{L}"), count("[0-9]+"), count("[,/:]"), F.length(F.regexp_extract("found", "[0-9]+", 0)),
+        F.length(F.regexp_extract("found", "([0-9]+)[^0-9]*$", 1)), flag(F.length(plain).between(13, 19) & _luhn(plain)),
+        flag(F.col("found").rlike(r"^[^@]+@[^@]+\.[^@.]{2,}$")), flag(F.col("found").rlike(r"[^0-9A-Za-z]$")), flag(F.col("before").rlike(r"[A-Za-z]\s?$")),
         flag(F.col("before").rlike(r"[=:#\"']\s?$")), flag(F.col("after").rlike("[A-Za-z]")), flag(F.col("before").rlike(NAMED)),
     ]
     return candidates.select("*", *(v.cast("double").alias(f) for v, f in zip(values, FEATURES)))
 
 
 def _proposed_kind() -> Column:
-    return (
-        F.when(F.col("at_sign") > 0, "email").when((F.col("plus") > 0) | (F.col("brackets") > 0), "phone")
-        .when((F.col("dots") == 3) & (F.col("groups") == 4), "ip").when(F.col("digits") >= 13, "card").otherwise("phone")
-    )
+    return F.when(F.col("at_sign") > 0, "email").when(F.col("digits") >= 13, "card").otherwise("phone")
+
 
+def examples(spark: SparkSession) -> DataFrame:
+    """Labelled examples: ``found``, the text around it, and whether it is personal data."""
+    forms = [(f, b, 1.0) for own in CLEAR.values() for f in own for b in PLAIN_BEFORE + NAMED_BEFORE]
+    forms += [(f, b, float(b in NAMED_BEFORE)) for own in NAMED_ONLY.values() for f in own for b in PLAIN_BEFORE + NAMED_BEFORE]
+    forms += [(f, b, 0.0) for f in OTHER for b in PLAIN_BEFORE + NAMED_BEFORE[-1:]]
+    rows = []
+    for i, (form, before, label) in enumerate(forms):
+        digits = iter(str(pow(7, i + 40)))  # any digits do: the features see their number
+        found = "".join(next(digits) if c == "#" else c for c in form)
+        rows.append((found, f"some words {before}"[-12:], " ,.)"[i % 4], label))
+    return spark.createDataFrame(rows, "found string, before string, after string, label double")
 
-def _accepted(candidates: DataFrame, sample: int, precision: float) -> DataFrame:
+
+def _accepted(candidates: DataFrame, labelled: DataFrame, precision: float) -> DataFrame:
     """Candidates that boosted trees hold for personal data.
 
-    ``candidates`` has ``valid``, whether a valid format stands there. The trees
-    learn it from format and context on half of the sample; on the other half the
-    lowest probability is sought from which ``precision`` of candidates are valid.
+    The trees learn from the examples. Each kind then gets the lowest probability, at
+    least a half, from which ``precision`` of the accepted examples are personal data.
     """
-    chosen = candidates.orderBy(F.xxhash64("row", "start", "kind"), "row", "start").limit(sample)
-    chosen = staged(chosen.withColumn("half", F.xxhash64("start", "row") % 2 == 0), "private-sample")
-    learn = chosen.where("half").withColumn("label", F.col("valid").cast("double"))
-    if learn.select("label").distinct().count() < 2:
-        return candidates.limit(0)
-    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=11, featuresCol="vector", labelCol="label")
-    model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="vector"), trees]).fit(learn.coalesce(1))
+    labelled = _features(labelled).withColumn("kind", _proposed_kind()).coalesce(1)
+    trees = GBTClassifier(maxIter=12, maxDepth=5, seed=11, featuresCol="vector", labelCol="label")
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="vector"), trees]).fit(labelled)
     scored = lambda rows: model.transform(rows).withColumn("chance", F.round(vector_to_array("probability")[1], 2))
-    bins = scored(chosen.where("not half")).groupBy("chance").agg(F.count_if("valid").alias("valid"), F.count("*").alias("n"))
-    valid = total = 0
-    threshold = 2.0
-    for row in sorted(bins.collect(), reverse=True):  # at most 101 rows
-        valid, total = valid + row["valid"], total + row["n"]
-        if valid >= precision * total:
-            threshold = row["chance"]
-    return scored(candidates).where(F.col("chance") >= threshold)
-
-
-def find_private_data(documents: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> DataFrame:
+    bins = scored(labelled).groupBy("kind", "chance").agg(F.sum("label").alias("right"), F.count("*").alias("n")).collect()
+    thresholds = {}
+    for kind in {r["kind"] for r in bins}:
+        right = total = 0
+        for row in sorted((r for r in bins if r["kind"] == kind), key=lambda r: -r["chance"]):
+            right, total = right + row["right"], total + row["n"]
+            if right >= precision * total and row["chance"] >= 0.5:
+                thresholds[kind] = row["chance"]
+    least = F.coalesce(*(F.when(_proposed_kind() == k, F.lit(t)) for k, t in thresholds.items()), F.lit(2.0))
+    return scored(candidates).where(F.col("chance") >= least)
+
+
+def find_private_data(documents: DataFrame, labelled: DataFrame | None = None, precision: float = PRECISION) -> DataFrame:
     """Personal data in every whole text, as spans of characters.
 
     Per document ``spans``, an array of (kind, start, end, is_base) in the order
     email, ip, card, phone and then by start; ends are exclusive. Base spans are valid
     matches of fixed formats. Further spans come from generous proposals that boosted
-    trees accept and no base span touches. The trees learn from a bounded sample.
+    trees accept and no base span touches, such as phone numbers without a country
+    code. The trees learn from ``labelled`` examples (found, before, after, label), by
+    default those of :func:`examples`.
     Null and empty texts have no spans; repeated texts get equal spans; an empty
     table gives no rows; extra columns are ignored.
     """
@@ -134,8 +162,9 @@ def find_private_data(documents: DataFrame, sample: int = SAMPLE, precision: flo
     taken = base.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("taken"))
     touched = F.exists("taken", lambda t: (t["start"] < F.col("end")) & (t["end"] > F.col("start")))
     proposed = ends.where(F.col("kind").isin(*PROPOSALS)).join(taken, "row", "left")
-    candidates = staged(_features(proposed.select("*", F.coalesce(touched, F.lit(False)).alias("valid")).drop("taken")), "private-candidates")
-    added = _accepted(candidates, sample, precision).where("not valid").select("row", _proposed_kind().alias("kind"), "start", "end")
+    free = proposed.where(~F.coalesce(touched, F.lit(False))).drop("taken")
+    labelled = examples(documents.sparkSession) if labelled is None else labelled
+    added = _accepted(_features(free), labelled, precision).select("row", _proposed_kind().alias("kind"), "start", "end")
 
     spans = base.withColumn("is_base", F.lit(True)).unionByName(added.withColumn("is_base", F.lit(False)))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
