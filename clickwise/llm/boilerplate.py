@@ -55,9 +55,14 @@ def remove_boilerplate(
     lines = staged(every.where(long_enough).select("doc_id", "site", "at", F.xxhash64("line").alias("key")), "lines")
     shared = staged(shared_lines(lines, min_sites), "shared-lines")
     removed = lines.join(shared, "key").where(F.col("doc_id") != F.col("keeper"))
-    removed = removed.groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_set("at").alias("__removed"))
+    removed = removed.groupBy(F.col("doc_id").alias("__doc")).agg(F.sort_array(F.collect_set("at")).alias("__removed"))
     joined = documents.join(removed, documents["doc_id"] == removed["__doc"], "left")
-    kept = F.filter(_lines(documents["text"]), lambda _, at: ~F.array_contains("__removed", at))
+    # What stays are the stretches between removed lines, so a long list is gone through once.
+    parts = _lines(documents["text"])
+    first = F.concat(F.array(F.lit(0)), F.transform("__removed", lambda at: at + 1))
+    last = F.concat("__removed", F.array(F.size(parts)))
+    kept = F.flatten(F.transform(F.arrays_zip(first.alias("first"), last.alias("last")), lambda s: F.slice("__lines", s["first"] + 1, s["last"] - s["first"])))
+    joined = joined.withColumn("__lines", F.when(F.col("__removed").isNotNull(), parts))
     text = F.when(F.col("__removed").isNull(), documents["text"]).otherwise(F.array_join(kept, "\n"))
     columns = [text.alias("text") if c == "text" else documents[c] for c in documents.columns if c != "removed_lines"]
     return joined.select(*columns, F.coalesce(F.size("__removed"), F.lit(0)).cast("long").alias("removed_lines"))
