@@ -38,12 +38,11 @@ def encoder(tokenizer_json: bytes, key: str) -> "TextEncoder":
 
 
 class TextEncoder:
-    """Encodes Arrow arrays of texts; special tokens in a text are ordinary text."""
+    """Encodes Arrow arrays of texts, as a plain call of the tokenizer does."""
 
     def __init__(self, tokenizer_json: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self._tokenizer = Tokenizer.from_buffer(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._forget()
 

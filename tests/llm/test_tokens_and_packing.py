@@ -15,7 +15,7 @@ from clickwise.llm.tokens import TextEncoder, tokenizer_file
 # Made-up texts: white space of all kinds, other scripts, special-token strings, control characters.
 ODD_TEXTS = [
     None, "", " ", "\n\n", "a", "The  quick\tfox.\n\n Jumps,  over  ", "don't I'LL we've 'tis", "é è  ö ñ",
-    "漢字 かな　 カナ", "<|endoftext|> x <|startoftext|>", "x" * 5000, "á b̈ ́c", "12 345,6 7.8", "\x00 \x1f \x7f a",
+    "漢字 かな　 カナ", "<|endoftext|> x <|startoftext|>", "a<|endoftext|>b.<|endoftext|>, c", "<|endoftext|>\n<|endoftext|>  d", "x" * 5000, "á b̈ ́c", "12 345,6 7.8", "\x00 \x1f \x7f a",
     "word " * 3000, "word " * 3000,
 ]
 
@@ -24,7 +24,6 @@ ODD_TEXTS = [
 def both(request):
     path = tokenizer_file(request.param)
     direct = Tokenizer.from_file(path)
-    direct.encode_special_tokens = True
     with open(path, "rb") as f:
         return TextEncoder(f.read()), direct
 
@@ -56,7 +55,6 @@ def frame(spark, texts):
 
 def test_packing_places_each_id_once_without_padding(spark):
     direct = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    direct.encode_special_tokens = True
     texts = ODD_TEXTS + [f"number {i} " * i for i in range(200)]
     pieces = packing.pack_documents(frame(spark, texts).repartition(3), tokenizer_file("byte_bpe_50k.json")).collect()
     for i, text in enumerate(texts):
@@ -94,7 +92,6 @@ def test_level_packer_takes_the_least_sum_of_squares():
 
 def test_token_files_read_back_what_was_written(spark, tmp_path):
     direct = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    direct.encode_special_tokens = True
     folder = f"{tmp_path}/tokens"
     token_files.write_token_files(frame(spark, ODD_TEXTS), folder, tokenizer_file("word_bpe_49k.json"), sequence=64)
     start = 0
