@@ -4,7 +4,7 @@ import datetime as dt
 import math
 
 from clickwise.operators import runs as R
-from clickwise.operators.upsert import merge_batch, read_target
+from clickwise.operators.versions import merge, read_state
 from clickwise.sources.runlog import append_run_metrics, read_run_log
 from clickwise.spec import RUN_METRICS_SCHEMA, RUN_RECORD_SCHEMA
 
@@ -73,11 +73,11 @@ def t(h):
 def test_upsert_rules(spark, tmp_path):
     target = str(tmp_path / "target")
     schema = "id string, click int, ingest_ts timestamp_ntz"
-    merge_batch(spark, target, spark.createDataFrame([("a", 0, t(1)), ("b", 0, t(1))], schema), "d1")
-    merge_batch(spark, target, spark.createDataFrame([("a", 1, t(2)), ("b", 1, t(1)), ("c", 1, t(0))], schema), "d2")
-    merge_batch(spark, target, spark.createDataFrame([("a", 0, t(0))], schema), "d3")
-    assert not merge_batch(spark, target, spark.createDataFrame([("a", 0, t(9))], schema), "d2")
-    got = {r["id"]: r["click"] for r in read_target(spark, target, schema).collect()}
+    merge(target, spark.createDataFrame([("a", 0, t(1)), ("b", 0, t(1))], schema), "d1")
+    merge(target, spark.createDataFrame([("a", 1, t(2)), ("b", 1, t(1)), ("c", 1, t(0))], schema), "d2")
+    merge(target, spark.createDataFrame([("a", 0, t(0))], schema), "d3")
+    assert not merge(target, spark.createDataFrame([("a", 0, t(9))], schema), "d2")
+    got = {r["id"]: r["click"] for r in read_state(spark, target, spark.createDataFrame([], schema).schema).collect()}
     assert got == {"a": 1, "b": 0, "c": 1}
 
 
