@@ -45,7 +45,8 @@ NOTICES = [
 
 def _frequencies(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """In how many texts each term of the vocabulary stands."""
-    held = texts.select(F.explode(F.array_distinct("terms")).alias("term")).join(vocabulary, "term", "left_semi")
+    # A written table has a known size, so Spark sends it to all tasks if it is small and moves words only if not.
+    held = texts.select(F.explode(F.array_distinct("terms")).alias("term")).join(staged(vocabulary, "licence-terms"), "term", "left_semi")
     return held.groupBy("term").agg(F.count("*").alias("texts"))
 
 
@@ -63,7 +64,7 @@ def notice_similarity(files: DataFrame, notices: list[tuple[str, str]], similari
     templates = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, license string, text string")
     templates = templates.select("notice", "license", words(F.col("text")).alias("terms"))
     terms = templates.select("notice", "license", F.size("terms").alias("n"), F.explode("terms").alias("term")).groupBy("notice", "license", "n", "term").agg(F.count("*").alias("tf"))
-    total = texts.count()
+    total = files.count()
     rarity = lambda count: F.log((F.lit(total) + 2) / (F.coalesce(count, F.lit(0)) + 1))
     frequency = _frequencies(texts, terms.select("term").distinct())
     listed = [r.asDict() for r in terms.join(frequency, "term", "left").withColumn("weight", F.col("tf") * rarity("texts")).collect()]  # as many rows as the notices have words
