@@ -20,7 +20,6 @@ ABSORBED = 50  # percent of a phrase's occurrences that lie in one longer phrase
 TOP = 2000  # phrases of each language
 TILE = 256  # word ranks on each side of a tile
 DENSE = TILE * TILE // 8  # pairs from which a tile is counted cell by cell
-PHRASE_BYTES = 8 << 20  # text counted at a time
 FILTER_BITS = 27  # 16 MB; known phrases are marked here, whatever their number
 NO_LANGUAGE = "und"
 
@@ -76,88 +75,95 @@ def tile_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def _marks(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether a filter marks each place."""
-    return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+def _marks(known: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    """Whether the filter marks the phrase of ``size`` words that begins at each word."""
+    places = (window_hashes(hashes, size) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    marked = np.zeros(len(hashes), bool)
+    marked[: len(places)] = known[places >> 3] >> (places & 7).astype(np.uint8) & 1
+    return marked
 
 
-def _place(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Where the filter marks the phrase of ``size`` words that begins at each word."""
-    return (window_hashes(hashes, size) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def slice_phrases(texts: pa.Array, langs: pa.Array, size: int, known: np.ndarray, named: bool) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases in some texts whose shorter parts the filter ``known`` marks.
 
-
-def slice_phrases(texts: pa.Array, langs: pa.Array, size: int, known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Phrases of ``size`` words in some texts with their language, count and place in the filter.
-
-    Phrases are counted whose shorter parts the filter ``known`` marks. At each length,
-    those that are left get ranks of their own and meet the next word in tiles.
-    Next to single words, all words of a language are counted under the empty phrase.
+    At each length, the phrases that are marked get ranks of their own and meet the
+    next word in tiles. Unless ``named``, only phrases of ``size`` words are counted,
+    by hash. With names come language and words, for all lengths up to ``size``, and
+    all words of a language under the empty phrase.
     """
-    data, at = text_bytes(texts)
+    data, offsets = text_bytes(texts)
     data = LOWER[data]
-    starts, ends = runs(_WORD[data], at)
+    is_word = _WORD[data]
+    starts, ends = runs(is_word, offsets)
     if not len(starts):
         return
-    letters, offsets = data[_WORD[data]], np.concatenate([[0], np.cumsum(ends - starts)])
-    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+    text_of = np.searchsorted(offsets, starts, "right") - 1
+    piece = np.cumsum(_BREAK[data], dtype=np.int32)[starts] + text_of
+    letters, cuts = data[is_word], np.concatenate([[0], np.cumsum(ends - starts)])
+    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(letters)]).dictionary_encode()
     codes, names = words.indices.to_numpy(), words.dictionary
-    own, own_at = text_bytes(names)
-    hashes = span_hashes(own, own_at[:-1], own_at[1:])[codes]
-    text_of = np.searchsorted(at, starts, "right") - 1
+    own, own_cuts = text_bytes(names)
+    hashes = span_hashes(own, own_cuts[:-1], own_cuts[1:])[codes]
     spoken = pc.fill_null(langs.cast(pa.string()), NO_LANGUAGE).dictionary_encode()
     lang = spoken.indices.to_numpy()[text_of]
-
-    def batch(first: np.ndarray, counts: np.ndarray, size: int) -> pa.RecordBatch:
-        parts = [names.take(pa.array(codes[first + i])) for i in range(size)]
-        phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if size else pa.repeat("", len(first))
-        place = _place(hashes, size)[first] if size else np.zeros(len(first), np.int64)
-        columns = [
-            spoken.dictionary.take(pa.array(lang[first])), phrase.cast(pa.string()), pa.array(np.full(len(first), size, np.int32)),
-            pa.array(counts.astype(np.int64)), pa.array(place),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n", "place"])
-
+    del data, is_word, starts, ends, text_of, words
+
+    def batch(first: np.ndarray, counts: np.ndarray, length: int) -> pa.RecordBatch:
+        counts = pa.array(counts.astype(np.int64))
+        if not named:
+            return pa.RecordBatch.from_arrays([pa.array(window_hashes(hashes, length)[first].view(np.int64)), counts], ["hash", "n"])
+        parts = [names.take(pa.array(codes[first + i])) for i in range(length)]
+        phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if length else pa.repeat("", len(first))
+        columns = [spoken.dictionary.take(pa.array(lang[first])), phrase.cast(pa.string()), pa.array(np.full(len(first), length, np.int32)), counts]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
+
+    if named:
+        yield batch(*distinct(lang), 0)
     keys = codes.astype(np.int64) * len(spoken.dictionary) + lang
-    if size == 1:
-        for length, own_keys in enumerate((lang, keys)):
-            first, counts = distinct(own_keys)
-            yield batch(first, counts, length)
-        return
-    piece = np.cumsum(_BREAK[data])[starts] + text_of
-    at = np.flatnonzero(_marks(known, _place(hashes, 1)))  # words that begin a phrase marked so far
+    at = np.arange(len(keys))  # words that begin a phrase that is still looked at
+    if size > 1:
+        at = at[_marks(known, hashes, 1)]
+    if size == 1 or named:
+        first, counts = distinct(keys[at])
+        yield batch(at[first], counts, 1)
     ids = np.full(len(keys), -1)
     ids[at] = ranked(keys[at])
     left = ids.copy()  # the rank of the phrase that begins at each word, -1 if it is not marked
     for length in range(2, size + 1):
         at = at[at + length <= len(ids)]
         at = at[(left[at + 1] >= 0) & (ids[at + length - 1] >= 0) & (piece[at] == piece[at + length - 1])]
-        if length == size:
+        if length < size:
+            at = at[_marks(known, hashes, length)[at]]
+        if length == size or named:
             first, counts = tile_counts(left[at], ids[at + length - 1])
             yield batch(at[first], counts, length)
-        else:
-            at = at[_marks(known, _place(hashes, length)[at])]
-            pairs = left[at] * (int(ids.max()) + 1) + ids[at + length - 1]
-            left = np.full(len(ids), -1)
-            left[at] = ranked(pairs)
+        pairs = left[at] * (int(ids.max()) + 1) + ids[at + length - 1]
+        left = np.full(len(ids), -1)
+        left[at] = ranked(pairs)
 
 
-def _counted(documents: DataFrame, size: int, known: np.ndarray) -> DataFrame:
-    """Phrases of ``size`` words that occur often enough, with their counts over all documents."""
+def _counted(documents: DataFrame, size: int, known: np.ndarray, named: bool) -> DataFrame:
+    """Phrases, or their hashes, that occur often enough, with their counts over all documents."""
     shared = documents.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=PHRASE_BYTES):
-            yield from slice_phrases(batch.column("text"), batch.column("lang"), size, shared.value)
-
-    found = documents.select("lang", "text").mapInArrow(count, "lang string, phrase string, size int, n long, place long")
-    found = found.groupBy("lang", "phrase").agg(F.max("size").alias("size"), F.sum("n").alias("n"), F.max("place").alias("place"))
-    return staged(found.where((F.col("n") >= LEAST) | (F.col("size") == 0)), f"phrases-of-{size}")
-
-
-def _mark(known: np.ndarray, phrases: DataFrame) -> None:
-    """Mark the places of the phrases in a filter."""
-    place = F.col("place") + 1
-    bits = phrases.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        for batch in slices(batches):
+            yield from slice_phrases(batch.column("text"), batch.column("lang"), size, shared.value, named)
+
+    keys = "lang string, phrase string, size int" if named else "hash long"
+    found = documents.select("lang", "text").mapInArrow(count, f"{keys}, n long")
+    often = F.sum("n") >= LEAST
+    if named:
+        found = found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), (often | (F.col("size") == 0)).alias("often"))
+    else:
+        found = found.groupBy("hash").agg(F.sum("n").alias("n"), often.alias("often"))
+    return staged(found.where("often").drop("often"), f"phrases-of-{size}")
+
+
+def _mark(known: np.ndarray, frequent: DataFrame) -> None:
+    """Mark the places of hashes in a filter."""
+    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS) + 1
+    bits = frequent.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     for row in bits.collect():  # at most 4096 rows of 4 KB
         part = np.frombuffer(row["bits"], np.uint8)
         at = (row["part"] - 1) * len(part)
@@ -167,17 +173,15 @@ def _mark(known: np.ndarray, phrases: DataFrame) -> None:
 def count_phrases(documents: DataFrame) -> DataFrame:
     """``lang``, ``phrase``, ``size`` in words and ``n`` of all phrases of up to three words with ten occurrences.
 
-    The empty phrase of a language counts its words. Longer phrases are only looked
-    for where all shorter ones in them are frequent: a filter of fixed size tells so,
-    and what it lets through by mistake is counted and dropped.
+    The empty phrase of a language counts its words. Most phrases are rare, so hashes
+    are counted first, length by length, and the frequent ones marked in a filter of
+    fixed size. Words are moved only for phrases whose parts it marks; what it lets
+    through by mistake is counted and dropped.
     """
     known = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    counts = newest = _counted(documents, 1, known)
-    for size in range(2, LONGEST + 1):
-        _mark(known, newest.where("size > 0"))
-        newest = _counted(documents, size, known)
-        counts = counts.unionByName(newest)
-    return counts.drop("place")
+    for size in range(1, LONGEST):
+        _mark(known, _counted(documents, size, known, named=False))
+    return _counted(documents, LONGEST, known, named=True)
 
 
 def _quotient(a: str, left: str, right: str):
