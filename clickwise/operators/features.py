@@ -7,9 +7,8 @@ data is needed and the width stays fixed whatever the cardinality. The
 assembled vector is hashed block, C14..C21, hour_of_day, day_of_week.
 
 Vectors stay sparse end to end. To report slots and values as plain arrays
-the vector is serialised by ``to_json`` (a JVM expression that writes the
-vector's storage struct) and parsed back with a declared schema, so nothing
-leaves the JVM and a 262,144-wide vector is never densified.
+a vector is unwrapped into its storage struct, so nothing leaves the JVM and
+a 262,144-wide vector is never densified.
 """
 
 from __future__ import annotations
