@@ -52,15 +52,16 @@ def test_contamination_of_documents(spark, sf0001):
     check_contamination(spark, texts, items)
 
 
-def plain_removal(rows, min_sites, min_words):
-    sites, first = defaultdict(set), {}
+def plain_removal(rows, min_sites, min_words, passage_words=50):
+    sites, documents, first = defaultdict(set), defaultdict(set), {}
     for doc, text, site in rows:
         for line in (text or "").split("\n"):
             key = line.strip(" \t\r")
             if len(key.split()) >= min_words:
                 sites[key].add(site)
+                documents[key].add(doc)
                 first[key] = min(first.get(key, doc), doc)
-    gone = {k for k, s in sites.items() if len(s) >= min_sites}
+    gone = {k for k, s in sites.items() if len(s) >= min_sites or len(k.split()) >= passage_words and len(documents[k]) > 1}
     keep = lambda doc, line: line.strip(" \t\r") not in gone or first[line.strip(" \t\r")] == doc
     return {doc: text if text is None else "\n".join(x for x in text.split("\n") if keep(doc, x)) for doc, text, _ in rows}
 
@@ -77,6 +78,15 @@ def test_shared_lines_go_but_once(spark, min_sites):
     assert all(r.key == 1 and r.sites == 2 for r in found)
 
 
+def test_passages_of_one_site_go_but_once(spark):
+    # Made-up texts: a passage of 50 words in two documents of one site, one of 49 words, and one repeated in its own document.
+    passage, shorter, own = (" ".join(f"{w}{i}" for i in range(n)) for w, n in (("p", 50), ("s", 49), ("o", 60)))
+    rows = [(1, f"first\n{passage}\n{shorter}", "a"), (2, f"second\n {passage}\t\n{shorter}", "a"), (3, f"{own}\n{own}", "a")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in boilerplate.remove_boilerplate(documents).collect()}
+    assert found == {1: rows[0][1], 2: f"second\n{shorter}", 3: rows[2][1]} == plain_removal(rows, 3, 5)
+
+
 def test_shared_lines_of_documents(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "source").collect()]
     found = boilerplate.documents_without_boilerplate(spark, sf001).collect()
