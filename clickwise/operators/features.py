@@ -40,14 +40,14 @@ def hasher(hash_bins: int = DEFAULT_HASH_BINS, cols: Sequence[str] = CATEGORICAL
     return FeatureHasher(inputCols=list(cols), outputCol=HASHED_COL, numFeatures=int(hash_bins))
 
 
-def assembler() -> VectorAssembler:
-    """Hashed block, the eight numerics, then hour_of_day and day_of_week.
+def assembler(further: Sequence[str] = ()) -> VectorAssembler:
+    """Hashed block, the eight numerics, hour_of_day and day_of_week, then ``further`` inputs.
 
     Invalid (null) numerics are kept as NaN; callers drop or null out such
     rows with ``complete_features`` so the policy is explicit.
     """
     return VectorAssembler(
-        inputCols=[HASHED_COL, *NUMERIC_COLS, *TIME_FEATURE_COLS],
+        inputCols=[HASHED_COL, *NUMERIC_COLS, *TIME_FEATURE_COLS, *further],
         outputCol=FEATURES_COL,
         handleInvalid="keep",
     )
@@ -81,8 +81,8 @@ def feature_width(hash_bins: int) -> int:
     return int(hash_bins) + len(NUMERIC_COLS) + len(TIME_FEATURE_COLS)
 
 
-def compact_features(hash_bins: int) -> VectorWidth:
-    return VectorWidth(inputCol=FEATURES_COL, width=feature_width(hash_bins))
+def compact_features(hash_bins: int, further: Sequence[str] = ()) -> VectorWidth:
+    return VectorWidth(inputCol=FEATURES_COL, width=feature_width(hash_bins) + len(further))
 
 
 def with_vector_entries(df: DataFrame, vector: str, keep: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from clickwise.operators import published
 from clickwise.operators.events_view import impressions_from_events
 from clickwise.operators.runs import latest_run_records
 from clickwise.operators.search import grid_search_trials
-from clickwise.plans import backtest, jobs, published_jobs
+from clickwise.plans import backtest, halving, history_jobs, jobs, published_jobs
 from clickwise.plans.log_reports import impressions, unscored
 from clickwise.plans.model import DEFAULT_SETTINGS, ModelSettings, labelled_rows
 from clickwise.plans.run_reports import run_records, search_space, write_leaderboard
@@ -155,6 +155,14 @@ def hyperparameter_sweep(
     )
 
 
+def _smallest_grid(space: DataFrame, sweep_id: str | None = None) -> tuple[str, int]:
+    """The sweep with the fewest grid combinations, or the one named, and their number."""
+    sizes = grid_search_trials(space).groupBy("sweep_id").count()
+    if sweep_id is not None:
+        sizes = sizes.where(F.col("sweep_id") == sweep_id)
+    return tuple(sizes.orderBy("count", "sweep_id").first())
+
+
 def run_grid_sweep(spark: SparkSession, data_dir: str, sweep_id: str | None = None, parallelism: int = 3) -> DataFrame:
     """Run a sweep's whole grid in two sittings and rank its trials.
 
@@ -162,10 +170,7 @@ def run_grid_sweep(spark: SparkSession, data_dir: str, sweep_id: str | None = No
     rest. By default the sweep with the smallest grid is run.
     """
     space = search_space(spark, data_dir)
-    sizes = grid_search_trials(space).groupBy("sweep_id").count()
-    if sweep_id is not None:
-        sizes = sizes.where(F.col("sweep_id") == sweep_id)
-    sweep_id, size = sizes.orderBy("count", "sweep_id").first()
+    sweep_id, size = _smallest_grid(space, sweep_id)
     folder = new_run_folder(spark, "grid-sweep")
     log = f"{folder}/run-log"
     for most in (size // 2, None):
@@ -180,6 +185,16 @@ def run_grid_sweep(spark: SparkSession, data_dir: str, sweep_id: str | None = No
     )
 
 
+def successive_halving_sweep(spark: SparkSession, data_dir: str, sweep_id: str | None = None, parallelism: int = 3) -> DataFrame:
+    """Find a sweep's best settings on growing samples; by default in the sweep with the smallest grid."""
+    space = search_space(spark, data_dir)
+    sweep_id, _ = _smallest_grid(space, sweep_id)
+    ws = data_workspace(spark, data_dir)
+    return halving.successive_halving(
+        space, impressions(spark, data_dir), unscored(spark, data_dir), sweep_id, f"{ws}/run-log", f"{ws}/predictions", parallelism=parallelism
+    )
+
+
 # The model in use, and judging models.
 
 def published_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,6 +233,14 @@ def score_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_jobs.score_calibrated(model, calibration, unscored(spark, data_dir), f"{data_workspace(spark, data_dir)}/calibrated")
 
 
+def score_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score waiting impressions with a model that also knows what each device, site and app did before."""
+    ws = f"{data_workspace(spark, data_dir)}/with-history"
+    return history_jobs.score_with_history(
+        impressions(spark, data_dir), unscored(spark, data_dir), f"{ws}/model", f"{ws}/metrics", f"{ws}/predictions"
+    )
+
+
 def retrain_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the whole log with the best logged run's settings and publish its predictions."""
     ws = f"{data_workspace(spark, data_dir)}/best-run"

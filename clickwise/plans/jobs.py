@@ -206,6 +206,21 @@ def trial_run_id(sweep_id: str, seed: int, trial: int) -> str:
     return hashlib.md5(f"{sweep_id}:{seed}:{trial}".encode()).hexdigest()[:16]
 
 
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def log_trial(
+    spark: SparkSession, run_id: str, sweep_id: str | None, settings: ModelSettings, summary: tuple, started: datetime, run_log_path: str
+) -> tuple:
+    """Append a finished trial's full record to the run log; returns its six settings in order."""
+    resolved = settings.as_config()
+    values = tuple(resolved[s] for s in SETTING_NAMES)
+    record = (run_id, sweep_id, f"trial-{run_id}", [DEFAULT_TAG], "finished", values, summary, started, utc_now())
+    append_run_record(spark, record, run_log_path)
+    return values
+
+
 def run_sweep_trial(
     impressions: DataFrame,
     unscored: DataFrame,
@@ -224,7 +239,7 @@ def run_sweep_trial(
     appended last, so a finished run always has its predictions.
     """
     spark = impressions.sparkSession
-    started = datetime.now(timezone.utc).replace(tzinfo=None)
+    started = utc_now()
     settings = ModelSettings.for_trial(config)
     if rows is None:
         rows = stage_labelled_rows(impressions, settings.sample_fraction, settings.seed, settings.week_start)
@@ -234,11 +249,7 @@ def run_sweep_trial(
         score_and_write(run.model, unscored, predictions_base, run_id)
     except OneClassError:
         summary = (None, *class_counts(rows))
-    resolved = settings.as_config()
-    values = tuple(resolved[s] for s in SETTING_NAMES)
-    ended = datetime.now(timezone.utc).replace(tzinfo=None)
-    record = (run_id, sweep_id, f"trial-{run_id}", [DEFAULT_TAG], "finished", values, summary, started, ended)
-    append_run_record(spark, record, run_log_path)
+    values = log_trial(spark, run_id, sweep_id, settings, summary, started, run_log_path)
     return spark.createDataFrame([(run_id, *summary, *values)], RUN_METRICS_SCHEMA)
 
 
