@@ -128,10 +128,11 @@ def _best(anchors: DataFrame, rows: DataFrame, groups: int, blocks: int, same_la
     """The best ``count`` rows for every target of every anchor, with their ``rank``.
 
     Rows are dealt into blocks by a hash, anchors into groups, and each pair of block
-    and group is one task of bounded size, so no vector is too common.
+    and group is one task of bounded size, so no vector is too common. Both numbers are
+    integers on both sides: equal numbers of other types would go to other partitions.
     """
     dealt = lambda df, own, n, other, m: df.withColumns({
-        own: F.pmod(F.xxhash64("vec_id"), F.lit(n)), other: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))
+        own: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"), other: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))
     }).groupBy("block", "group")
     left, right = dealt(anchors, "group", groups, "block", blocks), dealt(rows, "block", blocks, "group", groups)
     found = left.cogroup(right).applyInArrow(_search(same_label, count), _MATCH)

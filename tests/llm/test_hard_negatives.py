@@ -50,6 +50,17 @@ def test_negatives_equal_those_of_all_pairs(spark):
     assert found_negatives(spark, rows) == expected
 
 
+def test_negatives_do_not_depend_on_the_number_of_partitions(spark):
+    rows = made_up_rows()
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        assert found_negatives(spark, rows) == plain_negatives(rows, lambda i: i % 3 == 0)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_segments_leave_out_only_rows_beyond_the_range():
     draw = np.random.default_rng(2)
     centres = draw.normal(0, 300, (8, 32)).repeat(8, 1)[:, :64]
