@@ -1,7 +1 @@
 """Streaming jobs over landing impression files."""
-
-from pyspark import cloudpickle
-
-from clickwise.streaming import partition_fns
-
-cloudpickle.register_pickle_by_value(partition_fns)

@@ -23,7 +23,7 @@ which is how these jobs are scheduled as periodic incremental runs; pass
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +32,6 @@ from clickwise.plans.model import score_impressions
 from clickwise.sources.impressions import csv_header, read_csv_declared
 from clickwise.sources.runlog import batch_path, committed_batches, read_batches
 from clickwise.spec import IMPRESSION_SCHEMA, UNSCORED_SCHEMA
-from clickwise.streaming import partition_fns
 
 LATE_AFTER = "3 hours"
 
@@ -191,16 +190,19 @@ def read_latest_batch(spark: SparkSession, out_path: str, schema: T.StructType)
 # First arrival per id.
 
 
-def first_arrival_per_batch(stream: DataFrame) -> DataFrame:
-    """Each id's earliest row within the micro-batch.
+def with_new_ids(stream: DataFrame, asked: Column | str = "true") -> DataFrame:
+    """Add to the stream one row for each id not seen before in the ``asked`` rows: ``id``, ``is_new`` true, the rest null.
 
-    Each input partition first keeps one row per id (so a hot id sends at
-    most one row per partition through the shuffle), then the rows of an
-    id are brought together by id and reduced again.
+    Spark's streaming deduplication keeps the ids seen so far (the key only).
     """
-    schema = stream.schema
-    local = stream.mapInPandas(partition_fns.earliest_per_id, schema)
-    return local.repartition("id").mapInPandas(partition_fns.earliest_per_id, schema)
+    new = stream.where(asked).select("id").dropDuplicates(["id"]).withColumn("is_new", F.lit(True))
+    return stream.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
+
+
+def earliest(row: Column) -> Column:
+    """Aggregate: ``row`` of the smallest ingest_ts, the rows of ``with_new_ids`` aside."""
+    arrival = F.struct(F.col("ingest_ts").isNull(), F.col("ingest_ts"))
+    return F.min_by(row, F.when(~F.col("is_new"), arrival))
 
 
 def dedupe_first_arrival(
@@ -209,18 +211,26 @@ def dedupe_first_arrival(
 ):
     """Pass the first arrival of each id only; later deliveries are dropped.
 
-    Within a micro-batch the row with the smallest ingest_ts of each id is
-    kept by one vectorised pass per partition; across batches Spark's
-    streaming deduplication keeps the set of passed ids (the key only) in the
-    state store. Passing rows go to a Parquet file sink.
+    The state store knows which ids of a micro-batch are new, and one aggregation by id
+    finds the earliest row of each; it spills where a batch is larger than memory.
+    Passing rows go to the batch's own folder.
     """
     stream = read_landing(spark, landing_glob, IMPRESSION_SCHEMA, files_per_batch)
-    passed = first_arrival_per_batch(stream).dropDuplicates(["id"])
-    return run_available(passed.writeStream.format("parquet").option("path", out_path), checkpoint, trigger_seconds)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy("id").agg(F.bool_or("is_new").alias("is_new"), earliest(F.struct(*stream.columns)).alias("first"))
+        first.where("is_new").select("first.*").write.mode("overwrite").parquet(batch_path(out_path, str(batch_id)))
+
+    return run_available(with_new_ids(stream).writeStream.foreachBatch(write_batch), checkpoint, trigger_seconds)
 
 
 def read_sink(spark: SparkSession, out_path: str, schema: T.StructType) -> DataFrame:
-    """Committed rows of a Parquet file sink (its metadata log filters stray files)."""
+    """Committed rows of a stream's output: of its batch folders, or of a Parquet file sink.
+
+    The metadata log of a file sink filters stray files.
+    """
+    if committed_batches(spark, out_path):
+        return read_batches(spark, out_path, schema)
     return spark.read.schema(schema).parquet(out_path)
 
 
@@ -243,8 +253,8 @@ def hourly_ctr_late_cutoff(
 
     A row is on time when ``ingest_ts <= event_hour + 3 hours`` (an hour
     closes two hours after it ends). Each id counts once, by its earliest
-    on-time row: a per-batch reduction picks it, and the streaming
-    deduplication keeps the ids already counted; late rows count as dropped, repeats
+    on-time row: the streaming deduplication knows the ids already counted, and an
+    aggregation by id picks the row; late rows count as dropped, repeats
     included. Each batch appends its per-hour increments to its own batch
     folder; ``read_hourly`` adds them up. The outcome is independent of
     batch sizes and restarts.
@@ -254,22 +264,24 @@ def hourly_ctr_late_cutoff(
         "id", "ingest_ts", F.col("click"), hour.alias("event_hour")
     ).where(F.col("click").isin(0, 1) & F.col("event_hour").isNotNull())
     on_time = F.col("ingest_ts") <= F.col("event_hour") + F.expr(f"INTERVAL {LATE_AFTER}")
-    late = stream.where(~on_time).select("event_hour", F.lit("late").alias("kind"), "click", "ingest_ts")
-    counted = first_arrival_per_batch(stream.where(on_time)).dropDuplicates(["id"]).select(
-        "event_hour", F.lit("count").alias("kind"), "click", "ingest_ts"
-    )
-    rows = counted.unionByName(late)
+    stream = stream.withColumn("late", ~on_time)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        inc = batch.groupBy("event_hour").agg(
-            F.count_if(F.col("kind") == "count").alias("impressions"),
-            F.coalesce(F.sum(F.when(F.col("kind") == "count", F.col("click"))), F.lit(0)).cast("long").alias("clicks"),
-            F.count_if(F.col("kind") == "late").alias("dropped"),
-            F.max("ingest_ts").alias("seen_until"),
+        # Late rows are added up per hour, the others per id; rows of new ids have no value in "late".
+        late = F.coalesce("late", F.lit(False))
+        groups = batch.groupBy(late.alias("late"), F.when(~late, F.col("id")).alias("id"), F.when(late, F.col("event_hour")).alias("late_hour")).agg(
+            F.count(F.lit(1)).alias("n"), F.bool_or("is_new").alias("is_new"), F.max("ingest_ts").alias("last"),
+            earliest(F.struct("event_hour", "click", "ingest_ts")).alias("first"),
+        ).where("late OR is_new")
+        inc = groups.groupBy(F.when(F.col("late"), F.col("late_hour")).otherwise(F.col("first.event_hour")).alias("event_hour")).agg(
+            F.count_if(~F.col("late")).alias("impressions"),
+            F.coalesce(F.sum(F.when(~F.col("late"), F.col("first.click"))), F.lit(0)).cast("long").alias("clicks"),
+            F.coalesce(F.sum(F.when(F.col("late"), F.col("n"))), F.lit(0)).cast("long").alias("dropped"),
+            F.max(F.when(F.col("late"), F.col("last")).otherwise(F.col("first.ingest_ts"))).alias("seen_until"),
         )
         inc.write.mode("overwrite").parquet(batch_path(out_path, str(batch_id)))
 
-    return run_available(rows.writeStream.foreachBatch(write_batch), checkpoint, trigger_seconds)
+    return run_available(with_new_ids(stream, ~F.col("late")).writeStream.foreachBatch(write_batch), checkpoint, trigger_seconds)
 
 
 def read_hourly(spark: SparkSession, out_path: str, closed_only: bool = False) -> DataFrame:

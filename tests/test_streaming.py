@@ -94,3 +94,12 @@ def test_ingest_gzip_csv_files(spark, tmp_path):
     got = sorted((r["id"], r["hour"], r["ingest_ts"]) for r in S.read_staged(spark, staged).collect())
     assert got == sorted((r[0], r[2], r[-1]) for r in rows)
     assert S.read_rejected(spark, staged).count() == 1
+
+
+def test_first_arrivals_are_found_without_python_workers(spark, tmp_path, capsys):
+    land(spark, str(tmp_path / "landing"), 0, [impression("a", 0, "25030310", 5), impression("a", 1, "25030310", 9)])
+    for job in (S.dedupe_first_arrival, S.hourly_ctr_late_cutoff):
+        query = job(spark, f"{tmp_path}/landing/chunk-*/*.parquet", f"{tmp_path}/{job.__name__}", f"{tmp_path}/{job.__name__}-ckpt")
+        query.explain()
+        plan = capsys.readouterr().out
+        assert "StreamingDeduplicate" in plan and "Pandas" not in plan
