@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +27,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def hashings(monkeypatch) -> list[int]:
+    """The widths at which tables of impressions were hashed, one entry for each time."""
+    widths, hash_rows = [], FeatureHasher._transform
+    monkeypatch.setattr(FeatureHasher, "_transform", lambda self, rows: widths.append(self.getNumFeatures()) or hash_rows(self, rows))
+    return widths
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")

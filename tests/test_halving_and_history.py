@@ -41,6 +41,15 @@ def test_halving_keeps_the_better_half(spark, sf0001, tmp_path):
     assert spark.read.csv(f"{out}/{winner['run_id']}", header=True).count() == tables[1].count()
 
 
+def test_halving_hashes_the_log_once_for_each_width(spark, sf0001, tmp_path, hashings):
+    values = {"hash_bins": [512.0, 1024.0], "maxIter": [1.0], "regParam": [0.1, 1.0]}
+    space = spark.createDataFrame([("s", "made up", p, "choice", None, None, v) for p, v in values.items()], SPACE)
+    tables = click_jobs.impressions(spark, sf0001), click_jobs.unscored(spark, sf0001)
+    halving.successive_halving(space, *tables, "s", str(tmp_path / "log"), str(tmp_path / "out"))
+    assert sorted(hashings[:2]) == [512, 1024]
+    assert len(hashings) == 3  # the last for the predictions
+
+
 def test_halving_with_one_class_leaves_one_without_model(spark, sf0001, tmp_path):
     space = spark.createDataFrame([("s", "made up", "regParam", "choice", None, None, [0.1, 0.2])], SPACE)
     log = click_jobs.impressions(spark, sf0001).where("click = 0")
