@@ -47,3 +47,19 @@ def test_grid_sweep_resumes_and_is_ranked(spark, sf0001, tmp_path):
     first = runs[0]
     jobs.run_sweep_trial(*tables, first["run_id"], first["config"].asDict(), log, out, sweep_id="grid")
     assert read_logged_runs(spark, log).where(f"run_id = '{first['run_id']}'").count() == 2
+
+
+def test_trials_of_one_sample_and_width_share_their_vectors(spark, sf0001, tmp_path, hashings):
+    values = {"hash_bins": [1024.0], "maxIter": [2.0], "sample_fraction": [0.5], "seed": [1.0], "regParam": [0.1, 0.2, 0.3]}
+    rows = [("grid", "made up", p, "choice", None, None, v) for p, v in values.items()]
+    space = spark.createDataFrame(rows, "sweep_id string, sweep_name string, param string, distribution string, min_value double, max_value double, choices array<double>")
+    tables = click_jobs.impressions(spark, sf0001), click_jobs.unscored(spark, sf0001)
+    assert jobs.run_grid_sweep(space, *tables, "grid", str(tmp_path / "log"), str(tmp_path / "out")) == 3
+    assert hashings == [1024, 1024]  # the sample and the waiting impressions
+
+    logged = read_logged_runs(spark, str(tmp_path / "log")).orderBy("config.regParam").first()
+    alone = jobs.run_sweep_trial(*tables, "alone", logged["config"].asDict(), str(tmp_path / "log"), str(tmp_path / "out")).first()
+    assert abs(alone["val_auc"] - logged["summary"]["val_auc"]) < 1e-9
+    shared, own = (spark.read.csv(str(tmp_path / "out" / run), header=True, inferSchema=True) for run in (logged["run_id"], "alone"))
+    both = shared.join(own.withColumnRenamed("click", "own"), "id").selectExpr("count(*)", "max(abs(click - own))", "count_if((click IS NULL) != (own IS NULL))").first()
+    assert both[0] == tables[1].count() and both[1] < 1e-9 and both[2] == 0
