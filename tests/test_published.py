@@ -10,7 +10,7 @@ from clickwise.functions.murmur import murmur3
 from clickwise.operators import published as P
 from clickwise.operators.auc import roc_auc_with_error
 from clickwise.operators.prepare import prepare_impressions
-from clickwise.plans import backtest, jobs, published_jobs
+from clickwise.plans import backtest, click_jobs, jobs, published_jobs
 from clickwise.plans.model import ModelSettings, apply_model, labelled_rows, score_impressions
 from clickwise.spec import CATEGORICAL_COLS
 from test_hashing import murmur3_32
@@ -148,3 +148,13 @@ def test_the_published_model_stays_unless_beaten(spark, trained, log, todo, tmp_
     own = {r["id"]: r["click"] for r in P.score_with_coefficients(todo, table).collect()}
     assert {(r["id"], r["winner"]) for r in kept.collect()} == {(i, "champion") for i in own}
     assert {r["id"]: r["click"] for r in kept.collect()} == {i: None if p is None else pytest.approx(p) for i, p in own.items()}
+
+
+def test_fits_on_staged_vectors_keep_no_second_copy(spark, sf0001, monkeypatch):
+    settings = ModelSettings(hash_bins=256, max_iter=2, sample_fraction=None)
+    rows = backtest.dated_input(click_jobs.impressions(spark, sf0001), settings)
+    last = rows.agg({"event_date": "max"}).first()[0]
+    kept = []
+    monkeypatch.setattr(type(rows), "persist", lambda self, *level: kept.append(self) or self)
+    assert backtest.fit_before(rows, last, settings) is not None
+    assert not kept
