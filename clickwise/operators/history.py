@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickwise.functions import parse_hour_stamp
 from clickwise.operators.dedupe import dedupe_impressions
 from clickwise.operators.prepare import filter_label
+from clickwise.session import stage_table
 
 HISTORY_KEYS = {"device": "device_id", "site": "site_id", "app": "app_id"}
 HISTORY_COLS = [f"{name}_{count}" for name in HISTORY_KEYS for count in ("impressions", "clicks")]
@@ -52,6 +53,9 @@ def with_history(impressions: DataFrame, counted: DataFrame) -> DataFrame:
 
 
 def impression_history(log: DataFrame) -> DataFrame:
-    """id, event_hour and the six counts of every row that counts as history itself."""
-    counted = counted_impressions(log).select("id", "event_hour", "click", *HISTORY_KEYS.values())
+    """id, event_hour and the six counts of every row that counts as history itself.
+
+    These rows are found once and written, since each of the three counts reads them.
+    """
+    counted = stage_table(counted_impressions(log).select("id", "event_hour", "click", *HISTORY_KEYS.values()), "counted")
     return with_history(counted, counted).select("id", "event_hour", *HISTORY_COLS)

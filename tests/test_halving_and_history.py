@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from clickwise.operators.history import impression_history
 from clickwise.plans import click_jobs, halving, history_jobs, jobs
 from clickwise.plans.model import DEFAULT_SETTINGS
 from clickwise.sources.runlog import read_logged_runs
@@ -81,3 +82,8 @@ def test_scores_with_history(spark, sf0001, tmp_path):
     loaded = jobs.load_model(paths[0])
     again = history_jobs.apply_model(loaded, history_jobs.add_history(waiting, counted)).select("id", "probability_1").collect()
     assert all(r[1] is rows[r[0]]["click"] is None or abs(r[1] - rows[r[0]]["click"]) < 1e-9 for r in again)
+
+
+def test_history_finds_the_counted_rows_once(spark, sf0001, capsys):
+    impression_history(click_jobs.impressions(spark, sf0001)).explain()
+    assert "ingest_ts" not in capsys.readouterr().out  # the latest row of each id is known by then
