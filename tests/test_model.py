@@ -7,8 +7,8 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import functions as F
 
 from clickwise.operators.balance import OneClassError
-from clickwise.plans import jobs
-from clickwise.plans.model import ModelSettings, logistic_regression, score_impressions
+from clickwise.plans import jobs, model
+from clickwise.plans.model import DEFAULT_SETTINGS, ModelSettings, logistic_regression, score_impressions
 
 SMALL = ModelSettings(hash_bins=4096, max_iter=10, sample_fraction=0.5, seed=42)
 
@@ -111,3 +111,13 @@ def test_probability_is_sigmoid_of_margin(small_run):
     assert rows
     for r in rows:
         assert r["probability_1"] == pytest.approx(1.0 / (1.0 + math.exp(-r["margin"])), rel=1e-9, abs=1e-12)
+
+
+def test_training_rows_are_dealt_out_to_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(model, "ROWS_PER_PART", 100)
+    vectors = spark.range(3000).select(F.array(F.col("id").cast("double")).alias("features")).coalesce(1)
+    parts, settings = model.in_parts(vectors, 3000, DEFAULT_SETTINGS)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 200
+    assert settings.aggregation_depth == 3  # 30 gradients a pass, of which 2 reach the driver
+    assert model.in_parts(vectors, 20, DEFAULT_SETTINGS) == (vectors, DEFAULT_SETTINGS)
