@@ -18,9 +18,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.functions import categorical_text
 from clickwise.functions.murmur import murmur3
-from clickwise.operators.features import distinct_features, feature_width, hash_categoricals, hasher
+from clickwise.operators.features import (
+    HASHED_COL,
+    distinct_features,
+    feature_width,
+    hasher,
+    with_categorical_text,
+    with_vector_entries,
+)
 from clickwise.operators.prepare import complete_features, prepare_impressions
 from clickwise.session import stage_table
 from clickwise.spec import CATEGORICAL_COLS, DEFAULT_HASH_BINS, NUMERIC_COLS, TIME_FEATURE_COLS
@@ -117,16 +123,30 @@ def feature_hashes(impressions: DataFrame, hash_bins: int = DEFAULT_HASH_BINS) -
     return stage_table(hashed.withColumn("slot", F.pmod("hash", F.lit(hash_bins)).cast("int")), "feature-hashes")
 
 
+FEW_VALUES = 100_000  # a column with no more values has a table of slots small enough for every task
+
+
+def compared_slots(impressions: DataFrame, features: DataFrame, hash_bins: int = DEFAULT_HASH_BINS) -> DataFrame:
+    """For every row, the slots ``found`` in its hashed vector and those ``expected`` from its features, in order.
+
+    A slot that several features share comes as often as they do. A row stays one row:
+    each column's slots are joined to it in turn. Only columns with many values need a
+    shuffle for that, and they come last, when the other columns are numbers.
+    """
+    counts = {r["column_name"]: r["count"] for r in features.groupBy("column_name").count().collect()}
+    hashed = hasher(hash_bins).transform(with_categorical_text(impressions.select(*CATEGORICAL_COLS)))
+    rows = with_vector_entries(hashed, HASHED_COL, CATEGORICAL_COLS)
+    each = F.transform(F.arrays_zip("slots", "values"), lambda e: F.array_repeat(e["slots"], F.ceil(e["values"]).cast("int")))
+    rows = rows.select(*CATEGORICAL_COLS, F.array_sort(F.flatten(each)).alias("found"))
+    for c in sorted(CATEGORICAL_COLS, key=lambda c: counts.get(c, 0)):
+        slots = features.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("slot").alias(f"_{c}_slot"))
+        rows = rows.join(F.broadcast(slots) if counts.get(c, 0) <= FEW_VALUES else slots, c, "left").drop(c)
+    return rows.select("found", F.array_sort(F.array(*(f"_{c}_slot" for c in CATEGORICAL_COLS))).alias("expected"))
+
+
 def check_hashed_vectors(impressions: DataFrame, features: DataFrame, hash_bins: int = DEFAULT_HASH_BINS) -> None:
     """Compare every row's hashed vector with the sum of its features' slots; raise if one differs."""
-    numbered = impressions.select(F.monotonically_increasing_id().alias("id"), *CATEGORICAL_COLS)  # ids may repeat
-    vectors = hash_categoricals(numbered, hash_bins)
-    values = F.array(*(F.struct(F.lit(c).alias("column_name"), categorical_text(c).alias("value")) for c in CATEGORICAL_COLS))
-    pairs = numbered.select("id", F.inline(values))
-    slots = pairs.join(features, ["column_name", "value"], "left").groupBy("id", "slot").agg(F.count(F.lit(1)).cast("double").alias("value"))
-    entries = vectors.select("id", F.inline(F.arrays_zip(F.col("slots").alias("slot"), F.col("values").alias("value"))))
-    both = slots.withColumn("side", F.lit(1)).unionByName(entries.withColumn("side", F.lit(-1)))
-    wrong = both.groupBy("id", "slot", "value").agg(F.sum("side").alias("side")).where("side != 0")
-    example = wrong.first()
+    wrong = compared_slots(impressions, features, hash_bins).where(~F.col("found").eqNullSafe(F.col("expected")))
+    example = wrong.agg(F.min(F.struct("found", "expected"))).first()[0]  # all tasks at once, unlike a first row
     if example is not None:
-        raise SlotMismatchError(f"slot {example['slot']} differs between a hashed vector and its features")
+        raise SlotMismatchError(f"a hashed vector has slots {example['found']}, its features have {example['expected']}")

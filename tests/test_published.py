@@ -86,6 +86,16 @@ def test_hashed_vectors_are_checked(log):
         P.check_hashed_vectors(log, slots.withColumn("slot", F.when(F.col("column_name") == "C1", 3).otherwise(F.col("slot"))), 512)
 
 
+@pytest.mark.parametrize("few", [0, P.FEW_VALUES])
+def test_rows_are_checked_whole(log, monkeypatch, capsys, few):
+    monkeypatch.setattr(P, "FEW_VALUES", few)
+    compared = P.compared_slots(log, P.feature_hashes(log, 16), 16)  # most rows have features that share a slot
+    rows = compared.agg(F.count("*"), F.count_if(F.expr("found <=> expected AND size(found) = 13"))).first()
+    assert tuple(rows) == (log.count(), log.count())
+    compared.explain()
+    assert few == 0 or "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_coefficients_of_a_model_score_like_the_model(trained, todo):
     table = P.coefficient_table(trained.model)
     assert isinstance(trained.model.stages[-1], LogisticRegressionModel)
