@@ -67,6 +67,25 @@ def with_contributions(impressions: DataFrame, coefficients: DataFrame, hash_bin
     return added.withColumn("margin", F.when(complete_features(), total)).drop("slots")
 
 
+def with_margin(impressions: DataFrame, coefficients: DataFrame, hash_bins: int = DEFAULT_HASH_BINS) -> DataFrame:
+    """Prepared impressions with ``margin``, null where a number is.
+
+    All categoricals are hashed at once, as for training: the sum needs the weights of a
+    row's slots, not what each input adds (see :func:`with_contributions`).
+    """
+    weights = weight_array(coefficients, hash_bins)
+    prepared = prepare_impressions(impressions)
+    hashed = hasher(hash_bins).transform(prepared).withColumn("_entries", F.unwrap_udt(HASHED_COL))
+    at = lambda slot: F.get(weights, slot + 1)
+    entry = lambda i: at(F.get("_entries.indices", F.lit(i))) * F.get("_entries.values", F.lit(i))
+    hashed_sum = [F.coalesce(entry(i), F.lit(0.0)) for i in range(len(CATEGORICAL_COLS))]  # fewer entries where some share a slot
+    numbers = [at(F.lit(hash_bins + i)) * F.col(c) for i, c in enumerate(NUMBER_INPUTS)]
+    # Added up as an array: for one long sum, Spark generates a method that is too large for the JVM to compile.
+    terms = hashed.withColumn("_terms", F.array(at(F.lit(INTERCEPT_SLOT)), *hashed_sum, *numbers))
+    total = F.aggregate("_terms", F.lit(0.0), add)
+    return terms.select(*prepared.columns, F.when(complete_features(), total).alias("margin"))
+
+
 def probability(margin: str | Column) -> Column:
     """Click probability of a margin."""
     return 1 / (1 + F.exp(-(F.col(margin) if isinstance(margin, str) else margin)))
@@ -74,7 +93,7 @@ def probability(margin: str | Column) -> Column:
 
 def score_with_coefficients(impressions: DataFrame, coefficients: DataFrame, hash_bins: int = DEFAULT_HASH_BINS) -> DataFrame:
     """id and click probability of every impression; null where a numeric or time feature is null."""
-    return with_contributions(impressions, coefficients, hash_bins).select("id", probability("margin").alias("click"))
+    return with_margin(impressions, coefficients, hash_bins).select("id", probability("margin").alias("click"))
 
 
 def explain_predictions(

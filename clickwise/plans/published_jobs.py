@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions import parse_hour_stamp
 from clickwise.operators.auc import roc_auc, roc_auc_with_error
-from clickwise.operators.published import coefficient_table, probability, score_with_coefficients, with_contributions
+from clickwise.operators.published import coefficient_table, probability, score_with_coefficients, with_margin
 from clickwise.operators.runs import DEFAULT_TAG, resolve_trial_config, top_runs
 from clickwise.operators.sampling import sample_condition, side_column
 from clickwise.plans.jobs import PREDICTIONS_SCHEMA, save_model, score_and_write, train
@@ -34,7 +34,7 @@ def _dated(log: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFr
 
 def monitor_model(log: DataFrame, coefficients: DataFrame) -> DataFrame:
     """Per event date, how well a published model ranks clicks and how far its probabilities are off."""
-    scored = with_contributions(_dated(log), coefficients).select("event_date", "label", "margin")
+    scored = with_margin(_dated(log), coefficients).select("event_date", "label", "margin")
     scored = stage_table(scored.withColumn("ranked", F.round("margin", 9)), "monitored")
     # -ln of the probability of what happened, also where that probability rounds to 0
     against = F.when(F.col("label") == 1, -F.col("margin")).otherwise(F.col("margin"))
@@ -107,7 +107,7 @@ def promote_better_model(
     day = rows.agg(F.max("event_date")).first()[0]
     test = rows.where(F.col("event_date") == F.lit(day))
     area = lambda scored: (roc_auc(stage_table(scored.select("label", "margin"), "tested"), "margin").first() or {"auc": None})["auc"]
-    champion_auc, challenger_auc, winner, coefficients = area(with_contributions(test, published)), None, "champion", published
+    champion_auc, challenger_auc, winner, coefficients = area(with_margin(test, published)), None, "champion", published
     try:
         fitted = fit_click_model(rows.where(F.col("event_date") < F.lit(day)).withColumn("side", F.lit("train")), settings)
         challenger_auc = area(apply_model(fitted.model, test))

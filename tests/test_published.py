@@ -64,6 +64,11 @@ def test_scores_equal_sums_by_hand(spark, todo):
         assert found[i] == (None if m is None else pytest.approx(1 / (1 + math.exp(-m))))
 
 
+def test_a_published_model_is_monitored_with_one_hashing(spark, log, hashings):
+    published_jobs.monitor_model(log, coefficients(spark, 262144)).collect()
+    assert hashings == [262144]
+
+
 def test_effects_of_all_inputs_sum_to_the_margin(spark, todo):
     table = coefficients(spark, 16)
     one_site = todo.withColumn("C1", F.lit(7))
